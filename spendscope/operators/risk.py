@@ -52,17 +52,18 @@ def _summary_columns():
     ]
 
 
-_RANK = [F.desc("_net"), F.asc("product_id"), F.asc("description")]
+def _rank():
+    return [F.desc("_net"), F.asc("product_id"), F.asc("description")]
 
 
 def sku_summary(lines: DataFrame) -> DataFrame:
     """Quantity, spend, mean price, months with purchases and suppliers per SKU and description."""
-    return _summary_exact(lines).orderBy(*_RANK).select(*_summary_columns())
+    return _summary_exact(lines).orderBy(*_rank()).select(*_summary_columns())
 
 
 def _pareto_exact(lines: DataFrame, cutoff_pct: float = 80) -> DataFrame:
     """The summary with its running spend, total and the exact head flag."""
-    ran = running_totals(_summary_exact(lines), order_by=_RANK, values=["_net"], name="sku_pareto")
+    ran = running_totals(_summary_exact(lines), order_by=_rank(), values=["_net"], name="sku_pareto")
     running, total = F.col("_net_running"), F.col("_net_total")
     cutoff = F.lit(cutoff_pct).cast("decimal(10,4)")
     in_head = (
@@ -76,7 +77,7 @@ def _pareto_exact(lines: DataFrame, cutoff_pct: float = 80) -> DataFrame:
 
 def sku_pareto(lines: DataFrame) -> DataFrame:
     """The SKU summary with each row's cumulative share of spend, largest first."""
-    return _pareto_exact(lines).orderBy(*_RANK).select(*_summary_columns(), "cum_spend_pct")
+    return _pareto_exact(lines).orderBy(*_rank()).select(*_summary_columns(), "cum_spend_pct")
 
 
 def _candidates(lines: DataFrame, min_months: int, cutoff_pct: float) -> DataFrame:
@@ -87,7 +88,7 @@ def _candidates(lines: DataFrame, min_months: int, cutoff_pct: float) -> DataFra
 
 def contract_candidates(lines: DataFrame, min_months: int = 3, cutoff_pct: float = 80) -> DataFrame:
     """SKUs bought in at least ``min_months`` months, from several suppliers, inside the spend head."""
-    return _candidates(lines, min_months, cutoff_pct).orderBy(*_RANK).select(*_summary_columns(), "cum_spend_pct")
+    return _candidates(lines, min_months, cutoff_pct).orderBy(*_rank()).select(*_summary_columns(), "cum_spend_pct")
 
 
 def contract_recommendations(lines: DataFrame, min_months: int = 3, cutoff_pct: float = 80) -> DataFrame:

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from spendscope.operators.lines import flatten_documents
 from spendscope.schema import LINES_NAMES
 
-VERSION_ORDER = [F.desc("landed_at"), F.desc("feed_file"), F.desc("feed_pos")]
+def version_order():
+    return [F.desc("landed_at"), F.desc("feed_file"), F.desc("feed_pos")]
 
 
 def latest_documents(docs: DataFrame) -> DataFrame:
     """The latest document of each purchase_order_id, plus every document without one."""
     keyed = docs.where(F.col("purchase_order_id").isNotNull())
-    newest = Window.partitionBy("purchase_order_id").orderBy(*VERSION_ORDER)
+    newest = Window.partitionBy("purchase_order_id").orderBy(*version_order())
     winners = keyed.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
     return winners.unionByName(docs.where(F.col("purchase_order_id").isNull()))
 
@@ -67,7 +68,7 @@ def merge_documents(
     candidates = heads.unionByName(
         new_docs.where(F.col("purchase_order_id").isNotNull()).select(*HEAD_COLUMNS)
     )
-    newest = Window.partitionBy("purchase_order_id").orderBy(*VERSION_ORDER)
+    newest = Window.partitionBy("purchase_order_id").orderBy(*version_order())
     new_heads = (
         candidates.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
     )
