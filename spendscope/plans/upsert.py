@@ -33,14 +33,14 @@ class LineTable:
         heads = self.spark.read.parquet(f"{self.base}/heads/version={lines_version}")
         return lines, heads
 
-    def apply(self, docs: DataFrame) -> None:
+    def apply(self, docs: DataFrame, version: str | None = None) -> None:
         """Merges the documents of one delivery (or many) and publishes the result."""
         held = self._held()
         if held is None:
             lines, heads = versions.state_from_documents(docs)
         else:
             lines, heads = versions.merge_documents(held[0], held[1], docs)
-        version = run_id()
+        version = version or run_id()
         # Heads first: a version only counts once its lines are recorded in the manifest.
         heads.write.parquet(f"{self.base}/heads/version={version}")
         tables.publish(lines, self.base, "lines", version)

@@ -1,5 +1,111 @@
-"""Streaming jobs (placeholder)."""
-def _todo(spark, source_dir):
-    raise NotImplementedError
-streaming_order_ingest = streaming_envelope_ingest = streaming_order_upsert = _todo
-streaming_monthly_spend = streaming_spend_totals = streaming_pending_rate = streaming_best_price = _todo
+"""Streaming jobs over a source folder, each run until the available input is processed.
+
+Each job starts its queries with a fresh checkpoint below the session's shared
+checkpoint folder, processes everything that has landed (availableNow), and
+returns the resulting table. Pointing the pipelines in ``pipelines`` at a
+fixed checkpoint instead makes them resume where they stopped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spendscope.schema import LINES_NAMES
+from spendscope.session import new_run_dir
+from spendscope.sources import tables
+from spendscope.streaming import pipelines
+from spendscope.streaming.sources import document_stream, envelope_stream, stream_landed_file
+
+
+def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return document_stream(stream_landed_file(spark, source_dir, "purchase_orders.parquet"))
+
+
+def _deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return envelope_stream(stream_landed_file(spark, source_dir, "order_envelopes.parquet"))
+
+
+def streaming_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing documents appended as typed lines to the line table."""
+    run = new_run_dir(spark, "streaming_order_ingest")
+    pipelines.ingest_lines(_documents(spark, source_dir), f"{run}/checkpoint", f"{run}/lines")
+    return spark.read.parquet(f"{run}/lines").select(*LINES_NAMES)
+
+
+def streaming_envelope_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing delivery files parsed into typed lines and appended to the line table."""
+    run = new_run_dir(spark, "streaming_envelope_ingest")
+    pipelines.ingest_lines(_deliveries(spark, source_dir), f"{run}/checkpoint", f"{run}/lines")
+    return spark.read.parquet(f"{run}/lines").select(*LINES_NAMES)
+
+
+def streaming_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents and delivery files merged as they land; each order keeps its latest version."""
+    from spendscope.plans.upsert import LineTable
+
+    run = new_run_dir(spark, "streaming_order_upsert")
+    arriving = _documents(spark, source_dir).unionByName(_deliveries(spark, source_dir))
+    pipelines.upsert_lines(arriving, f"{run}/checkpoint", f"{run}/table")
+    return LineTable(spark, f"{run}/table").lines()
+
+
+def streaming_monthly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live spend and quantity per month, revised by late-landing orders."""
+    run = new_run_dir(spark, "streaming_monthly_spend")
+    state = pipelines.monthly_spend_state(_documents(spark, source_dir))
+    pipelines.live_aggregate(state, f"{run}/checkpoint", f"{run}/tables", "monthly_spend")
+    return (
+        tables.read_published(spark, f"{run}/tables", "monthly_spend")
+        .select("month", F.col("net_value").cast("double"), F.col("quantity").cast("double"))
+        .orderBy("month")
+    )
+
+
+def streaming_best_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live lowest price ever paid per SKU."""
+    run = new_run_dir(spark, "streaming_best_price")
+    state = pipelines.best_price_state(_documents(spark, source_dir))
+    pipelines.live_aggregate(state, f"{run}/checkpoint", f"{run}/tables", "best_price")
+    return tables.read_published(spark, f"{run}/tables", "best_price").select(
+        "product_id", F.col("best_available_price").cast("double")
+    )
+
+
+def _counts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
+
+
+def streaming_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live total spend and quantity with exact distinct SKU, order and supplier counts."""
+    run = new_run_dir(spark, "streaming_spend_totals")
+    pipelines.live_aggregate(
+        pipelines.spend_sums_state(_documents(spark, source_dir)), f"{run}/sums_checkpoint", f"{run}/tables", "sums"
+    )
+    pipelines.first_seen(pipelines.spend_keys(_documents(spark, source_dir)), f"{run}/keys_checkpoint", f"{run}/keys")
+    counts = _counts(spark, f"{run}/keys")
+    n = lambda kind: F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("long")
+    row = counts.agg(n("sku").alias("total_skus"), n("po").alias("total_pos"), n("supplier").alias("active_suppliers"))
+    sums = tables.read_published(spark, f"{run}/tables", "sums")
+    # Both sides are single aggregate rows.
+    return sums.crossJoin(row).select(
+        F.col("total_spend").cast("double"),
+        F.col("total_quantity").cast("double"),
+        "total_skus",
+        "total_pos",
+        "active_suppliers",
+    )
+
+
+def streaming_pending_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live number and share of orders that have been pending."""
+    run = new_run_dir(spark, "streaming_pending_rate")
+    pipelines.first_seen(pipelines.pending_keys(_documents(spark, source_dir)), f"{run}/checkpoint", f"{run}/keys")
+    counts = _counts(spark, f"{run}/keys")
+    n = lambda kind: F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("long")
+    return counts.agg(n("pending").alias("pending_pos"), n("po").alias("_pos")).select(
+        "pending_pos",
+        F.coalesce(F.try_divide(F.col("pending_pos").cast("double") * 100, F.col("_pos").cast("double")), F.lit(0.0)).alias(
+            "pending_rate_pct"
+        ),
+    )

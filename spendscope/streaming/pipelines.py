@@ -1,0 +1,131 @@
+"""Continuous ingest, upsert and live KPIs over streams of documents.
+
+Every pipeline takes its streaming input, a checkpoint folder and an output
+folder. Progress lives in the checkpoint, so stopping and starting a pipeline
+again resumes after the last committed micro-batch:
+
+* ingest appends lines through Spark's file sink, which commits each batch's
+  files in its own log, so no line is lost or written twice;
+* live totals keep their running state in Spark's state store (grouped sums
+  and minimums, and first-seen keys for exact distinct counts) and publish the
+  complete result after every batch as a new table version;
+* upsert merges each batch into a versioned line table; merging the same
+  documents again changes nothing, so a batch re-run after a failure is safe.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendscope.functions import month_text, sum0
+from spendscope.operators.lines import flatten_documents
+from spendscope.session import run_id
+from spendscope.sources import tables
+
+
+def _run(writer, checkpoint: str, until_done: bool):
+    query = writer.option("checkpointLocation", checkpoint)
+    if until_done:
+        query = query.trigger(availableNow=True)
+    started = query.start()
+    if until_done:
+        started.awaitTermination()
+    return started
+
+
+def ingest_lines(documents: DataFrame, checkpoint: str, output: str, until_done: bool = True):
+    """Appends the typed lines of arriving documents to the Parquet line table at ``output``."""
+    writer = flatten_documents(documents).writeStream.format("parquet").outputMode("append").option("path", output)
+    return _run(writer, checkpoint, until_done)
+
+
+def _publisher(base: str, name: str):
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        tables.publish(batch, base, name, version=f"{batch_id:012d}-{run_id()}")
+
+    return publish
+
+
+def live_aggregate(aggregated: DataFrame, checkpoint: str, base: str, name: str, until_done: bool = True):
+    """Keeps a streaming aggregate current: its complete result is published after every batch."""
+    writer = aggregated.writeStream.outputMode("complete").foreachBatch(_publisher(base, name))
+    return _run(writer, checkpoint, until_done)
+
+
+def first_seen(keys: DataFrame, checkpoint: str, output: str, until_done: bool = True):
+    """Appends each (kind, key) the first time it arrives; the state store remembers the rest."""
+    writer = (
+        keys.dropDuplicates(["kind", "key"]).writeStream.format("parquet").outputMode("append").option("path", output)
+    )
+    return _run(writer, checkpoint, until_done)
+
+
+def monthly_spend_state(documents: DataFrame) -> DataFrame:
+    """Running spend and quantity per calendar month; late documents add to their own month."""
+    lines = flatten_documents(documents).where(F.col("created_date").isNotNull())
+    return lines.groupBy(month_text(F.col("created_date")).alias("month")).agg(
+        sum0("net_value").alias("net_value"), sum0("quantity").alias("quantity")
+    )
+
+
+def best_price_state(documents: DataFrame) -> DataFrame:
+    """Running lowest price per SKU; a SKU shows a null price until a priced line arrives."""
+    lines = flatten_documents(documents).where(F.col("product_id").isNotNull())
+    return lines.groupBy("product_id").agg(F.min("unit_price").alias("best_available_price"))
+
+
+def spend_sums_state(documents: DataFrame) -> DataFrame:
+    """Running total spend and quantity."""
+    return flatten_documents(documents).agg(
+        sum0("net_value").alias("total_spend"), sum0("quantity").alias("total_quantity")
+    )
+
+
+def _keys(lines: DataFrame, pairs: list[tuple[str, F.Column, F.Column]]) -> DataFrame:
+    events = F.array(*[F.struct(F.lit(kind).alias("kind"), key.alias("key"), keep.alias("keep")) for kind, key, keep in pairs])
+    return (
+        lines.select(F.explode(events).alias("e"))
+        .where(F.col("e.keep") & F.col("e.key").isNotNull())
+        .select("e.kind", "e.key")
+    )
+
+
+def spend_keys(documents: DataFrame) -> DataFrame:
+    """SKU, order and supplier keys of arriving lines, for exact distinct counts."""
+    lines = flatten_documents(documents)
+    yes = F.lit(True)
+    return _keys(
+        lines,
+        [
+            ("sku", F.col("product_id"), yes),
+            ("po", F.col("purchase_order_id"), yes),
+            ("supplier", F.col("supplier_id"), yes),
+        ],
+    )
+
+
+def pending_keys(documents: DataFrame) -> DataFrame:
+    """Order keys of arriving lines, and those of lines whose status is exactly 'Pending'."""
+    lines = flatten_documents(documents)
+    pending = F.coalesce(F.col("status") == "Pending", F.lit(False))
+    return _keys(
+        lines,
+        [("po", F.col("purchase_order_id"), F.lit(True)), ("pending", F.col("purchase_order_id"), pending)],
+    )
+
+
+def upsert_lines(documents: DataFrame, checkpoint: str, base: str, until_done: bool = True):
+    """Merges each batch of documents into the versioned line table under ``base``."""
+    from spendscope.plans.upsert import LineTable
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read by several steps of the merge; keep it for their duration.
+        batch.persist()
+        try:
+            LineTable(batch.sparkSession, base).apply(batch, version=f"{batch_id:012d}-{run_id()}")
+        finally:
+            batch.unpersist()
+
+    writer = documents.writeStream.outputMode("append").foreachBatch(merge)
+    return _run(writer, checkpoint, until_done)

@@ -10,14 +10,14 @@ from spendscope.streaming import jobs as streaming_jobs
 from tests.compare import duck, mismatches
 
 REFERENCE = reference_sql()
-BATCH = sorted(n for n in REFERENCE if hasattr(jobs, n))
+NAMES = sorted(n for n in REFERENCE if hasattr(jobs, n) or hasattr(streaming_jobs, n))
 
 
 def _job(name):
     return getattr(jobs, name, None) or getattr(streaming_jobs, name)
 
 
-@pytest.mark.parametrize("name", BATCH)
+@pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_matches_reference(spark, request, folder, name):
     source = request.getfixturevalue(folder)
