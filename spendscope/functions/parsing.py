@@ -3,58 +3,75 @@
 Dates are strict: a non-empty created_date that is not ISO 8601 fails the job,
 because a silently dropped date would move spend out of its month. Numbers are
 lenient: anything that is not a plain decimal becomes null and the line stays.
+
+Both checks avoid regular expressions on the hot path: the text's "shape"
+(every ASCII digit mapped to 9) is looked up in a set, or its characters are
+checked with a translation, and Spark's own casts do the parsing.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendscope.schema import MONEY
 
-# Outer white space, as Python's str.strip() would remove it.
-_OUTER_SPACE = r"^\s+|\s+$"
+# White space removed around values, as Python's str.strip() does for ASCII text.
+WHITESPACE = " \t\n\r\f\u000b"
 
 # A plain decimal: optional sign, digits with an optional fraction, optional exponent.
 MEASURE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# The only characters such text holds, outer white space included.
+_MEASURE_CHARACTERS = "0123456789+-.eE" + WHITESPACE
+
 
-# ISO 8601 local date-time, optionally followed by Z or a numeric offset.
-ISO_DATETIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
-)
-# The zone suffix that is dropped so the written clock time is kept.
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}(:?\d{2})?)$"
-_TIME_PART = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}.*)$"
+def iso_datetime_shapes() -> list[str]:
+    """Digit shapes (digits written as 9) of the accepted ISO 8601 date-times.
+
+    A date, optionally followed by 'T' or a space and a time of hours and
+    minutes, optional seconds and an optional fraction of 1 to 9 digits, and
+    then optionally Z or a numeric offset (+hh:mm, +hhmm or +hh, either sign).
+    """
+    date = "9999-99-99"
+    times = ["99:99", "99:99:99"] + ["99:99:99." + "9" * n for n in range(1, 10)]
+    zones = ["", "Z"] + [sign + z for sign, z in product("+-", ["99:99", "9999", "99"])]
+    shapes = [date] + [date + sep + t + z for sep, t, z in product("T ", times, zones)]
+    return shapes
 
 
-def _stripped(c: Column) -> Column:
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+_SHAPES = iso_datetime_shapes()
+
+
+def _shape(text: Column) -> Column:
+    return F.translate(text, "0123456789", "9999999999")
 
 
 def parse_measure(c: Column) -> Column:
-    """Text to decimal(18,4); anything but a plain decimal below 10^14 gives null."""
-    text = _stripped(c)
-    return F.when(text.rlike(MEASURE_PATTERN), text.try_cast(MONEY)).cast(MONEY)
+    """Text to decimal(18,4); anything but a plain decimal below 10^14 gives null.
+
+    The decimal cast removes outer white space and accepts the plain-decimal
+    syntax (sign, fraction, exponent); the character check first keeps out
+    anything else Java's decimal parser would take, such as other digit scripts.
+    """
+    plain = F.translate(c, _MEASURE_CHARACTERS, "") == ""
+    return F.when(plain, c.try_cast(MONEY)).cast(MONEY)
 
 
 def parse_created_date(c: Column) -> Column:
-    """ISO 8601 text to a local timestamp, dropping any offset or Z.
+    """ISO 8601 text to a local timestamp, keeping the written clock time.
 
-    Null or blank text gives null; any other text that does not parse raises an
-    error when the row is evaluated, which fails the job.
+    Any offset or Z is dropped (the cast to timestamp_ntz ignores it). Null or
+    blank text gives null; any other text that does not parse raises an error
+    when the row is evaluated, which fails the job.
     """
-    text = _stripped(c)
-    # Only strip a zone after a time of day, so the date's own '-dd' stays.
-    local = F.when(
-        text.rlike(_TIME_PART), F.regexp_replace(text, _ZONE_SUFFIX, "")
-    ).otherwise(text)
-    parsed = F.when(text.rlike(ISO_DATETIME_PATTERN), local.try_cast("timestamp_ntz"))
+    text = F.trim(c, F.lit(WHITESPACE))
+    parsed = F.when(_shape(text).isin(_SHAPES), text.try_cast("timestamp_ntz"))
     return (
         F.when(c.isNull() | (text == ""), F.lit(None).cast("timestamp_ntz"))
         .when(parsed.isNotNull(), parsed)
-        .otherwise(
-            F.raise_error(F.concat(F.lit("unparseable created_date: "), c))
-        )
+        .otherwise(F.raise_error(F.concat(F.lit("unparseable created_date: "), c)))
         .cast("timestamp_ntz")
     )
 

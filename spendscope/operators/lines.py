@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spendscope.functions import month_text, parse_created_date, parse_measure
@@ -21,10 +21,17 @@ log = logging.getLogger(__name__)
 
 
 def flatten_documents(docs: DataFrame) -> DataFrame:
-    """Typed lines of the given documents, in the fixed column order."""
-    exploded = docs.select(
+    """Typed lines of the given documents, in the fixed column order.
+
+    The created_date of a document is typed once, before its items become lines.
+    """
+    return _typed(_explode(docs, parse_created_date(F.col("created_date"))))
+
+
+def _explode(docs: DataFrame, created: Column) -> DataFrame:
+    return docs.select(
         "purchase_order_id",
-        "created_date",
+        created.alias("created_date"),
         "status",
         "supplier_id",
         "plant",
@@ -33,7 +40,9 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
         "feed_pos",
         F.posexplode("items").alias("item_pos", "_item"),
     )
-    created = parse_created_date(F.col("created_date"))
+
+
+def _typed(exploded: DataFrame) -> DataFrame:
     typed = exploded.select(
         F.col("purchasing_group"),
         F.col("plant"),
@@ -44,7 +53,7 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
         *[parse_measure(F.col(f"_item.{m}")).alias(m) for m in MEASURES],
         F.col("_item.unit").alias("unit"),
         F.col("purchase_order_id"),
-        created.alias("created_date"),
+        F.col("created_date"),
         F.col("status"),
         F.col("feed_file"),
         F.col("feed_pos"),

@@ -17,14 +17,32 @@ from spendscope.schema import DOCUMENT_TYPE, HEADER_FIELDS, ITEM_FIELDS
 DOCUMENT_COLUMNS = HEADER_FIELDS + ["items", "feed_file", "feed_pos", "landed_at"]
 
 
+def needs_spread(df: DataFrame) -> bool:
+    """Whether a batch scan yields fewer partitions than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks; a large
+    table splits into many more partitions than cores and needs nothing.
+    """
+    if df.isStreaming:
+        return False
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads rows over all cores when the scan behind them is split too coarsely."""
+    if needs_spread(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df
+
+
 def read_landed_documents(spark: SparkSession, path: str) -> DataFrame:
     """The landed-document table at ``path`` (Parquet); a missing path fails."""
-    return conform_documents(spark.read.parquet(path))
+    return conform_documents(spread(spark.read.parquet(path)))
 
 
 def read_order_envelopes(spark: SparkSession, path: str) -> DataFrame:
     """The raw delivery-file table at ``path``: file_name, landed_at, body."""
-    return spark.read.parquet(path).select("file_name", "landed_at", "body")
+    return spread(spark.read.parquet(path).select("file_name", "landed_at", "body"))
 
 
 def conform_documents(docs: DataFrame) -> DataFrame:
