@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions import count_text, money_text, percent_text, sum0
+from spendscope.session import materialize
 
 PENDING = "Pending"
 
@@ -31,8 +32,15 @@ def spend_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_spend_totals(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact sums with HyperLogLog++ distinct counts (relative error about ``rsd``)."""
+def approx_spend_totals(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Exact sums with HyperLogLog++ distinct counts.
+
+    Each count is estimated from a fixed-size sketch merged map-side, so no
+    key set is shuffled. ``rsd`` bounds the relative standard error: 0.02
+    gives 4,096 registers per sketch, a standard error near 1.6%, so a count
+    strays past 5% only with very small probability. Much smaller values make
+    the sketches too wide for generated code and slow the aggregate down.
+    """
     return lines.agg(
         _double(sum0("net_value")).alias("total_spend"),
         _double(sum0("quantity")).alias("total_quantity"),
@@ -191,19 +199,66 @@ def pending_rate(lines: DataFrame) -> DataFrame:
     )
 
 
+def _keyed_groups(lines: DataFrame) -> DataFrame:
+    """Per (SKU, supplier), per order and per supplier sums from one scan, via grouping sets.
+
+    grouping_id() tells the three sets apart: with keys (product_id,
+    supplier_id, purchase_order_id) it is 1 for (SKU, supplier), 6 for the
+    order and 5 for the supplier.
+    """
+    priced = F.col("unit_price").isNotNull() & F.col("quantity").isNotNull()
+    keyed = lines.select(
+        "product_id",
+        "supplier_id",
+        "purchase_order_id",
+        "unit_price",
+        "quantity",
+        "net_value",
+        F.when(priced, F.col("unit_price") * F.col("quantity")).alias("_pq"),
+        F.when(priced, F.col("quantity")).alias("_pqty"),
+        F.coalesce(F.col("status") == PENDING, F.lit(False)).alias("_pending"),
+    )
+    keys = ["product_id", "supplier_id", "purchase_order_id"]
+    return keyed.groupingSets(
+        [["product_id", "supplier_id"], ["purchase_order_id"], ["supplier_id"]], *keys
+    ).agg(
+        F.min("unit_price").alias("_min"),
+        F.sum("_pq").alias("_price_qty"),
+        F.sum("_pqty").alias("_priced_qty"),
+        sum0("net_value").alias("net_value"),
+        sum0("quantity").alias("quantity"),
+        F.count(F.lit(1)).alias("line_items"),
+        F.max("_pending").alias("pending"),
+        F.grouping_id().alias("_gid"),
+    )
+
+
 def kpi_summary(lines: DataFrame, n: int = 5) -> DataFrame:
-    """All numeric headline KPIs in one row.
+    """All numeric headline KPIs in one row, from a single scan of the lines.
 
-    Three keyed aggregates and the top suppliers are stacked with a kind tag
-    and folded by one global aggregate.
+    One grouping-sets aggregate yields the (SKU, supplier), order and supplier
+    groups. SKU figures fold the (SKU, supplier) groups per SKU; the three
+    levels and the top suppliers are then stacked with a kind tag and folded by
+    one global aggregate.
     """
-    skus = sku_price_stats(lines).select(
-        F.lit("sku").alias("_kind"), "supplier_count", _sku_saving().alias("_saving")
+    groups = materialize(_keyed_groups(lines), "kpi_summary")
+    skus = (
+        groups.where((F.col("_gid") == 1) & F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(
+            F.count("supplier_id").alias("supplier_count"),
+            F.min("_min").alias("min_price"),
+            F.sum("_price_qty").alias("_price_qty"),
+            F.sum("_priced_qty").alias("_priced_qty"),
+        )
+        .select(F.lit("sku").alias("_kind"), "supplier_count", _sku_saving().alias("_saving"))
     )
-    orders = _order_groups(lines).select(F.lit("po").alias("_kind"), "po_value", "line_items", "pending")
-    groups = supplier_groups(lines)
-    suppliers = groups.select(F.lit("sup").alias("_kind"), "supplier_id", "net_value", "quantity")
-    top = _top_suppliers(groups, n).select(F.lit("top").alias("_kind"), "net_value")
+    orders = groups.where((F.col("_gid") == 6) & F.col("purchase_order_id").isNotNull()).select(
+        F.lit("po").alias("_kind"), F.col("net_value").alias("po_value"), "line_items", "pending"
+    )
+    supplier_rows = groups.where(F.col("_gid") == 5).select("supplier_id", "net_value", "quantity")
+    suppliers = supplier_rows.select(F.lit("sup").alias("_kind"), "supplier_id", "net_value", "quantity")
+    top = _top_suppliers(supplier_rows, n).select(F.lit("top").alias("_kind"), "net_value")
     parts = (
         skus.unionByName(orders, allowMissingColumns=True)
         .unionByName(suppliers, allowMissingColumns=True)

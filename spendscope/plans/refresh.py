@@ -8,6 +8,8 @@ is only replaced once its new version is complete.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,14 +38,24 @@ SERVED_REPORTS = {
 }
 
 
-def refresh_reports(spark: SparkSession, lines: DataFrame, base: str) -> DataFrame:
-    """Writes a line snapshot under ``base``, publishes each report there; returns (report, row_count)."""
+def refresh_reports(spark: SparkSession, lines: DataFrame, base: str, parallel: int = 4) -> DataFrame:
+    """Writes a line snapshot under ``base``, publishes each report there; returns (report, row_count).
+
+    The reports are independent jobs over the same snapshot, so up to
+    ``parallel`` of them are submitted at once; small reports would otherwise
+    leave most of the cluster idle while each runs alone.
+    """
     snapshot_path = f"{base}/snapshot-{run_id()}"
     write_line_table(lines, snapshot_path)
     snapshot = spark.read.parquet(snapshot_path).select(*LINES_NAMES)
     version = run_id()
-    for name, build in SERVED_REPORTS.items():
-        tables.publish(build(snapshot), base, name, version)
+
+    def publish(item):
+        name, build = item
+        return tables.publish(build(snapshot), base, name, version)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(publish, SERVED_REPORTS.items()))
     return (
         tables.manifest(spark, base)
         .where(F.col("version") == version)

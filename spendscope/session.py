@@ -44,3 +44,15 @@ def run_id() -> str:
     """A sortable identifier for one publication of a table."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df, job: str):
+    """Writes ``df`` once to a fresh table in the shared checkpoint folder and reads it back.
+
+    Several branches of one report can then read a small intermediate result
+    instead of each recomputing it from the fact table; the written table also
+    cuts the lineage, so a lost executor does not send the job back to the scan.
+    """
+    path = f"{new_run_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

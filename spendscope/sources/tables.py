@@ -20,7 +20,7 @@ def publish(df: DataFrame, base: str, name: str, version: str | None = None) ->
     """Writes ``df`` as a new version of table ``name`` under ``base``; returns name, version, rows."""
     spark = df.sparkSession
     version = version or run_id()
-    obs = Observation(f"publish_{name}")
+    obs = Observation(f"publish_{name}_{version}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{base}/{name}/version={version}")
     rows = int(obs.get["rows"])
     spark.createDataFrame([(rows,)], "rows long").coalesce(1).write.parquet(
