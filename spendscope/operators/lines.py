@@ -20,16 +20,18 @@ from spendscope.schema import LINES_NAMES, LINE_COLUMNS, LINE_NAMES, MEASURES, O
 log = logging.getLogger(__name__)
 
 
-def flatten_documents(docs: DataFrame) -> DataFrame:
+def flatten_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed lines of the given documents, in the fixed column order.
 
-    The created_date of a document is typed once, before its items become lines.
+    The created_date of a document is typed once, before its items become
+    lines. ``keep`` names further document columns to carry onto every line.
     """
-    return _typed(_explode(docs, parse_created_date(F.col("created_date"))))
+    return _typed(_explode(docs, parse_created_date(F.col("created_date")), keep), keep)
 
 
-def _explode(docs: DataFrame, created: Column) -> DataFrame:
+def _explode(docs: DataFrame, created: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     return docs.select(
+        *keep,
         "purchase_order_id",
         created.alias("created_date"),
         "status",
@@ -42,8 +44,9 @@ def _explode(docs: DataFrame, created: Column) -> DataFrame:
     )
 
 
-def _typed(exploded: DataFrame) -> DataFrame:
+def _typed(exploded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     typed = exploded.select(
+        *keep,
         F.col("purchasing_group"),
         F.col("plant"),
         F.col("_item.material_group").alias("material_group"),
@@ -60,11 +63,14 @@ def _typed(exploded: DataFrame) -> DataFrame:
         F.col("item_pos").cast("int").alias("item_pos"),
     )
     typed = typed.withColumn("month", month_text(F.col("created_date")))
-    return conform_lines(typed)
+    return conform_lines(typed, keep)
 
 
-def conform_lines(df: DataFrame) -> DataFrame:
-    """Adds missing line columns as null (with a warning), drops extras, fixes the order."""
+def conform_lines(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Adds missing line columns as null (with a warning), drops extras, fixes the order.
+
+    Columns named in ``keep`` follow the line columns.
+    """
     present = set(df.columns)
     cols = []
     for name, dtype in LINE_COLUMNS + ORDER_COLUMNS:
@@ -73,7 +79,7 @@ def conform_lines(df: DataFrame) -> DataFrame:
         else:
             log.warning("line column %s is missing; adding it as null", name)
             cols.append(F.lit(None).cast(dtype).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def report_lines(lines: DataFrame) -> DataFrame:

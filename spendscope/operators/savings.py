@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions import plain_mean, sum0
 from spendscope.operators.running import running_totals
+from spendscope.session import materialize
 from spendscope.operators.spend import top_skus_by_spend
 from spendscope.schema import LINES_NAMES
 
@@ -288,6 +289,8 @@ def sku_analysis_for_requests(analysis: DataFrame, requests: DataFrame) -> DataF
             F.lit(0.0).alias("_cost"),
         )
     )
+    # The analysis is read twice (data rows and the unfiltered totals); write it once.
+    analysis = materialize(analysis.select("department", "supplier_id", "cost_above_best_price"), "sku_analysis_rows")
     costed = analysis.where(F.col("cost_above_best_price").isNotNull())
     shapes = F.array(
         F.struct(F.lit("all").alias("s"), F.lit(None).cast("string").alias("d"), F.lit(None).cast("string").alias("p")),
@@ -305,6 +308,15 @@ def sku_analysis_for_requests(analysis: DataFrame, requests: DataFrame) -> DataF
         F.lit(1).cast("long").alias("_n"),
         F.col("cost_above_best_price").alias("_cost"),
     )
+    # Keyed data rows only matter for keys some request asks for; the probe keys are few.
+    asked = probes.select("_shape", "_dk", "_sk").distinct()
+    data = data.where(F.col("_shape") == "all").unionByName(
+        data.where(F.col("_shape") != "all").join(
+            asked,
+            (data["_shape"] == asked["_shape"]) & data["_dk"].eqNullSafe(asked["_dk"]) & data["_sk"].eqNullSafe(asked["_sk"]),
+            "left_semi",
+        )
+    )
     ran = running_totals(
         data.unionByName(probes),
         order_by=[F.desc("_value"), F.asc("_kind")],

@@ -23,9 +23,7 @@ def version_order():
 
 def latest_documents(docs: DataFrame) -> DataFrame:
     """The latest document of each purchase_order_id, plus every document without one."""
-    keyed = docs.where(F.col("purchase_order_id").isNotNull())
-    newest = Window.partitionBy("purchase_order_id").orderBy(*version_order())
-    winners = keyed.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+    winners = _latest_heads(docs.where(F.col("purchase_order_id").isNotNull()))
     return winners.unionByName(docs.where(F.col("purchase_order_id").isNull()))
 
 
@@ -50,9 +48,12 @@ def state_from_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _lines_with_landing(docs: DataFrame) -> DataFrame:
-    landed = docs.select("feed_file", "feed_pos", "landed_at").dropDuplicates(["feed_file", "feed_pos"])
-    # Rows agreeing on (feed_file, feed_pos) are copies, so the key picks one landing time.
-    return flatten_documents(docs).join(landed, ["feed_file", "feed_pos"], "left").select(*STATE_LINE_COLUMNS)
+    return flatten_documents(docs, keep=("landed_at",)).select(*STATE_LINE_COLUMNS)
+
+
+def _latest_heads(candidates: DataFrame) -> DataFrame:
+    newest = Window.partitionBy("purchase_order_id").orderBy(*version_order())
+    return candidates.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def merge_documents(
@@ -62,33 +63,40 @@ def merge_documents(
 
     For each order the later of the held version and the new documents wins;
     an older document arriving late changes nothing. New documents without an
-    order number are appended. Applying the same documents again gives the
-    same table, and so does applying deliveries one by one or all at once.
+    order number are appended, unless the same document (file and position)
+    is already held. Applying the same documents again gives the same table,
+    and so does applying deliveries one by one or all at once.
+
+    Only the orders a delivery mentions take part in the version contest: the
+    held lines and heads of all other orders pass through an anti-join with
+    that (small) set of order numbers, which adaptive execution broadcasts, so
+    the held table is not shuffled.
     """
-    candidates = heads.unionByName(
-        new_docs.where(F.col("purchase_order_id").isNotNull()).select(*HEAD_COLUMNS)
-    )
-    newest = Window.partitionBy("purchase_order_id").orderBy(*version_order())
-    new_heads = (
-        candidates.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
-    )
-    # Held lines survive where their order still holds the same version.
-    kept = lines.where(F.col("purchase_order_id").isNull()).unionByName(
-        lines.where(F.col("purchase_order_id").isNotNull()).join(
-            new_heads, ["purchase_order_id", "landed_at", "feed_file", "feed_pos"], "left_semi"
+    keyed = new_docs.where(F.col("purchase_order_id").isNotNull())
+    touched = keyed.select("purchase_order_id").distinct()
+    held_touched = heads.join(touched, "purchase_order_id", "left_semi")
+    touched_heads = _latest_heads(held_touched.unionByName(keyed.select(*HEAD_COLUMNS)))
+    new_heads = heads.join(touched, "purchase_order_id", "left_anti").unionByName(touched_heads)
+
+    held_keyed = lines.where(F.col("purchase_order_id").isNotNull())
+    kept = (
+        lines.where(F.col("purchase_order_id").isNull())
+        .unionByName(held_keyed.join(touched, "purchase_order_id", "left_anti"))
+        .unionByName(
+            held_keyed.join(touched, "purchase_order_id", "left_semi").join(
+                touched_heads, HEAD_COLUMNS, "left_semi"
+            )
         )
     )
+    winning_new = (
+        keyed.join(touched_heads, HEAD_COLUMNS, "left_semi")
+        .join(held_touched, HEAD_COLUMNS, "left_anti")
+        .dropDuplicates(HEAD_COLUMNS)
+    )
     # A delivery applied again is not appended twice; copies inside one delivery all stay.
     held_null_docs = lines.where(F.col("purchase_order_id").isNull()).select("feed_file", "feed_pos").distinct()
     fresh_null = new_docs.where(F.col("purchase_order_id").isNull()).join(
         held_null_docs, ["feed_file", "feed_pos"], "left_anti"
     )
-    held_keys = heads.select(*HEAD_COLUMNS)
-    winning_new = (
-        new_docs.where(F.col("purchase_order_id").isNotNull())
-        .join(new_heads, ["purchase_order_id", "landed_at", "feed_file", "feed_pos"], "left_semi")
-        .join(held_keys, ["purchase_order_id", "landed_at", "feed_file", "feed_pos"], "left_anti")
-        .dropDuplicates(["purchase_order_id", "landed_at", "feed_file", "feed_pos"])
-    )
     added = _lines_with_landing(winning_new.unionByName(fresh_null))
     return kept.unionByName(added), new_heads

@@ -40,6 +40,20 @@ def read_landed_documents(spark: SparkSession, path: str) -> DataFrame:
     return conform_documents(spread(spark.read.parquet(path)))
 
 
+def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw JSON delivery files under ``path`` as (file_name, landed_at, body) rows.
+
+    Each file is read whole as UTF-8 text (one JSON object per file, which
+    cannot be split), so parallelism comes from the number of files. The
+    landing time is the file's modification time. A missing path fails.
+    """
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_order_envelopes(spark: SparkSession, path: str) -> DataFrame:
     """The raw delivery-file table at ``path``: file_name, landed_at, body."""
     return spread(spark.read.parquet(path).select("file_name", "landed_at", "body"))

@@ -72,3 +72,27 @@ def test_report_json_round_trip(spark, tricky_lines):
     files.export_report_json(report, path)
     back = files.read_report_json(spark, path, report.schema)
     assert not mismatches(back.collect(), report.collect())
+
+
+def test_envelope_files_from_storage(spark):
+    from spendscope.operators.lines import flatten_documents
+    from spendscope.sources.documents import envelope_documents, read_envelope_files
+
+    folder = tempfile.mkdtemp(prefix="spendscope-json-")
+    # Invented delivery files: one indented, one with escaped non-ASCII text and the key "data".
+    bodies = {
+        "po-export-1.json": json.dumps({"purchase_orders": [{"purchase_order_id": "460000000001", "created_date": "2024-07-01",
+                                        "items": [{"product_id": "A", "quantity": 2, "unit_price": "1.50", "net_value": 3}]}],
+                                        "count": 1}, indent=4),
+        "po-export-2.json": json.dumps({"data": [{"purchase_order_id": "460000000002", "created_date": "2024-07-02",
+                                        "items": [{"product_id": "B", "description": "Kühl", "quantity": 1.25}]}]},
+                                       ensure_ascii=True),
+    }
+    for name, body in bodies.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(body)
+    lines = flatten_documents(envelope_documents(read_envelope_files(spark, folder)))
+    got = sorted((r.purchase_order_id, r.product_id, r.description, float(r.quantity)) for r in lines.collect())
+    assert got == [("460000000001", "A", None, 2.0), ("460000000002", "B", "Kühl", 1.25)]
+    with pytest.raises(Exception):
+        read_envelope_files(spark, os.path.join(folder, "missing")).collect()
