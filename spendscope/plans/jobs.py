@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.operators import forecast, kpis, risk, savings, spend, versions
+from spendscope.operators import feeds, forecast, kpis, risk, savings, spend, versions
 from spendscope.operators.lines import flatten_documents, write_line_table
 from spendscope.plans import inputs
 from spendscope.schema import LINE_NAMES, LINES_NAMES
@@ -144,6 +144,14 @@ demand_forecast_all_skus = _over_lines(forecast.demand_forecast_all_skus)
 history_with_forecast = _over_lines(forecast.history_with_forecast)
 
 
+supplier_price_trend = _over_lines(feeds.supplier_price_trend)
+
+
+def late_landing_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed documents that arrived 20 or more days after their order date."""
+    return feeds.late_landing_orders(inputs.landed_documents(spark, source_dir))
+
+
 def filter_sku_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The SKU analysis under the default filter (no lists, threshold 0): every row."""
     return savings.filter_sku_analysis(savings.sku_analysis(inputs.lines(spark, source_dir)))
