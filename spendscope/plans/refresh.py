@@ -1,9 +1,9 @@
 """Refreshing the served reports from one snapshot of the line table.
 
-The lines are written once as a snapshot; every report is computed from that
-snapshot, so all reports agree with each other even while new documents land.
-Each report is published as a new version (see sources.tables), so a report
-is only replaced once its new version is complete.
+The cleaned line table is written once, as this refresh's snapshot, and every
+report is computed from it, so all reports agree with each other even while
+new documents land. Each report is published as a new version (see
+sources.tables), so a report is only replaced once its new version is complete.
 """
 
 from __future__ import annotations
