@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions import month_text, parse_created_date, parse_measure, plain_mean, sum0
+from spendscope.operators.lines import flatten_documents
 
 
 def late_landing_orders(docs: DataFrame, min_days: int = 20) -> DataFrame:
@@ -70,3 +71,27 @@ def supplier_price_trend(lines: DataFrame) -> DataFrame:
         )
         .orderBy("product_id", "supplier_id", "month")
     )
+
+
+def late_spend_by_month(docs: DataFrame, min_days: int = 20) -> DataFrame:
+    """Per order month: all spend, spend whose document landed ``min_days`` or more days late, and its share.
+
+    Lines carry their document's landing time; one aggregate per month gives
+    both sums. late_spend_pct is null unless the month's spend is positive.
+    """
+    lines = flatten_documents(docs, keep=("landed_at",)).where(F.col("created_date").isNotNull())
+    late = F.datediff(F.to_date("landed_at"), F.to_date("created_date")) >= min_days
+    months = lines.groupBy(month_text(F.col("created_date")).alias("month")).agg(
+        sum0("net_value").alias("_all"),
+        sum0(F.when(late, F.col("net_value"))).alias("_late"),
+        F.count_if(late).alias("late_lines"),
+    )
+    return months.orderBy("month").select(
+        "month",
+        F.col("_all").cast("double").alias("net_value"),
+        F.col("_late").cast("double").alias("late_net_value"),
+        "late_lines",
+        F.when(F.col("_all") > 0, F.col("_late").cast("double") * 100 / F.col("_all").cast("double")).alias(
+            "late_spend_pct"
+        ),
+    )

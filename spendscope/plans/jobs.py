@@ -152,6 +152,11 @@ def late_landing_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.late_landing_orders(inputs.landed_documents(spark, source_dir))
 
 
+def late_spend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month, the spend that landed 20 or more days late and its share."""
+    return feeds.late_spend_by_month(inputs.landed_documents(spark, source_dir))
+
+
 def filter_sku_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The SKU analysis under the default filter (no lists, threshold 0): every row."""
     return savings.filter_sku_analysis(savings.sku_analysis(inputs.lines(spark, source_dir)))
