@@ -77,9 +77,9 @@ def demand_history(lines: DataFrame, product_ids: Sequence[str] | DataFrame | No
 _FIT_SCHEMA = "product_id string, last_month date, forecast double"
 
 
-def forecast_series(monthly: DataFrame, horizon: int = 3, min_points: int = 3) -> DataFrame:
-    """Fits each SKU's observed monthly series and dates ``horizon`` forecasts at month ends."""
-    series = (
+def _series(monthly: DataFrame, min_points: int) -> DataFrame:
+    """Each SKU's observed months in date order, for SKUs with at least ``min_points`` of them."""
+    return (
         monthly.groupBy("product_id")
         .agg(F.array_sort(F.collect_list(F.struct("created_date", "quantity"))).alias("_s"))
         .where(F.size("_s") >= min_points)
@@ -89,6 +89,14 @@ def forecast_series(monthly: DataFrame, horizon: int = 3, min_points: int = 3) -
             F.element_at("_s", -1)["created_date"].alias("last_month"),
         )
     )
+
+
+def forecast_series(monthly: DataFrame, horizon: int = 3, min_points: int = 3) -> DataFrame:
+    """Fits each SKU's observed monthly series and dates ``horizon`` forecasts at month ends."""
+    return _fit(_series(monthly, min_points), horizon)
+
+
+def _fit(series: DataFrame, horizon: int) -> DataFrame:
     fits = series.mapInPandas(smoothing.fit_batches, _FIT_SCHEMA)
     return fits.select(
         "product_id",
@@ -114,11 +122,15 @@ def demand_forecast_all_skus(lines: DataFrame, horizon: int = 3, min_points: int
     return demand_forecast(lines, None, horizon, min_points)
 
 
-def history_with_forecast(lines: DataFrame, top_n: int | None = 5) -> DataFrame:
-    """Zero-filled history and forecast stacked per forecast SKU, tagged by series."""
-    forecast = demand_forecast(lines, top_n)
-    skus = forecast.select("product_id").distinct()
-    history = demand_history(lines, skus)
+def history_with_forecast(lines: DataFrame, top_n: int | None = 5, horizon: int = 3, min_points: int = 3) -> DataFrame:
+    """Zero-filled history and forecast stacked per forecast SKU, tagged by series.
+
+    The forecast SKUs are those whose series are long enough, known before the
+    fit, so the fit runs once.
+    """
+    series = _series(monthly_demand(lines, top_n), min_points)
+    forecast = _fit(series, horizon)
+    history = demand_history(lines, series.select("product_id"))
     return (
         history.select(
             "product_id", F.col("created_date").alias("date"), "quantity", F.lit(HISTORICAL).alias("series")
