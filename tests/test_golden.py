@@ -146,3 +146,15 @@ def test_forecast(lines):
     }
     assert all(v == approx(13.333333) for (p, _), v in got.items() if p == "A")
     assert all(v == approx(2) for (p, _), v in got.items() if p == "B")
+
+
+def test_history_with_forecast(lines):
+    rows = forecast.history_with_forecast(lines).collect()
+    b = [(r.date.isoformat(), r.quantity, r.series) for r in rows if r.product_id == "B"]
+    assert b == [
+        ("2024-01-31", 2, "Historical Demand"), ("2024-02-29", 0, "Historical Demand"),
+        ("2024-03-31", 2, "Historical Demand"), ("2024-04-30", 2, "Historical Demand"),
+        ("2024-05-31", approx(2), "Forecasted Demand"), ("2024-06-30", approx(2), "Forecasted Demand"),
+        ("2024-07-31", approx(2), "Forecasted Demand"),
+    ]
+    assert {r.product_id for r in rows} == {"A", "B"}
