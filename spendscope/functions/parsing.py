@@ -21,9 +21,8 @@ from spendscope.schema import MONEY
 # White space removed around values, as Python's str.strip() does for ASCII text.
 WHITESPACE = " \t\n\r\f\u000b"
 
-# A plain decimal: optional sign, digits with an optional fraction, optional exponent.
-MEASURE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-# The only characters such text holds, outer white space included.
+# A plain decimal has an optional sign, digits with an optional fraction and an
+# optional exponent; these are the only characters it holds, outer white space included.
 _MEASURE_CHARACTERS = "0123456789+-.eE" + WHITESPACE
 
 

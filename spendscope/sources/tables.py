@@ -8,6 +8,7 @@ that stops half-way leaves the previous version in place. Nothing is deleted.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +36,15 @@ def manifest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_version(spark: SparkSession, base: str, name: str) -> str | None:
+    """The newest recorded version of ``name``; None when nothing is published under ``base`` yet."""
+    try:
+        recorded = manifest(spark, base)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
     rows = (
-        manifest(spark, base)
-        .where(F.col("table") == name)
+        recorded.where(F.col("table") == name)
         .agg(F.max("version").alias("v"))
         .collect()
     )

@@ -76,6 +76,11 @@ def _counts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _count_of(kind: str):
+    """The number of first-seen keys of one kind, from the per-kind counts (0 if none)."""
+    return F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("long")
+
+
 def streaming_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live total spend and quantity with exact distinct SKU, order and supplier counts."""
     run = new_run_dir(spark, "streaming_spend_totals")
@@ -84,8 +89,9 @@ def streaming_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     pipelines.first_seen(pipelines.spend_keys(_documents(spark, source_dir)), f"{run}/keys_checkpoint", f"{run}/keys")
     counts = _counts(spark, f"{run}/keys")
-    n = lambda kind: F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("long")
-    row = counts.agg(n("sku").alias("total_skus"), n("po").alias("total_pos"), n("supplier").alias("active_suppliers"))
+    row = counts.agg(
+        _count_of("sku").alias("total_skus"), _count_of("po").alias("total_pos"), _count_of("supplier").alias("active_suppliers")
+    )
     sums = tables.read_published(spark, f"{run}/tables", "sums")
     # Both sides are single aggregate rows.
     return sums.crossJoin(row).select(
@@ -102,8 +108,7 @@ def streaming_pending_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "streaming_pending_rate")
     pipelines.first_seen(pipelines.pending_keys(_documents(spark, source_dir)), f"{run}/checkpoint", f"{run}/keys")
     counts = _counts(spark, f"{run}/keys")
-    n = lambda kind: F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("long")
-    return counts.agg(n("pending").alias("pending_pos"), n("po").alias("_pos")).select(
+    return counts.agg(_count_of("pending").alias("pending_pos"), _count_of("po").alias("_pos")).select(
         "pending_pos",
         F.coalesce(F.try_divide(F.col("pending_pos").cast("double") * 100, F.col("_pos").cast("double")), F.lit(0.0)).alias(
             "pending_rate_pct"

@@ -54,7 +54,7 @@ def test_csv_header_and_quoting(spark, tricky_lines):
     text = "".join(open(os.path.join(path, p), encoding="utf-8").read() for p in parts)
     assert text.splitlines()[0] == ",".join(LINE_NAMES)
     assert '"Bolt ""M6"", zinc\nsecond line"' in text
-    assert ",IT ," in text or ",IT ,"[1:] in text
+    assert "\nIT ,0100," in text
 
 
 def test_json_records_keep_explicit_nulls(spark):
