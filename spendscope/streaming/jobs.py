@@ -72,12 +72,8 @@ def streaming_best_price(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _counts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
-
-
 def _count_of(kind: str):
-    """The number of first-seen keys of one kind, from the per-kind counts (0 if none)."""
+    """The number of distinct keys of one kind, from the per-kind counts (0 if none)."""
     return F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("long")
 
 
@@ -87,8 +83,8 @@ def streaming_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     pipelines.live_aggregate(
         pipelines.spend_sums_state(_documents(spark, source_dir)), f"{run}/sums_checkpoint", f"{run}/tables", "sums"
     )
-    pipelines.first_seen(pipelines.spend_keys(_documents(spark, source_dir)), f"{run}/keys_checkpoint", f"{run}/keys")
-    counts = _counts(spark, f"{run}/keys")
+    pipelines.seen_keys(pipelines.spend_keys(_documents(spark, source_dir)), f"{run}/keys_checkpoint", f"{run}/keys")
+    counts = pipelines.distinct_key_counts(spark, f"{run}/keys")
     row = counts.agg(
         _count_of("sku").alias("total_skus"), _count_of("po").alias("total_pos"), _count_of("supplier").alias("active_suppliers")
     )
@@ -106,8 +102,8 @@ def streaming_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_pending_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live number and share of orders that have been pending."""
     run = new_run_dir(spark, "streaming_pending_rate")
-    pipelines.first_seen(pipelines.pending_keys(_documents(spark, source_dir)), f"{run}/checkpoint", f"{run}/keys")
-    counts = _counts(spark, f"{run}/keys")
+    pipelines.seen_keys(pipelines.pending_keys(_documents(spark, source_dir)), f"{run}/checkpoint", f"{run}/keys")
+    counts = pipelines.distinct_key_counts(spark, f"{run}/keys")
     return counts.agg(_count_of("pending").alias("pending_pos"), _count_of("po").alias("_pos")).select(
         "pending_pos",
         F.coalesce(F.try_divide(F.col("pending_pos").cast("double") * 100, F.col("_pos").cast("double")), F.lit(0.0)).alias(

@@ -53,14 +53,29 @@ def live_aggregate(aggregated: DataFrame, checkpoint: str, base: str, name: str,
     return _run(writer, checkpoint, until_done)
 
 
-def first_seen(keys: DataFrame, checkpoint: str, output: str, until_done: bool = True):
-    """Appends each (kind, key) the first time it arrives; the state store remembers the rest."""
-    writer = (
-        keys.dropDuplicates(["kind", "key"]).writeStream.format("parquet").outputMode("append").option("path", output)
-    )
+def seen_keys(keys: DataFrame, checkpoint: str, output: str, until_done: bool = True):
+    """Records every (kind, key) that has arrived, for exact distinct counts.
+
+    The keys are counted by a streaming aggregation, which combines them
+    map-side before its shuffle, so a key carried by a large share of all
+    lines (a dominant supplier) never sends all its events to one task. Each
+    batch appends the keys it updated; the distinct count over everything
+    appended is exact, also when a batch is run again after a failure.
+    """
+    counted = keys.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("events"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.select("kind", "key").write.mode("append").parquet(output)
+
+    writer = counted.writeStream.outputMode("update").foreachBatch(append)
     return _run(writer, checkpoint, until_done)
 
 
+def distinct_key_counts(spark, output: str) -> DataFrame:
+    """Distinct keys per kind among everything ``seen_keys`` recorded."""
+    return spark.read.parquet(output).groupBy("kind").agg(F.count_distinct("key").alias("n"))
+
+
 def monthly_spend_state(documents: DataFrame) -> DataFrame:
     """Running spend and quantity per calendar month; late documents add to their own month."""
     lines = flatten_documents(documents).where(F.col("created_date").isNotNull())

@@ -60,11 +60,11 @@ def test_live_totals_count_each_key_once(spark, landing, sf001):
     for part in range(PARTS):
         _land(spark, raw, folder, part)
         stream = document_stream(stream_folder(spark, folder))
-        pipelines.first_seen(pipelines.spend_keys(stream), f"{work}/keys_ck", f"{work}/keys")
+        pipelines.seen_keys(pipelines.spend_keys(stream), f"{work}/keys_ck", f"{work}/keys")
         pipelines.live_aggregate(pipelines.monthly_spend_state(document_stream(stream_folder(spark, folder))),
                                  f"{work}/month_ck", f"{work}/tables", "monthly")
     lines = inputs.lines(spark, sf001)
-    counts = {r.kind: r.n for r in spark.read.parquet(f"{work}/keys").groupBy("kind").agg(F.count("*").alias("n")).collect()}
+    counts = {r.kind: r.n for r in pipelines.distinct_key_counts(spark, f"{work}/keys").collect()}
     exact = kpis.spend_totals(lines).first()
     assert (counts["sku"], counts["po"], counts["supplier"]) == (exact.total_skus, exact.total_pos, exact.active_suppliers)
     months = tables.read_published(spark, f"{work}/tables", "monthly").select(
