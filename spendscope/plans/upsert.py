@@ -1,20 +1,58 @@
 """A line table that takes deliveries: every order holds the lines of its latest version.
 
-The table is stored as published versions (see sources.tables) of two
-tables: the lines (with the landing time of their document) and the heads
-(the version key each order holds). Applying a delivery publishes a new
-version of both; a run that stops before publishing leaves the previous
-version, so running it again gives the same table.
+The table keeps two datasets: the lines (with the landing time of their
+document) and the heads (the version key each order holds). Both are
+clustered by order number: all orders whose numbers share everything but the
+last five characters form one cluster, and documents without a number form a
+cluster of their own. Order numbers grow over time, so a delivery touches the
+clusters of its new orders plus the few clusters of old orders it corrects.
+
+Applying a delivery merges only the touched clusters and writes them as a new
+version; the manifest then records, per touched cluster, that version. A
+reader takes each cluster's newest recorded version, so untouched clusters are
+never rewritten, and a run that stops before its manifest entry is written
+leaves the previous versions current. Merging the same documents again gives
+the same table, so a delivery applied twice (after a restart) changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendscope.operators import versions
 from spendscope.schema import LINES_NAMES, LINES_SCHEMA
 from spendscope.session import run_id
-from spendscope.sources import tables
+
+# Order numbers sharing all but this many trailing characters share a cluster.
+CLUSTER_SUFFIX = 5
+
+_PLACEMENT = [T.StructField("cluster", T.StringType()), T.StructField("version", T.StringType())]
+_LINES = T.StructType(
+    list(LINES_SCHEMA.fields) + [T.StructField("landed_at", T.TimestampNTZType())] + _PLACEMENT
+)
+_HEADS = T.StructType(
+    [
+        T.StructField("purchase_order_id", T.StringType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+        T.StructField("feed_file", T.StringType()),
+        T.StructField("feed_pos", T.LongType()),
+    ]
+    + _PLACEMENT
+)
+_MANIFEST = T.StructType(_PLACEMENT)
+
+
+def cluster_of(order_id: Column) -> Column:
+    """'k' and all but the last five characters of an order number; 'n' for documents without one."""
+    prefix = F.left(order_id, F.greatest(F.length(order_id) - CLUSTER_SUFFIX, F.lit(0)))
+    return F.when(order_id.isNull(), F.lit("n")).otherwise(F.concat(F.lit("k"), prefix))
+
+
+def _missing(exc: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc)
 
 
 class LineTable:
@@ -22,28 +60,52 @@ class LineTable:
         self.spark = spark
         self.base = base
 
-    def _held(self) -> tuple[DataFrame, DataFrame] | None:
-        lines_version = tables.latest_version(self.spark, self.base, "lines")
-        if lines_version is None:
-            return None
-        lines = self.spark.read.parquet(f"{self.base}/lines/version={lines_version}")
-        heads = self.spark.read.parquet(f"{self.base}/heads/version={lines_version}")
-        return lines, heads
+    def _current(self) -> DataFrame | None:
+        """(cluster, version): each cluster's newest recorded version; None before the first delivery."""
+        try:
+            recorded = self.spark.read.schema(_MANIFEST).parquet(f"{self.base}/_clusters")
+            if not recorded.take(1):
+                return None
+        except AnalysisException as exc:
+            if _missing(exc):
+                return None
+            raise
+        return recorded.groupBy("cluster").agg(F.max("version").alias("version"))
+
+    def _read(self, name: str, schema: T.StructType, current: DataFrame, clusters: DataFrame | None = None):
+        """The current rows of ``name``, optionally of the given clusters only.
+
+        The semi-join on the partition columns lets Spark prune every older
+        version (and every other cluster) before reading a file.
+        """
+        pick = current if clusters is None else current.join(clusters, "cluster", "left_semi")
+        data = self.spark.read.schema(schema).parquet(f"{self.base}/{name}")
+        return data.join(pick, ["cluster", "version"], "left_semi").drop("cluster", "version")
 
     def apply(self, docs: DataFrame, version: str | None = None) -> None:
-        """Merges the documents of one delivery (or many) and publishes the result."""
-        held = self._held()
-        if held is None:
+        """Merges the documents of one delivery (or many) into the table."""
+        version = version or run_id()
+        touched = docs.select(cluster_of(F.col("purchase_order_id")).alias("cluster")).distinct()
+        current = self._current()
+        if current is None:
             lines, heads = versions.state_from_documents(docs)
         else:
-            lines, heads = versions.merge_documents(held[0], held[1], docs)
-        version = version or run_id()
-        # Heads first: a version only counts once its lines are recorded in the manifest.
-        heads.write.parquet(f"{self.base}/heads/version={version}")
-        tables.publish(lines, self.base, "lines", version)
+            held_lines = self._read("lines", _LINES, current, touched)
+            held_heads = self._read("heads", _HEADS, current, touched)
+            lines, heads = versions.merge_documents(held_lines, held_heads, docs)
+        placed = F.lit(version).alias("version")
+        lines.withColumn("cluster", cluster_of(F.col("purchase_order_id"))).write.partitionBy("cluster").parquet(
+            f"{self.base}/lines/version={version}"
+        )
+        heads.withColumn("cluster", cluster_of(F.col("purchase_order_id"))).write.partitionBy("cluster").parquet(
+            f"{self.base}/heads/version={version}"
+        )
+        # Recorded last: until this entry exists, readers keep the previous versions.
+        touched.select("cluster", placed).coalesce(1).write.parquet(f"{self.base}/_clusters/version={version}")
 
     def lines(self) -> DataFrame:
-        held = self._held()
-        if held is None:
+        """The current line table."""
+        current = self._current()
+        if current is None:
             return self.spark.createDataFrame([], LINES_SCHEMA)
-        return held[0].select(*LINES_NAMES)
+        return self._read("lines", _LINES, current).select(*LINES_NAMES)

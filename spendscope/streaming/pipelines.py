@@ -42,7 +42,7 @@ def ingest_lines(documents: DataFrame, checkpoint: str, output: str, until_done:
 
 def _publisher(base: str, name: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        tables.publish(batch, base, name, version=f"{batch_id:012d}-{run_id()}")
+        tables.publish(batch, base, name, version=f"{run_id()}-batch{batch_id:012d}")
 
     return publish
 
@@ -138,7 +138,7 @@ def upsert_lines(documents: DataFrame, checkpoint: str, base: str, until_done: b
         # The batch is read by several steps of the merge; keep it for their duration.
         batch.persist()
         try:
-            LineTable(batch.sparkSession, base).apply(batch, version=f"{batch_id:012d}-{run_id()}")
+            LineTable(batch.sparkSession, base).apply(batch, version=f"{run_id()}-batch{batch_id:012d}")
         finally:
             batch.unpersist()
 
