@@ -8,10 +8,12 @@ cluster of their own. Order numbers grow over time, so a delivery touches the
 clusters of its new orders plus the few clusters of old orders it corrects.
 
 Applying a delivery merges only the touched clusters and writes them as a new
-version; the manifest then records, per touched cluster, that version. A
-reader takes each cluster's newest recorded version, so untouched clusters are
-never rewritten, and a run that stops before its manifest entry is written
-leaves the previous versions current. Merging the same documents again gives
+version; the manifest then records, per touched cluster, that version and its
+row counts. A reader takes each cluster's newest recorded version and reads
+exactly those cluster folders, as a table format replays its file list: the
+manifest is table metadata with one row per cluster, not data. Untouched
+clusters are never rewritten, and a run that stops before its manifest entry
+is written leaves the previous versions current. Merging the same documents again gives
 the same table, so a delivery applied twice (after a restart) changes nothing.
 """
 
@@ -42,12 +44,15 @@ _HEADS = T.StructType(
     ]
     + _PLACEMENT
 )
-_MANIFEST = T.StructType(_PLACEMENT)
+_MANIFEST = T.StructType(
+    [T.StructField("cluster", T.StringType()), T.StructField("lines", T.LongType()), T.StructField("heads", T.LongType()),
+     T.StructField("version", T.StringType())]
+)
 
 
-def cluster_of(order_id: Column) -> Column:
-    """'k' and all but the last five characters of an order number; 'n' for documents without one."""
-    prefix = F.left(order_id, F.greatest(F.length(order_id) - CLUSTER_SUFFIX, F.lit(0)))
+def cluster_of(order_id: Column, suffix: int = CLUSTER_SUFFIX) -> Column:
+    """'k' and all but the last ``suffix`` characters of an order number; 'n' for documents without one."""
+    prefix = F.left(order_id, F.greatest(F.length(order_id) - suffix, F.lit(0)))
     return F.when(order_id.isNull(), F.lit("n")).otherwise(F.concat(F.lit("k"), prefix))
 
 
@@ -56,52 +61,79 @@ def _missing(exc: AnalysisException) -> bool:
 
 
 class LineTable:
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, cluster_suffix: int = CLUSTER_SUFFIX):
         self.spark = spark
         self.base = base
+        self.suffix = cluster_suffix
+
+    def _cluster(self) -> Column:
+        return cluster_of(F.col("purchase_order_id"), self.suffix)
 
-    def _current(self) -> DataFrame | None:
-        """(cluster, version): each cluster's newest recorded version; None before the first delivery."""
+    def _current(self) -> list | None:
+        """Each cluster's newest recorded (cluster, version, lines, heads); None before the first delivery."""
         try:
             recorded = self.spark.read.schema(_MANIFEST).parquet(f"{self.base}/_clusters")
-            if not recorded.take(1):
-                return None
+            newest = recorded.groupBy("cluster").agg(
+                F.max(F.struct("version", "lines", "heads")).alias("v")
+            ).select("cluster", "v.version", "v.lines", "v.heads").collect()
         except AnalysisException as exc:
             if _missing(exc):
                 return None
             raise
-        return recorded.groupBy("cluster").agg(F.max("version").alias("version"))
-
-    def _read(self, name: str, schema: T.StructType, current: DataFrame, clusters: DataFrame | None = None):
-        """The current rows of ``name``, optionally of the given clusters only.
-
-        The semi-join on the partition columns lets Spark prune every older
-        version (and every other cluster) before reading a file.
-        """
-        pick = current if clusters is None else current.join(clusters, "cluster", "left_semi")
-        data = self.spark.read.schema(schema).parquet(f"{self.base}/{name}")
-        return data.join(pick, ["cluster", "version"], "left_semi").drop("cluster", "version")
+        return newest or None
+
+    def _read(self, name: str, schema: T.StructType, current: list, clusters: set | None = None) -> DataFrame:
+        """The current rows of ``name``: the newest folder of each (chosen) cluster holding rows."""
+        paths = [
+            f"{self.base}/{name}/version={r.version}/cluster={r.cluster}"
+            for r in current
+            if r[name] > 0 and (clusters is None or r.cluster in clusters)
+        ]
+        columns = [f.name for f in schema.fields if f.name not in ("cluster", "version")]
+        if not paths:
+            return self.spark.createDataFrame([], schema).select(*columns)
+        return (
+            self.spark.read.schema(schema)
+            .option("basePath", f"{self.base}/{name}")
+            .parquet(*paths)
+            .select(*columns)
+        )
 
     def apply(self, docs: DataFrame, version: str | None = None) -> None:
         """Merges the documents of one delivery (or many) into the table."""
         version = version or run_id()
-        touched = docs.select(cluster_of(F.col("purchase_order_id")).alias("cluster")).distinct()
+        touched = docs.select(self._cluster().alias("cluster")).distinct()
         current = self._current()
         if current is None:
             lines, heads = versions.state_from_documents(docs)
         else:
-            held_lines = self._read("lines", _LINES, current, touched)
-            held_heads = self._read("heads", _HEADS, current, touched)
+            # The clusters a delivery touches are few; their names steer which folders are read.
+            names = {r.cluster for r in touched.collect()}
+            held_lines = self._read("lines", _LINES, current, names)
+            held_heads = self._read("heads", _HEADS, current, names)
             lines, heads = versions.merge_documents(held_lines, held_heads, docs)
-        placed = F.lit(version).alias("version")
-        lines.withColumn("cluster", cluster_of(F.col("purchase_order_id"))).write.partitionBy("cluster").parquet(
-            f"{self.base}/lines/version={version}"
-        )
-        heads.withColumn("cluster", cluster_of(F.col("purchase_order_id"))).write.partitionBy("cluster").parquet(
-            f"{self.base}/heads/version={version}"
-        )
+        out = {}
+        for name, df in (("lines", lines), ("heads", heads)):
+            path = f"{self.base}/{name}/version={version}"
+            df.withColumn("cluster", self._cluster()).write.partitionBy("cluster").parquet(path)
+            out[name] = (
+                self.spark.read.schema(T.StructType(df.schema.fields + [T.StructField("cluster", T.StringType())]))
+                .option("basePath", path)
+                .parquet(path)
+                .groupBy("cluster")
+                .agg(F.count(F.lit(1)).alias(name))
+            )
         # Recorded last: until this entry exists, readers keep the previous versions.
-        touched.select("cluster", placed).coalesce(1).write.parquet(f"{self.base}/_clusters/version={version}")
+        entry = (
+            touched.join(out["lines"], "cluster", "left")
+            .join(out["heads"], "cluster", "left")
+            .select(
+                "cluster",
+                F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"),
+                F.coalesce(F.col("heads"), F.lit(0)).cast("long").alias("heads"),
+            )
+        )
+        entry.coalesce(1).write.parquet(f"{self.base}/_clusters/version={version}")
 
     def lines(self) -> DataFrame:
         """The current line table."""

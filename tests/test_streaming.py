@@ -95,3 +95,22 @@ def test_latest_versions_hold_one_document_per_order(spark, sf001):
     docs = lines.where(F.col("purchase_order_id").isNotNull()).groupBy("purchase_order_id").agg(
         F.count_distinct("feed_file", "feed_pos").alias("n"))
     assert docs.where("n > 1").count() == 0
+
+
+def test_a_delivery_rewrites_only_the_clusters_it_touches(spark, sf001):
+    from spendscope.plans.upsert import LineTable
+
+    base = tempfile.mkdtemp(prefix="spendscope-clusters-")
+    # Clusters of 100 order numbers, so the small table has several of them.
+    table = LineTable(spark, base, cluster_suffix=2)
+    table.apply(inputs.landed_documents(spark, sf001), version="v1")
+    deliveries = inputs.delivered_documents(spark, sf001)
+    first_file = deliveries.select("feed_file", "landed_at").orderBy("landed_at").first().feed_file
+    table.apply(deliveries.where(F.col("feed_file") == first_file), version="v2")
+    recorded = spark.read.parquet(f"{base}/_clusters")
+    all_clusters = recorded.where("version = 'v1'").count()
+    touched = recorded.where("version = 'v2'").count()
+    assert 0 < touched < all_clusters
+    at_once, _ = versions.state_from_documents(
+        inputs.landed_documents(spark, sf001).unionByName(deliveries.where(F.col("feed_file") == first_file)))
+    assert not mismatches(table.lines().collect(), at_once.select(*LINES_NAMES).collect())
