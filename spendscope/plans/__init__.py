@@ -1 +1 @@
-"""Jobs: each reads the landed tables under a source folder and runs one report or pipeline."""
+"""Jobs: each reads the landed tables under a source folder and runs one report or writes one table."""

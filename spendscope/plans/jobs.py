@@ -1,7 +1,7 @@
-"""One job per report or pipeline, each taking (spark, source_dir).
+"""One job per report or table-writing job, each taking (spark, source_dir).
 
 ``source_dir`` holds the landed tables as ``<table>.parquet``. Report jobs
-return lazy DataFrames; pipeline jobs write their tables below the session's
+return lazy DataFrames; table-writing jobs write their tables below the session's
 shared checkpoint folder and return what they wrote, read back.
 """
 

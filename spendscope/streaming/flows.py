@@ -1,7 +1,7 @@
 """Continuous ingest, upsert and live KPIs over streams of documents.
 
-Every pipeline takes its streaming input, a checkpoint folder and an output
-folder. Progress lives in the checkpoint, so stopping and starting a pipeline
+Every flow takes its streaming input, a checkpoint folder and an output
+folder. Progress lives in the checkpoint, so stopping and starting a flow
 again resumes after the last committed micro-batch:
 
 * ingest appends lines through Spark's file sink, which commits each batch's

@@ -2,7 +2,7 @@
 
 Each job starts its queries with a fresh checkpoint below the session's shared
 checkpoint folder, processes everything that has landed (availableNow), and
-returns the resulting table. Pointing the pipelines in ``pipelines`` at a
+returns the resulting table. Pointing the flows in ``flows`` at a
 fixed checkpoint instead makes them resume where they stopped.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spendscope.schema import LINES_NAMES
 from spendscope.session import new_run_dir
 from spendscope.sources import tables
-from spendscope.streaming import pipelines
+from spendscope.streaming import flows
 from spendscope.streaming.sources import document_stream, envelope_stream, stream_landed_file
 
 
@@ -29,14 +29,14 @@ def _deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing documents appended as typed lines to the line table."""
     run = new_run_dir(spark, "streaming_order_ingest")
-    pipelines.ingest_lines(_documents(spark, source_dir), f"{run}/checkpoint", f"{run}/lines")
+    flows.ingest_lines(_documents(spark, source_dir), f"{run}/checkpoint", f"{run}/lines")
     return spark.read.parquet(f"{run}/lines").select(*LINES_NAMES)
 
 
 def streaming_envelope_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing delivery files parsed into typed lines and appended to the line table."""
     run = new_run_dir(spark, "streaming_envelope_ingest")
-    pipelines.ingest_lines(_deliveries(spark, source_dir), f"{run}/checkpoint", f"{run}/lines")
+    flows.ingest_lines(_deliveries(spark, source_dir), f"{run}/checkpoint", f"{run}/lines")
     return spark.read.parquet(f"{run}/lines").select(*LINES_NAMES)
 
 
@@ -46,15 +46,15 @@ def streaming_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
     run = new_run_dir(spark, "streaming_order_upsert")
     arriving = _documents(spark, source_dir).unionByName(_deliveries(spark, source_dir))
-    pipelines.upsert_lines(arriving, f"{run}/checkpoint", f"{run}/table")
+    flows.upsert_lines(arriving, f"{run}/checkpoint", f"{run}/table")
     return LineTable(spark, f"{run}/table").lines()
 
 
 def streaming_monthly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live spend and quantity per month, revised by late-landing orders."""
     run = new_run_dir(spark, "streaming_monthly_spend")
-    state = pipelines.monthly_spend_state(_documents(spark, source_dir))
-    pipelines.live_aggregate(state, f"{run}/checkpoint", f"{run}/tables", "monthly_spend")
+    state = flows.monthly_spend_state(_documents(spark, source_dir))
+    flows.live_aggregate(state, f"{run}/checkpoint", f"{run}/tables", "monthly_spend")
     return (
         tables.read_published(spark, f"{run}/tables", "monthly_spend")
         .select("month", F.col("net_value").cast("double"), F.col("quantity").cast("double"))
@@ -65,8 +65,8 @@ def streaming_monthly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_best_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live lowest price ever paid per SKU."""
     run = new_run_dir(spark, "streaming_best_price")
-    state = pipelines.best_price_state(_documents(spark, source_dir))
-    pipelines.live_aggregate(state, f"{run}/checkpoint", f"{run}/tables", "best_price")
+    state = flows.best_price_state(_documents(spark, source_dir))
+    flows.live_aggregate(state, f"{run}/checkpoint", f"{run}/tables", "best_price")
     return tables.read_published(spark, f"{run}/tables", "best_price").select(
         "product_id", F.col("best_available_price").cast("double")
     )
@@ -80,11 +80,11 @@ def _count_of(kind: str):
 def streaming_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live total spend and quantity with exact distinct SKU, order and supplier counts."""
     run = new_run_dir(spark, "streaming_spend_totals")
-    pipelines.live_aggregate(
-        pipelines.spend_sums_state(_documents(spark, source_dir)), f"{run}/sums_checkpoint", f"{run}/tables", "sums"
+    flows.live_aggregate(
+        flows.spend_sums_state(_documents(spark, source_dir)), f"{run}/sums_checkpoint", f"{run}/tables", "sums"
     )
-    pipelines.seen_keys(pipelines.spend_keys(_documents(spark, source_dir)), f"{run}/keys_checkpoint", f"{run}/keys")
-    counts = pipelines.distinct_key_counts(spark, f"{run}/keys")
+    flows.seen_keys(flows.spend_keys(_documents(spark, source_dir)), f"{run}/keys_checkpoint", f"{run}/keys")
+    counts = flows.distinct_key_counts(spark, f"{run}/keys")
     row = counts.agg(
         _count_of("sku").alias("total_skus"), _count_of("po").alias("total_pos"), _count_of("supplier").alias("active_suppliers")
     )
@@ -102,8 +102,8 @@ def streaming_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_pending_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live number and share of orders that have been pending."""
     run = new_run_dir(spark, "streaming_pending_rate")
-    pipelines.seen_keys(pipelines.pending_keys(_documents(spark, source_dir)), f"{run}/checkpoint", f"{run}/keys")
-    counts = pipelines.distinct_key_counts(spark, f"{run}/keys")
+    flows.seen_keys(flows.pending_keys(_documents(spark, source_dir)), f"{run}/checkpoint", f"{run}/keys")
+    counts = flows.distinct_key_counts(spark, f"{run}/keys")
     return counts.agg(_count_of("pending").alias("pending_pos"), _count_of("po").alias("_pos")).select(
         "pending_pos",
         F.coalesce(F.try_divide(F.col("pending_pos").cast("double") * 100, F.col("_pos").cast("double")), F.lit(0.0)).alias(

@@ -136,6 +136,7 @@ def test_envelope_first_key_and_missing_items(spark):
 
 
 def test_dates_keep_clock_time_and_fail_on_junk(spark):
+    # Made-up dates, one with an offset and one deliberately unparseable.
     lines = lines_of(spark, [
         order("1", "2024-01-31T23:30:00-05:00", "S1", [item("A", "a", 1, 1, 1)]),
         order("2", None, "S1", [item("A", "a", 1, 1, 1)]),
@@ -148,6 +149,7 @@ def test_dates_keep_clock_time_and_fail_on_junk(spark):
 
 
 def test_numbers_are_lenient(spark):
+    # Made-up malformed number text, as it arrives from feeds.
     texts = [" 12 ", "1e3", "1,200", "N/A", "NaN", "12d", "-", "", "+5", ".5", "-7.125"]
     lines = lines_of(spark, [order("1", "2024-01-01", "S1", [item("A", "a", t, 1, 1) for t in texts])])
     got = [r.quantity for r in lines.orderBy("item_pos").collect()]

@@ -1,4 +1,4 @@
-"""Streaming pipelines survive restarts and end equal to the batch reports."""
+"""Streaming flows survive restarts and end equal to the batch reports."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from spendscope.plans.upsert import LineTable
 from spendscope.operators import versions
 from spendscope.schema import LINES_NAMES
 from spendscope.sources import tables
-from spendscope.streaming import pipelines
+from spendscope.streaming import flows
 from spendscope.streaming.sources import document_stream, stream_folder
 from tests.compare import mismatches
 
@@ -41,13 +41,13 @@ def test_ingest_resumes_without_loss_or_repeats(spark, landing, sf001):
     work = tempfile.mkdtemp(prefix="spendscope-stream-")
     for part in range(2):
         _land(spark, raw, folder, part)
-    pipelines.ingest_lines(document_stream(stream_folder(spark, folder)), f"{work}/ck", f"{work}/lines")
+    flows.ingest_lines(document_stream(stream_folder(spark, folder)), f"{work}/ck", f"{work}/lines")
     first = spark.read.parquet(f"{work}/lines").count()
     for part in range(2, PARTS):
         _land(spark, raw, folder, part)
     # A restart with the same checkpoint picks up only the files that landed since.
-    pipelines.ingest_lines(document_stream(stream_folder(spark, folder)), f"{work}/ck", f"{work}/lines")
-    pipelines.ingest_lines(document_stream(stream_folder(spark, folder)), f"{work}/ck", f"{work}/lines")
+    flows.ingest_lines(document_stream(stream_folder(spark, folder)), f"{work}/ck", f"{work}/lines")
+    flows.ingest_lines(document_stream(stream_folder(spark, folder)), f"{work}/ck", f"{work}/lines")
     result = spark.read.parquet(f"{work}/lines").select(*LINES_NAMES)
     expected = inputs.lines(spark, sf001)
     assert 0 < first < result.count()
@@ -60,11 +60,11 @@ def test_live_totals_count_each_key_once(spark, landing, sf001):
     for part in range(PARTS):
         _land(spark, raw, folder, part)
         stream = document_stream(stream_folder(spark, folder))
-        pipelines.seen_keys(pipelines.spend_keys(stream), f"{work}/keys_ck", f"{work}/keys")
-        pipelines.live_aggregate(pipelines.monthly_spend_state(document_stream(stream_folder(spark, folder))),
+        flows.seen_keys(flows.spend_keys(stream), f"{work}/keys_ck", f"{work}/keys")
+        flows.live_aggregate(flows.monthly_spend_state(document_stream(stream_folder(spark, folder))),
                                  f"{work}/month_ck", f"{work}/tables", "monthly")
     lines = inputs.lines(spark, sf001)
-    counts = {r.kind: r.n for r in pipelines.distinct_key_counts(spark, f"{work}/keys").collect()}
+    counts = {r.kind: r.n for r in flows.distinct_key_counts(spark, f"{work}/keys").collect()}
     exact = kpis.spend_totals(lines).first()
     assert (counts["sku"], counts["po"], counts["supplier"]) == (exact.total_skus, exact.total_pos, exact.active_suppliers)
     months = tables.read_published(spark, f"{work}/tables", "monthly").select(
