@@ -61,12 +61,19 @@ def parse_measure(c: Column) -> Column:
 def parse_created_date(c: Column) -> Column:
     """ISO 8601 text to a local timestamp, keeping the written clock time.
 
-    Any offset or Z is dropped (the cast to timestamp_ntz ignores it). Null or
+    Any offset or Z is dropped before the cast. Null or
     blank text gives null; any other text that does not parse raises an error
     when the row is evaluated, which fails the job.
     """
     text = F.trim(c, F.lit(WHITESPACE))
-    parsed = F.when(_shape(text).isin(_SHAPES), text.try_cast("timestamp_ntz"))
+    # A zone sign can only follow the date (after character 10); drop the zone before casting.
+    zone_at = F.greatest(F.locate("+", text, 11), F.locate("-", text, 11))
+    local = (
+        F.when(zone_at > 0, F.left(text, zone_at - 1))
+        .when(text.endswith("Z"), F.left(text, F.length(text) - 1))
+        .otherwise(text)
+    )
+    parsed = F.when(_shape(text).isin(_SHAPES), local.try_cast("timestamp_ntz"))
     return (
         F.when(c.isNull() | (text == ""), F.lit(None).cast("timestamp_ntz"))
         .when(parsed.isNotNull(), parsed)

@@ -143,6 +143,11 @@ def test_dates_keep_clock_time_and_fail_on_junk(spark):
         order("3", "", "S1", [item("A", "a", 1, 1, 1)]),
     ])
     assert sorted((r.month or "") for r in lines.collect()) == ["", "", "2024-01"]
+    shapes = ["2024-01-31", "2024-01-31 23:30:00", "2024-01-31T23:30:00.000Z", "2024-01-31T23:30+05:00",
+              "2024-01-31T23:30Z", "2024-01-31T23:30:00+0530", "2024-01-31T23:30:00-05", " 2024-01-31T23:30 "]
+    many = lines_of(spark, [order(str(i), d, "S1", [item("A", "a", 1, 1, 1)]) for i, d in enumerate(shapes)])
+    assert [r.created_date.strftime("%Y-%m-%d") for r in many.collect()] == ["2024-01-31"] * len(shapes)
+    assert sorted(r.created_date.strftime("%H:%M") for r in many.collect()) == ["00:00"] + ["23:30"] * 7
     bad = lines_of(spark, [order("1", "x", "S1", [item("A", "a", 1, 1, 1)])])
     with pytest.raises(Exception, match="unparseable created_date"):
         bad.collect()
