@@ -58,12 +58,13 @@ def parse_measure(c: Column) -> Column:
     return F.when(plain, c.try_cast(MONEY)).cast(MONEY)
 
 
-def parse_created_date(c: Column) -> Column:
+def parse_created_date(c: Column, formats: list[str] | None = None) -> Column:
     """ISO 8601 text to a local timestamp, keeping the written clock time.
 
-    Any offset or Z is dropped before the cast. Null or
-    blank text gives null; any other text that does not parse raises an error
-    when the row is evaluated, which fails the job.
+    Any offset or Z is dropped before the cast. ``formats`` adds Spark datetime
+    patterns (such as ``dd.MM.yyyy``) tried, in order, for text that is not
+    ISO 8601. Null or blank text gives null; any other text that does not
+    parse raises an error when the row is evaluated, which fails the job.
     """
     text = F.trim(c, F.lit(WHITESPACE))
     # A zone sign can only follow the date (after character 10); drop the zone before casting.
@@ -74,6 +75,8 @@ def parse_created_date(c: Column) -> Column:
         .otherwise(text)
     )
     parsed = F.when(_shape(text).isin(_SHAPES), local.try_cast("timestamp_ntz"))
+    if formats:
+        parsed = F.coalesce(parsed, *[F.try_to_timestamp(text, F.lit(f)).cast("timestamp_ntz") for f in formats])
     return (
         F.when(c.isNull() | (text == ""), F.lit(None).cast("timestamp_ntz"))
         .when(parsed.isNotNull(), parsed)

@@ -20,13 +20,17 @@ from spendscope.schema import LINES_NAMES, LINE_COLUMNS, LINE_NAMES, MEASURES, O
 log = logging.getLogger(__name__)
 
 
-def flatten_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def flatten_documents(
+    docs: DataFrame, keep: tuple[str, ...] = (), date_formats: list[str] | None = None
+) -> DataFrame:
     """Typed lines of the given documents, in the fixed column order.
 
     The created_date of a document is typed once, before its items become
-    lines. ``keep`` names further document columns to carry onto every line.
+    lines. ``keep`` names further document columns to carry onto every line;
+    ``date_formats`` adds datetime patterns for feeds that are not ISO 8601.
     """
-    return _typed(_explode(docs, parse_created_date(F.col("created_date")), keep), keep)
+    created = parse_created_date(F.col("created_date"), date_formats)
+    return _typed(_explode(docs, created, keep), keep)
 
 
 def _explode(docs: DataFrame, created: Column, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -164,3 +164,13 @@ def test_numbers_are_lenient(spark):
 def test_negative_money_text(spark):
     lines = lines_of(spark, [order("1", "2024-01-01", "S1", [item("A", "a", 1, 1, -1234.5)])])
     assert kpis.kpi_overview(lines).first().Value == "$-1,234.50"
+
+
+def test_named_formats_for_non_iso_feeds(spark):
+    # Made-up dates in a day-first feed format.
+    docs = landed_documents(spark, [order("1", "31.01.2024", "S1", [item("A", "a", 1, 1, 1)]),
+                                    order("2", "2024-02-01", "S1", [item("A", "a", 1, 1, 1)])])
+    lines = flatten_documents(docs, date_formats=["dd.MM.yyyy"])
+    assert sorted(r.month for r in lines.collect()) == ["2024-01", "2024-02"]
+    with pytest.raises(Exception, match="unparseable created_date"):
+        flatten_documents(docs).collect()
