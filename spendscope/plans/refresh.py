@@ -38,7 +38,7 @@ SERVED_REPORTS = {
 }
 
 
-def refresh_reports(spark: SparkSession, lines: DataFrame, base: str, parallel: int = 4) -> DataFrame:
+def refresh_reports(spark: SparkSession, lines: DataFrame, base: str, parallel: int = 8) -> DataFrame:
     """Writes a line snapshot under ``base``, publishes each report there; returns (report, row_count).
 
     The reports are independent jobs over the same snapshot, so up to
