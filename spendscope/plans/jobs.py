@@ -8,7 +8,6 @@ shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendscope.operators import feeds, forecast, kpis, risk, savings, spend, versions
 from spendscope.operators.lines import flatten_documents, write_line_table

@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from spendscope.operators import risk
 from spendscope.operators.lines import flatten_documents

@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
+
 
 from spendscope.operators import forecast, kpis, risk, savings, spend
 from spendscope.operators.lines import flatten_documents
-from tests.fixtures import documents_from_json, envelope_frame, item, landed_documents, order
+from tests.fixtures import envelope_frame, item, landed_documents, order
 from spendscope.sources.documents import envelope_documents
 
 

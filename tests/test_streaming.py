@@ -9,7 +9,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendscope.operators import kpis, spend
-from spendscope.operators.lines import flatten_documents
 from spendscope.plans import inputs
 from spendscope.plans.upsert import LineTable
 from spendscope.operators import versions
