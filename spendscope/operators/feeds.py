@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions import month_text, parse_created_date, parse_measure, plain_mean, sum0
 from spendscope.operators.lines import flatten_documents
+from spendscope.operators.running import running_totals
 
 
 def late_landing_orders(docs: DataFrame, min_days: int = 20) -> DataFrame:
@@ -95,3 +96,63 @@ def late_spend_by_month(docs: DataFrame, min_days: int = 20) -> DataFrame:
             "late_spend_pct"
         ),
     )
+
+
+def correction_history(docs: DataFrame) -> DataFrame:
+    """Every landed version of the orders that landed more than once, and what each one changed.
+
+    Versions are an order's distinct documents (copies of one file position
+    count once) in landing order (landed_at, feed_file, feed_pos). Each version
+    is numbered with a distributed running count per order and compared with
+    the version before it by an equi-join on (order, number - 1), so no order
+    gathers all its versions in one task. status_changed and items_changed
+    compare with the previous version (exact text, nulls equal); both are
+    null for the first version. A redelivery changes neither.
+    """
+    versions = (
+        docs.where(F.col("purchase_order_id").isNotNull())
+        .dropDuplicates(["feed_file", "feed_pos"])
+        .select(
+            "purchase_order_id",
+            "feed_file",
+            "feed_pos",
+            "landed_at",
+            "status",
+            F.xxhash64(F.col("items")).alias("_items"),
+            F.lit(1).cast("long").alias("_one"),
+        )
+    )
+    numbered = running_totals(
+        versions,
+        order_by=[F.asc("landed_at"), F.asc("feed_file"), F.asc("feed_pos")],
+        values=["_one"],
+        partition_by=["purchase_order_id"],
+        name="correction_history",
+    ).where(F.col("_one_total") > 1)
+    current = numbered.select(
+        "purchase_order_id", "feed_file", "feed_pos", "landed_at", "status", "_items",
+        F.col("_one_running").alias("version"), F.col("_one_total").alias("versions"),
+    )
+    previous = numbered.select(
+        "purchase_order_id",
+        (F.col("_one_running") + 1).alias("version"),
+        F.col("status").alias("previous_status"),
+        F.col("_items").alias("_previous_items"),
+    )
+    first = F.col("version") == 1
+    return (
+        current.join(previous, ["purchase_order_id", "version"], "left")
+        .select(
+            "purchase_order_id",
+            "version",
+            "versions",
+            "feed_file",
+            "feed_pos",
+            "landed_at",
+            "status",
+            "previous_status",
+            F.when(~first, ~F.col("status").eqNullSafe(F.col("previous_status"))).alias("status_changed"),
+            F.when(~first, ~F.col("_items").eqNullSafe(F.col("_previous_items"))).alias("items_changed"),
+        )
+        .orderBy("purchase_order_id", "version")
+    )

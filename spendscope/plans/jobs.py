@@ -156,6 +156,11 @@ def late_spend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.late_spend_by_month(inputs.landed_documents(spark, source_dir))
 
 
+def correction_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed version of orders that landed more than once, with what each changed."""
+    return feeds.correction_history(inputs.landed_documents(spark, source_dir))
+
+
 def filter_sku_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The SKU analysis under the default filter (no lists, threshold 0): every row."""
     return savings.filter_sku_analysis(savings.sku_analysis(inputs.lines(spark, source_dir)))
