@@ -53,6 +53,29 @@ def live_aggregate(aggregated: DataFrame, checkpoint: str, base: str, name: str,
     return _run(writer, checkpoint, until_done)
 
 
+def lowered_prices(state: DataFrame, checkpoint: str, output: str, until_done: bool = True):
+    """Appends, after each batch, only the SKUs whose lowest price changed.
+
+    A lowest price can only fall, so the lowest value ever appended for a SKU
+    is its current one: readers fold the appended rows with min(), and a
+    batch appended twice (after a failure) changes nothing. Each batch writes
+    the SKUs it touched, not the whole catalogue.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(output)
+
+    writer = state.writeStream.outputMode("update").foreachBatch(append)
+    return _run(writer, checkpoint, until_done)
+
+
+def current_best_prices(spark, output: str) -> DataFrame:
+    """The lowest price per SKU among everything ``lowered_prices`` appended."""
+    return spark.read.parquet(output).groupBy("product_id").agg(
+        F.min("best_available_price").alias("best_available_price")
+    )
+
+
 def seen_keys(keys: DataFrame, checkpoint: str, output: str, until_done: bool = True):
     """Records every (kind, key) that has arrived, for exact distinct counts.
 

@@ -66,8 +66,8 @@ def streaming_best_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live lowest price ever paid per SKU."""
     run = new_run_dir(spark, "streaming_best_price")
     state = flows.best_price_state(_documents(spark, source_dir))
-    flows.live_aggregate(state, f"{run}/checkpoint", f"{run}/tables", "best_price")
-    return tables.read_published(spark, f"{run}/tables", "best_price").select(
+    flows.lowered_prices(state, f"{run}/checkpoint", f"{run}/prices")
+    return flows.current_best_prices(spark, f"{run}/prices").select(
         "product_id", F.col("best_available_price").cast("double")
     )
 

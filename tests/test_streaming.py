@@ -113,3 +113,22 @@ def test_a_delivery_rewrites_only_the_clusters_it_touches(spark, sf001):
     at_once, _ = versions.state_from_documents(
         inputs.landed_documents(spark, sf001).unionByName(deliveries.where(F.col("feed_file") == first_file)))
     assert not mismatches(table.lines().collect(), at_once.select(*LINES_NAMES).collect())
+
+
+def test_best_prices_append_only_changes_and_fold_to_the_batch_result(spark, landing, sf001):
+    from spendscope.operators import savings
+
+    folder, raw = landing
+    work = tempfile.mkdtemp(prefix="spendscope-prices-")
+    appended = []
+    for part in range(PARTS):
+        _land(spark, raw, folder, part)
+        flows.lowered_prices(flows.best_price_state(document_stream(stream_folder(spark, folder))),
+                             f"{work}/ck", f"{work}/prices")
+        appended.append(spark.read.parquet(f"{work}/prices").count())
+    result = flows.current_best_prices(spark, f"{work}/prices").select(
+        "product_id", F.col("best_available_price").cast("double"))
+    expected = savings.best_price_per_sku(inputs.lines(spark, sf001))
+    assert not mismatches(result.collect(), expected.collect())
+    # Later batches append only the SKUs they changed, fewer than the whole catalogue each time.
+    assert appended[-1] - appended[-2] < expected.count()
