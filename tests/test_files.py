@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendscope.operators import risk
 from spendscope.operators.lines import flatten_documents
@@ -95,3 +96,28 @@ def test_envelope_files_from_storage(spark):
     assert got == [("460000000001", "A", None, 2.0), ("460000000002", "B", "Kühl", 1.25)]
     with pytest.raises(Exception):
         read_envelope_files(spark, os.path.join(folder, "missing")).collect()
+
+
+def test_savings_download_reads_back_to_the_report(spark, sf001):
+    from spendscope.operators import savings
+    from spendscope.plans import inputs, jobs
+
+    text = {r.product_id: r for r in jobs.export_report_csv(spark, sf001).collect()}
+    report = {r.product_id: r for r in savings.savings_recommendations(inputs.lines(spark, sf001)).collect()}
+    assert set(text) == set(report) and len(text) == 10
+    for pid, row in report.items():
+        got = text[pid]
+        assert got.recommended_supplier == row.recommended_supplier
+        for col in ("best_price", "avg_unit_price", "total_quantity", "estimated_saving"):
+            assert float(getattr(got, col)) == pytest.approx(getattr(row, col), rel=1e-9)
+
+
+def test_lines_download_reads_back_to_the_line_table(spark, sf001):
+    from spendscope.plans import inputs, jobs
+
+    text = jobs.write_lines_csv(spark, sf001)
+    lines = inputs.lines(spark, sf001).select(*LINE_NAMES)
+    back = text.select(
+        *[F.col(c).cast(t).alias(c) for c, t in lines.dtypes]
+    )
+    assert not mismatches(back.collect(), lines.collect())
