@@ -41,10 +41,13 @@ HEAD_COLUMNS = ["purchase_order_id", "landed_at", "feed_file", "feed_pos"]
 
 def state_from_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines, heads) of a line table built from the given documents."""
-    latest = latest_documents(docs)
+    return state_from_latest(latest_documents(docs))
+
+
+def state_from_latest(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines, heads) of a line table whose documents are already the latest versions."""
     heads = latest.where(F.col("purchase_order_id").isNotNull()).select(*HEAD_COLUMNS)
-    lines = _lines_with_landing(latest)
-    return lines, heads
+    return _lines_with_landing(latest), heads
 
 
 def _lines_with_landing(docs: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from spendscope.operators import versions
 from spendscope.schema import LINES_NAMES, LINES_SCHEMA
-from spendscope.session import run_id
+from spendscope.session import materialize, run_id
 
 # Order numbers sharing all but this many trailing characters share a cluster.
 CLUSTER_SUFFIX = 5
@@ -102,11 +102,16 @@ class LineTable:
     def apply(self, docs: DataFrame, version: str | None = None) -> None:
         """Merges the documents of one delivery (or many) into the table."""
         version = version or run_id()
-        touched = docs.select(self._cluster().alias("cluster")).distinct()
         current = self._current()
         if current is None:
-            lines, heads = versions.state_from_documents(docs)
+            # The latest versions are the new table's contents; both datasets derive from them.
+            latest = materialize(versions.latest_documents(docs), "line_table_latest")
+            lines, heads = versions.state_from_latest(latest)
+            touched = latest.select(self._cluster().alias("cluster")).distinct()
         else:
+            # A delivery is small next to the table and read by several steps of the merge.
+            docs = materialize(docs, "line_table_delivery")
+            touched = docs.select(self._cluster().alias("cluster")).distinct()
             # The clusters a delivery touches are few; their names steer which folders are read.
             names = {r.cluster for r in touched.collect()}
             held_lines = self._read("lines", _LINES, current, names)
