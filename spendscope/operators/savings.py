@@ -251,6 +251,9 @@ def sku_analysis_for_requests(analysis: DataFrame, requests: DataFrame) -> DataF
     within its key are exactly the rows at or above its threshold. The running
     sums are distributed (see running_totals), so no key, however common,
     gathers into a single task, and no request is paired with rows one by one.
+    A request naming both departments and suppliers gives one probe per
+    (department, supplier) of its own lists, so its probes grow with the
+    request, never with the data.
     """
     req = requests.select(
         "request_id",
