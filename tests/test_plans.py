@@ -80,3 +80,16 @@ def test_approximate_counts_within_five_percent(spark, sf01):
     for c in ("total_skus", "total_pos", "active_suppliers"):
         assert abs(approx[c] - exact[c]) <= 0.05 * exact[c]
     assert approx.total_spend == exact.total_spend
+
+
+def test_spread_only_touches_coarse_scans(spark, tmp_path):
+    from spendscope.sources.documents import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    coarse = spark.range(1000).coalesce(1)
+    assert spread(coarse).rdd.getNumPartitions() == cores
+    fine_path = str(tmp_path / "fine")
+    spark.range(100000).repartition(cores * 2).write.parquet(fine_path)
+    fine = spark.read.parquet(fine_path)
+    assert fine.rdd.getNumPartitions() >= cores
+    assert "RoundRobinPartitioning" not in _plan(spread(fine))
