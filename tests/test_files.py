@@ -121,3 +121,12 @@ def test_lines_download_reads_back_to_the_line_table(spark, sf001):
         *[F.col(c).cast(t).alias(c) for c, t in lines.dtypes]
     )
     assert not mismatches(back.collect(), lines.collect())
+
+
+def test_command_line_runs_a_job(spark, sf001):
+    from spendscope.__main__ import available, main
+
+    assert "spend_totals" in available() and "streaming_best_price" in available()
+    out = _fresh("cli_out")
+    assert main(["spend_totals", sf001, out]) == 0
+    assert spark.read.parquet(out).count() == 1
