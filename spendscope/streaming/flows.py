@@ -69,6 +69,29 @@ def lowered_prices(state: DataFrame, checkpoint: str, output: str, until_done: b
     return _run(writer, checkpoint, until_done)
 
 
+def revised_totals(state: DataFrame, checkpoint: str, output: str, until_done: bool = True):
+    """Appends, after each batch, the running totals of the groups that batch revised.
+
+    Rows carry the batch's place in the stream (a time stamp, then the batch
+    id), so readers keep each group's newest totals; a batch run again after a
+    failure appends the same totals again, which changes nothing.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(f"{run_id()}-batch{batch_id:012d}")).write.mode("append").parquet(output)
+
+    writer = state.writeStream.outputMode("update").foreachBatch(append)
+    return _run(writer, checkpoint, until_done)
+
+
+def newest_totals(spark, output: str, key: str) -> DataFrame:
+    """Each group's newest totals among everything ``revised_totals`` appended."""
+    appended = spark.read.parquet(output)
+    values = [c for c in appended.columns if c not in (key, "_batch")]
+    newest = F.max_by(F.struct(*values), F.col("_batch"))
+    return appended.groupBy(key).agg(newest.alias("_v")).select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def current_best_prices(spark, output: str) -> DataFrame:
     """The lowest price per SKU among everything ``lowered_prices`` appended."""
     return spark.read.parquet(output).groupBy("product_id").agg(

@@ -54,9 +54,9 @@ def streaming_monthly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live spend and quantity per month, revised by late-landing orders."""
     run = new_run_dir(spark, "streaming_monthly_spend")
     state = flows.monthly_spend_state(_documents(spark, source_dir))
-    flows.live_aggregate(state, f"{run}/checkpoint", f"{run}/tables", "monthly_spend")
+    flows.revised_totals(state, f"{run}/checkpoint", f"{run}/months")
     return (
-        tables.read_published(spark, f"{run}/tables", "monthly_spend")
+        flows.newest_totals(spark, f"{run}/months", "month")
         .select("month", F.col("net_value").cast("double"), F.col("quantity").cast("double"))
         .orderBy("month")
     )

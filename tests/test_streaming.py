@@ -62,6 +62,8 @@ def test_live_totals_count_each_key_once(spark, landing, sf001):
         flows.seen_keys(flows.spend_keys(stream), f"{work}/keys_ck", f"{work}/keys")
         flows.live_aggregate(flows.monthly_spend_state(document_stream(stream_folder(spark, folder))),
                                  f"{work}/month_ck", f"{work}/tables", "monthly")
+        flows.revised_totals(flows.monthly_spend_state(document_stream(stream_folder(spark, folder))),
+                             f"{work}/revised_ck", f"{work}/revised")
     lines = inputs.lines(spark, sf001)
     counts = {r.kind: r.n for r in flows.distinct_key_counts(spark, f"{work}/keys").collect()}
     exact = kpis.spend_totals(lines).first()
@@ -69,6 +71,9 @@ def test_live_totals_count_each_key_once(spark, landing, sf001):
     months = tables.read_published(spark, f"{work}/tables", "monthly").select(
         "month", F.col("net_value").cast("double"), F.col("quantity").cast("double"))
     assert not mismatches(months.collect(), spend.monthly_spend_trend(lines).collect())
+    revised = flows.newest_totals(spark, f"{work}/revised", "month").select(
+        "month", F.col("net_value").cast("double"), F.col("quantity").cast("double"))
+    assert not mismatches(revised.collect(), spend.monthly_spend_trend(lines).collect())
 
 
 def test_upsert_order_does_not_matter(spark, sf001):
