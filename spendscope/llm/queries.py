@@ -84,13 +84,15 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     found = docs.select("doc_id", personal_spans(train_tagger(docs))(F.col("text")).alias("found"))
     fixed = F.filter("found", lambda span: span["by_pattern"])
-    counts = [F.size(F.filter(fixed, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(fixed, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
     return found.select(
-        "doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")
+        "doc_id", *map(count, KINDS), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")
     )
 
 
