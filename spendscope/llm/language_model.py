@@ -20,8 +20,9 @@ from spendscope.session import materialize, new_run_dir
 # Stands at both ends of a text. No word is empty, so none is mistaken for it.
 END = b""
 _BUCKET_BYTES = 1 << 26
-_PENDING = 1 << 22
-_REMEMBERED = 1 << 20
+_PENDING = 1 << 21
+_REMEMBERED = 1 << 18
+_COUNTED = 1 << 19
 # Multiplying by an odd number mixes a pair of word numbers without ever mapping two pairs to one hash.
 _MIX = 0x9E3779B97F4A7C15
 _UNMIX = pow(_MIX, -1, 1 << 64)
@@ -153,9 +154,9 @@ class _Words:
 
 
 @lru_cache(maxsize=1)
-def _words(words: Shards) -> _Words:
-    """One table of known words for each worker process, shared by its tasks."""
-    return _Words(words)
+def _held(kind: type, source: Shards | LanguageModel):
+    """The one table of words or scorer that a worker process holds, shared by its tasks."""
+    return kind(source)
 
 
 def _pairs(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -187,7 +188,7 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
             for part in byte_batches(batch["text"]):
                 for one in part:
                     counted.update(tokens(one))
-                if len(counted) > _REMEMBERED:
+                if len(counted) > _COUNTED:
                     yield block()
                     counted.clear()
         if counted:
@@ -210,7 +211,7 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
             keys, counts = np.unique(np.concatenate(pending), return_counts=True)
             return _blocks(keys, counts, keys * np.uint64(_MIX), bits)
 
-        known, pending = _words(words), []
+        known, pending = _held(_Words, words), []
         for batch in batches:
             for part in byte_batches(batch["text"]):
                 # A text starts after the end of the one before it.
@@ -314,12 +315,6 @@ class _Scorer:
         return lengths, *(np.add.reduceat(values, first) for values in (known, base, score))
 
 
-@lru_cache(maxsize=1)
-def _scorer(model: LanguageModel) -> _Scorer:
-    """One scorer for each worker process, shared by its tasks."""
-    return _Scorer(model)
-
-
 def text_score(model: LanguageModel):
     """A column function scoring a whole text with ``model``.
 
@@ -331,7 +326,7 @@ def text_score(model: LanguageModel):
 
     @F.arrow_udf(SCORE)
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = _scorer(model)
+        scorer = _held(_Scorer, model)
         for column in columns:
             parts = [scorer.score(texts) for texts in byte_batches(column, 1 << 22)]
             values = [np.concatenate(part) for part in zip(*parts, strict=True)] or [np.zeros(0)] * 4
