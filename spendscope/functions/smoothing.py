@@ -5,8 +5,8 @@ Both the weight a in [0, 1] and the initial level are chosen to minimise the
 sum of squared one-step errors. For a fixed a every prediction is linear in
 the initial level, so one pass over the series gives the best initial level
 in closed form; only a is searched: a coarse grid, then golden-section search
-in the bracket around the best grid point. All series of a batch are fitted
-together with numpy arrays of shape (series, candidates).
+around every grid point that is lower than its neighbours. All series of a batch
+are fitted together with numpy arrays of shape (series, candidates).
 """
 
 from __future__ import annotations
@@ -61,12 +61,16 @@ def fit_ses(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         y[i, : len(s)] = np.asarray(s, dtype=float) - first[i]
         mask[i, : len(s)] = True
 
-    grid = np.broadcast_to(np.linspace(0.0, 1.0, _GRID), (b, _GRID)).copy()
-    sse, _, _ = _evaluate(y, mask, grid)
-    best = np.argmin(sse, axis=1)
+    grid = np.linspace(0.0, 1.0, _GRID)
+    sse, _, _ = _evaluate(y, mask, np.broadcast_to(grid, (b, _GRID)).copy())
+    # The error can have several valleys, and the lowest may lie between two poor grid points.
+    # Each valley is refined as a row of its own.
+    edged = np.pad(sse, ((0, 0), (1, 1)), constant_values=np.inf)
+    owner, best = np.nonzero((sse < edged[:, :-2]) & (sse <= edged[:, 2:]))
+    y, mask = y[owner], mask[owner]
     step = 1.0 / (_GRID - 1)
-    lo = np.clip(grid[np.arange(b), best] - step, 0.0, 1.0)
-    hi = np.clip(grid[np.arange(b), best] + step, 0.0, 1.0)
+    lo = np.clip(grid[best] - step, 0.0, 1.0)
+    hi = np.clip(grid[best] + step, 0.0, 1.0)
 
     x1 = hi - _INV_PHI * (hi - lo)
     x2 = lo + _INV_PHI * (hi - lo)
@@ -88,10 +92,12 @@ def fit_ses(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         x1, f1, x2, f2 = new_x1, new_f1, new_x2, new_f2
 
     # Candidates: the grid point, the bracket ends and the refined point; keep the least error.
-    cands = np.stack([grid[np.arange(b), best], lo, hi, (lo + hi) / 2.0], axis=1)
+    cands = np.stack([grid[best], lo, hi, (lo + hi) / 2.0], axis=1)
     sse_c, fc_c, l0_c = _evaluate(y, mask, cands)
     pick = np.argmin(sse_c, axis=1)
-    rows = np.arange(b)
+    by_error = np.lexsort((sse_c[np.arange(len(owner)), pick], owner))
+    rows = by_error[np.searchsorted(owner[by_error], np.arange(b))]
+    pick = pick[rows]
     alpha = cands[rows, pick]
     return alpha, l0_c[rows, pick] + first, fc_c[rows, pick] + first
 

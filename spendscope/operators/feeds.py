@@ -111,16 +111,17 @@ def correction_history(docs: DataFrame) -> DataFrame:
     """
     versions = (
         docs.where(F.col("purchase_order_id").isNotNull())
-        .dropDuplicates(["feed_file", "feed_pos"])
         .select(
             "purchase_order_id",
             "feed_file",
             "feed_pos",
             "landed_at",
             "status",
-            F.xxhash64(F.col("items")).alias("_items"),
+            # As JSON text, a null, an empty array and values in other fields all differ.
+            F.xxhash64(F.to_json(F.struct("items"))).alias("_items"),
             F.lit(1).cast("long").alias("_one"),
         )
+        .dropDuplicates(["feed_file", "feed_pos"])
     )
     numbered = running_totals(
         versions,

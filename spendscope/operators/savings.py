@@ -41,10 +41,11 @@ def best_price_per_sku(lines: DataFrame) -> DataFrame:
 def line_savings(lines: DataFrame) -> DataFrame:
     """Every line with a SKU, its SKU's lowest price and the saving at that price.
 
-    The per-SKU side is one row per SKU; adaptive execution broadcasts it when
-    small and otherwise splits skewed SKU partitions of the line side.
+    The per-SKU side is one row per SKU and written first. Adaptive execution
+    can then broadcast it when small and otherwise split the lines of a frequent SKU.
     """
     best = _with_sku(lines).groupBy("product_id").agg(F.min("unit_price").alias("_min"))
+    best = materialize(best, "best_prices")
     return (
         _with_sku(lines)
         .join(best, "product_id", "inner")
@@ -162,8 +163,12 @@ def _analysis_groups(lines: DataFrame) -> DataFrame:
             sum0("quantity").alias("_qty"),
             plain_mean("unit_price").alias("avg_price_paid"),
             F.min("unit_price").alias("_min"),
+            F.sum("unit_price").alias("_paid"),
+            F.count("unit_price").alias("_priced"),
         )
     )
+    # Subtracted as decimals, so that a group bought only at the best price costs exactly 0 more.
+    above = (F.col("_paid") - F.col("_best") * F.col("_priced")).cast("double")
     sku = Window.partitionBy("product_id")
     complete = F.col("purchasing_group").isNotNull() & F.col("description").isNotNull() & F.col("supplier_id").isNotNull()
     return (
@@ -176,11 +181,9 @@ def _analysis_groups(lines: DataFrame) -> DataFrame:
             "avg_price_paid",
             F.col("_best").cast("double").alias("best_available_price"),
             "_sku_qty",
+            F.try_divide(above, F.col("_priced").cast("double")).alias("price_variance"),
         )
-        .withColumn(
-            "cost_above_best_price",
-            (F.col("avg_price_paid") - F.col("best_available_price")) * F.col("quantity_purchased"),
-        )
+        .withColumn("cost_above_best_price", F.col("price_variance") * F.col("quantity_purchased"))
     )
 
 
@@ -211,7 +214,7 @@ def sku_analysis_detailed(lines: DataFrame) -> DataFrame:
         share.alias("contribution_to_total_qty_pct"),
         "avg_price_paid",
         "best_available_price",
-        (F.col("avg_price_paid") - F.col("best_available_price")).alias("price_variance"),
+        "price_variance",
         "cost_above_best_price",
     ).orderBy(F.desc_nulls_last("cost_above_best_price"), *_GROUP)
 

@@ -7,9 +7,11 @@ shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spendscope.operators import feeds, forecast, kpis, risk, savings, spend, versions
+from spendscope.operators import changes, feeds, forecast, kpis, risk, savings, spend, versions
 from spendscope.operators.lines import flatten_documents, write_line_table
 from spendscope.plans import inputs
 from spendscope.schema import LINE_NAMES, LINES_NAMES
@@ -22,7 +24,8 @@ from spendscope.sources import files
 
 def _write_and_read(spark: SparkSession, lines: DataFrame, job: str) -> DataFrame:
     path = f"{new_run_dir(spark, job)}/lines"
-    write_line_table(lines, path)
+    counts = write_line_table(lines, path)
+    print(f"{job}: {counts['lines']} lines, {counts['columns']} columns", file=sys.stderr)
     return spark.read.parquet(path).select(*LINES_NAMES)
 
 
@@ -144,6 +147,15 @@ history_with_forecast = _over_lines(forecast.history_with_forecast)
 
 
 supplier_price_trend = _over_lines(feeds.supplier_price_trend)
+spend_cube = _over_lines(changes.spend_cube)
+spend_change_drivers = _over_lines(changes.spend_change_drivers)
+supplier_exit_impact = _over_lines(changes.supplier_exit_impact)
+
+
+def sku_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of the latest order versions priced far above their SKU's median in the month."""
+    latest = versions.latest_order_lines(inputs.landed_documents(spark, source_dir))
+    return changes.sku_price_outliers(latest)
 
 
 def late_landing_orders(spark: SparkSession, source_dir: str) -> DataFrame:

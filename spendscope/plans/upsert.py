@@ -51,9 +51,13 @@ _MANIFEST = T.StructType(
 
 
 def cluster_of(order_id: Column, suffix: int = CLUSTER_SUFFIX) -> Column:
-    """'k' and all but the last ``suffix`` characters of an order number; 'n' for documents without one."""
+    """'k' and all but the last ``suffix`` characters of an order number; 'n' for documents without one.
+
+    The characters are written in hexadecimal, as the name is also a folder's and an
+    order number may hold any character.
+    """
     prefix = F.left(order_id, F.greatest(F.length(order_id) - suffix, F.lit(0)))
-    return F.when(order_id.isNull(), F.lit("n")).otherwise(F.concat(F.lit("k"), prefix))
+    return F.when(order_id.isNull(), F.lit("n")).otherwise(F.concat(F.lit("k"), F.hex(prefix)))
 
 
 def _missing(exc: AnalysisException) -> bool:
@@ -120,7 +124,10 @@ class LineTable:
         out = {}
         for name, df in (("lines", lines), ("heads", heads)):
             path = f"{self.base}/{name}/version={version}"
-            df.withColumn("cluster", self._cluster()).write.partitionBy("cluster").parquet(path)
+            # Rows of a cluster come together first, so its files don't grow with the number of tasks.
+            # Rebalancing splits a cluster that is too large for one.
+            placed = df.withColumn("cluster", self._cluster()).hint("rebalance", F.col("cluster"))
+            placed.write.partitionBy("cluster").parquet(path)
             out[name] = (
                 self.spark.read.schema(T.StructType(df.schema.fields + [T.StructField("cluster", T.StringType())]))
                 .option("basePath", path)

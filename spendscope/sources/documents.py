@@ -17,27 +17,14 @@ from spendscope.schema import DOCUMENT_TYPE, HEADER_FIELDS, ITEM_FIELDS
 DOCUMENT_COLUMNS = HEADER_FIELDS + ["items", "feed_file", "feed_pos", "landed_at"]
 
 
-def needs_spread(df: DataFrame) -> bool:
-    """Whether a batch scan yields fewer partitions than the cluster has cores.
+def read_landed_documents(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """The landed-document table at ``path`` (Parquet); a missing path fails.
 
-    A table stored as a few large row groups is read by a few tasks; a large
-    table splits into many more partitions than cores and needs nothing.
+    ``partitions`` deals the documents out anew. It only helps for a small table
+    whose few row groups would keep most cores idle, and costs a shuffle of all rows.
     """
-    if df.isStreaming:
-        return False
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads rows over all cores when the scan behind them is split too coarsely."""
-    if needs_spread(df):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
-
-
-def read_landed_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The landed-document table at ``path`` (Parquet); a missing path fails."""
-    return conform_documents(spread(spark.read.parquet(path)))
+    docs = spark.read.parquet(path)
+    return conform_documents(docs.repartition(partitions) if partitions else docs)
 
 
 def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
@@ -56,7 +43,7 @@ def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_order_envelopes(spark: SparkSession, path: str) -> DataFrame:
     """The raw delivery-file table at ``path``: file_name, landed_at, body."""
-    return spread(spark.read.parquet(path).select("file_name", "landed_at", "body"))
+    return spark.read.parquet(path).select("file_name", "landed_at", "body")
 
 
 def conform_documents(docs: DataFrame) -> DataFrame:
@@ -92,8 +79,8 @@ def conform_documents(docs: DataFrame) -> DataFrame:
     return docs.select(*cols)
 
 
-# The order array of an envelope, as typed text leaves. Numbers keep their written value.
-_ORDER_ARRAY_TYPE = "array<struct<{}, items: array<struct<{}>>>>".format(
+# One order of an envelope, as typed text leaves. Numbers keep their written value.
+_ORDER_TYPE = "struct<{}, items: array<struct<{}>>>".format(
     ", ".join(f"{f}: string" for f in HEADER_FIELDS),
     ", ".join(f"{f}: string" for f in ITEM_FIELDS),
 )
@@ -103,24 +90,40 @@ def envelope_documents(envelopes: DataFrame) -> DataFrame:
     """One document per order in each envelope body.
 
     The orders are the array under the body's first key in document order,
-    whatever the key is called. The body is parsed into an ordered map of
-    variants, which keeps both the key order and the exact written decimals
-    of JSON numbers. feed_file is the file name, feed_pos the order's index.
+    whatever the key is called. Each order is parsed into a variant of its own,
+    which keeps the exact written decimals of JSON numbers. feed_file is the file
+    name, feed_pos the order's index.
+
+    A body that is cut off or isn't a JSON object, and a first value that isn't an
+    array, fail the job with the file's name. So does a body above 128 MiB that has
+    other values than arrays beside its orders, as Spark can't hold it in one
+    variant. An empty object, a null first value and a null body have no orders.
     """
     parsed = envelopes.select(
-        "file_name",
-        "landed_at",
-        F.from_json("body", "map<string, variant>").alias("_top"),
+        "file_name", "landed_at", "body", F.from_json("body", "map<string, array<variant>>").alias("_arrays")
     )
-    orders = parsed.select(
+    parsed = parsed.withColumn("_any", F.when(F.col("_arrays").isNull(), F.from_json("body", "map<string, variant>")))
+    first = parsed.select(
         "file_name",
         "landed_at",
-        F.expr(f"try_variant_get(map_values(_top)[0], '$', '{_ORDER_ARRAY_TYPE}')").alias("_orders"),
+        F.get(F.map_values("_arrays"), F.lit(0)).alias("_orders"),
+        F.get(F.map_values("_any"), F.lit(0)).alias("_first"),
+        (F.col("body").isNotNull() & F.col("_arrays").isNull() & F.col("_any").isNull()).alias("_broken"),
     )
-    docs = orders.select(
+    other = F.try_variant_get("_first", "$", "array<variant>")
+    first = first.withColumn("_orders", F.coalesce("_orders", other))
+    not_orders = F.col("_first").isNotNull() & ~F.is_variant_null("_first") & F.col("_orders").isNull()
+    unreadable = F.raise_error(F.concat(F.lit("no readable JSON object of orders: "), F.col("file_name")))
+    # The outer form keeps Spark from filtering empty arrays first, which would parse every body twice.
+    docs = first.select(
         F.col("file_name").alias("feed_file"),
         "landed_at",
-        F.posexplode("_orders").alias("feed_pos", "_doc"),
+        F.posexplode_outer(F.when(F.col("_broken") | not_orders, unreadable).otherwise(F.col("_orders"))).alias(
+            "feed_pos", "_order"
+        ),
+    ).where(F.col("feed_pos").isNotNull())
+    docs = docs.select(
+        "feed_file", "landed_at", "feed_pos", F.try_variant_get("_order", "$", _ORDER_TYPE).alias("_doc")
     )
     return docs.select(
         *[F.col(f"_doc.{f}").alias(f) for f in HEADER_FIELDS],

@@ -14,11 +14,13 @@ from spendscope.sources.documents import conform_documents, envelope_documents
 
 
 def stream_landed_file(spark: SparkSession, folder: str, file_name: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet file ``file_name`` in ``folder`` (and later files of that name)."""
+    """A stream of the table ``file_name`` in ``folder``: one Parquet file, or a folder of part files."""
     path = f"{folder.rstrip('/')}/{file_name}"
-    schema = spark.read.parquet(path).schema
+    table = spark.read.parquet(path)
+    if [file.rsplit("/", 1)[-1] for file in table.inputFiles()] != [file_name]:
+        return stream_folder(spark, path, files_per_batch)
     return (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(table.schema)
         .option("pathGlobFilter", file_name)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)

@@ -82,14 +82,9 @@ def test_approximate_counts_within_five_percent(spark, sf01):
     assert approx.total_spend == exact.total_spend
 
 
-def test_spread_only_touches_coarse_scans(spark, tmp_path):
-    from spendscope.sources.documents import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    coarse = spark.range(1000).coalesce(1)
-    assert spread(coarse).rdd.getNumPartitions() == cores
-    fine_path = str(tmp_path / "fine")
-    spark.range(100000).repartition(cores * 2).write.parquet(fine_path)
-    fine = spark.read.parquet(fine_path)
-    assert fine.rdd.getNumPartitions() >= cores
-    assert "RoundRobinPartitioning" not in _plan(spread(fine))
+def test_documents_are_only_dealt_out_anew_on_request(spark, sf01):
+    from spendscope.sources.documents import read_landed_documents
+
+    path = f"{sf01}/purchase_orders.parquet"
+    assert "RoundRobinPartitioning" not in _plan(read_landed_documents(spark, path))
+    assert read_landed_documents(spark, path, partitions=5).rdd.getNumPartitions() == 5
