@@ -1,15 +1,16 @@
 WITH g AS (
     SELECT purchasing_group AS department, product_id, description, supplier_id,
            CAST(COALESCE(SUM(quantity), 0) AS DOUBLE) AS q,
-           CAST(SUM(unit_price) AS DOUBLE) / NULLIF(COUNT(unit_price), 0) AS avgp
+           CAST(SUM(unit_price) AS DOUBLE) / NULLIF(COUNT(unit_price), 0) AS avgp,
+           SUM(unit_price) AS paid, COUNT(unit_price) AS n
     FROM lines
     WHERE purchasing_group IS NOT NULL AND product_id IS NOT NULL AND description IS NOT NULL AND supplier_id IS NOT NULL
     GROUP BY 1, 2, 3, 4
 ),
-b AS (SELECT product_id, CAST(MIN(unit_price) AS DOUBLE) AS bp FROM lines WHERE product_id IS NOT NULL GROUP BY product_id),
+b AS (SELECT product_id, CAST(MIN(unit_price) AS DOUBLE) AS bp, MIN(unit_price) AS lowest FROM lines WHERE product_id IS NOT NULL GROUP BY product_id),
 analysis AS (
     SELECT department, g.product_id, description, supplier_id, q AS quantity_purchased, avgp AS avg_price_paid,
-           bp AS best_available_price, (avgp - bp) * q AS cost_above_best_price
+           bp AS best_available_price, CAST(paid - lowest * n AS DOUBLE) / NULLIF(n, 0) * q AS cost_above_best_price
     FROM g JOIN b ON g.product_id = b.product_id
 )
 ,
