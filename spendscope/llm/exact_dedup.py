@@ -75,6 +75,8 @@ def label_copies(
     groups = maybe.groupBy(F.col(digest).alias("_digest")).agg(
         F.min(key).alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
+    # Only between plain tables does Spark split the partition of a very large group in a join.
+    groups = materialize(groups, "copy_groups")
     several = maybe.join(groups, F.col(digest) == F.col("_digest")).drop("_digest")
     return (
         single.unionByName(several)

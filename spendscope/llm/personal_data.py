@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,15 +18,19 @@ from spendscope.llm.texts import byte_batches
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:long,stop:long,by_pattern:boolean>>"
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An address is a name, then this. Names are read backwards from their "@", as searching for
+# them forwards would read a long run of letters again from each of its characters.
+_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Where the tagger looks: addresses, and numbers written in groups.
-_REGION = re.compile(r"[\w.%+-]*@[\w.-]+|[+(]?[0-9]+(?:[\x20().-]{1,2}[0-9]+)*", re.A)
+_REGION = re.compile(r"(?<![\w.%+-])[\w.%+-]*@[\w.-]+|[+(]?[0-9]+(?:[\x20().-]{1,2}[0-9]+)*", re.A)
 _TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|.", re.S)
 _MOST_TOKENS = 16
 _LEAST_DIGITS = 7
+_SAMPLED_REGIONS = 3_000
 
 
 def _digits(text: str) -> str:
@@ -41,11 +46,23 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost, non-overlapping e-mail addresses, found in one pass."""
+    last, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > last and text[start - 1] in _NAME:
+            start -= 1
+        host = _HOST.match(text, at) if start < at else None
+        last = host.end() if host else at + 1
+        if host:
+            yield start, last
+        at = text.find("@", last)
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """Spans (start, kind, stop) of the fixed patterns, leftmost and non-overlapping for each kind."""
-    found = []
-    if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text)]
+    found = [(start, 0, stop) for start, stop in _emails(text)]
     if "." in text:
         found += [
             (m.start(), 1, m.end())
@@ -60,7 +77,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _features(span: str, before: str, after: str) -> list[float]:
+def _features(span: str, before: str, after: str) -> list[bool]:
     """What a whole span looks like; ``before`` and ``after`` are the characters next to it."""
     digits = _digits(span)
     groups = re.findall("[0-9]+", span)
@@ -69,7 +86,7 @@ def _features(span: str, before: str, after: str) -> list[float]:
     name, at, host = span.partition("@")
     numbers = len(groups) == 4 and span.count(".") == 3 and n + 3 == len(span)
     return [
-        1.0,
+        True,
         n < _LEAST_DIGITS and not at,
         7 <= n <= 9,
         10 <= n <= 11,
@@ -99,7 +116,7 @@ _WIDTH = len(_features("0", "", ""))
 def _candidates(region: str) -> tuple[Candidates, list[tuple[int, int]]]:
     """All spans of whole tokens that could be personal data, and where they lie in ``region``."""
     edges = [0, *(m.end() for m in _TOKEN.finditer(region))]
-    starts, stops, places, features = [], [], [], []
+    starts, stops, places, features = [], [], [], bytearray()
     for a in range(len(edges) - 1):
         for b in range(a + 1, min(a + _MOST_TOKENS, len(edges) - 1) + 1):
             start, stop = edges[a], edges[b]
@@ -107,8 +124,8 @@ def _candidates(region: str) -> tuple[Candidates, list[tuple[int, int]]]:
             if "@" not in span and len(_digits(span)) < _LEAST_DIGITS:
                 continue
             starts.append(a), stops.append(b), places.append((start, stop))
-            features.append(_features(span, region[start - 1 : start] if start else "", region[stop : stop + 1]))
-    table = np.array(features, float).reshape(-1, _WIDTH)
+            features += bytes(_features(span, region[start - 1 : start] if start else "", region[stop : stop + 1]))
+    table = np.frombuffer(features, np.uint8).reshape(-1, _WIDTH)
     return Candidates(len(edges) - 1, np.array(starts, int), np.array(stops, int), table), places
 
 
@@ -133,14 +150,15 @@ def train_tagger(docs: DataFrame, key: str = "doc_id", text: str = "text", sampl
     The fixed patterns label short regions of these documents. Each one is also
     shown in a form that the patterns miss or must refuse, so that the tagger
     learns what a span looks like as a whole: phone numbers without the leading
-    plus sign, and card numbers with a wrong check digit. Only regions reach the
-    driver.
+    plus sign, and card numbers with a wrong check digit. At most 3,000 regions of
+    up to 80 characters reach the driver.
     """
     chosen = docs.select(F.col(key).alias("_key")).distinct().orderBy(F.xxhash64("_key"), "_key").limit(sample)
     rows = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key"))
-    found = rows.select(F.explode(_sampled_regions(F.col(text))).alias("region")).distinct().toArrow()
+    regions = rows.select(F.explode(_sampled_regions(F.col(text))).alias("region")).distinct()
+    found = regions.orderBy(F.xxhash64("region"), "region").limit(_SAMPLED_REGIONS).toArrow()
     runs, gold = [], []
-    for region in sorted(found["region"].to_pylist())[:3_000]:
+    for region in found["region"].to_pylist():
         labels = [(start, stop, kind) for start, kind, stop in pattern_spans(region)]
         versions = [(region, labels)]
         if len(labels) == 1 and labels[0][2] == 3:
@@ -157,21 +175,32 @@ def train_tagger(docs: DataFrame, key: str = "doc_id", text: str = "text", sampl
     return segment_tagger.fit(runs, gold, len(KINDS))
 
 
+def _covered(spans: list[tuple]) -> tuple[list[int], list[int]]:
+    """Starts and stops of the stretches that sorted spans cover together."""
+    starts, stops = [], []
+    for start, _, stop, _ in spans:
+        if stops and start <= stops[-1]:
+            stops[-1] = max(stops[-1], stop)
+        else:
+            starts.append(start), stops.append(stop)
+    return starts, stops
+
+
 def find_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, int, bool]]:
     """All spans (start, kind, stop, by_pattern). The tagger only adds spans apart from those of the patterns."""
     spans = [(*span, True) for span in pattern_spans(text)]
     if not weights.size:
         return spans
-    taken = [(start, stop) for start, _, stop, _ in spans]
+    starts, stops = _covered(spans)
     for match in _regions(text):
         first, last = match.span()
-        near = [(start, stop) for start, stop in taken if start < last and stop > first]
-        if (first, last) in near:
+        near = range(bisect_right(stops, first), bisect_left(starts, last))
+        if near and starts[near[0]] <= first and stops[near[0]] >= last:
             continue
         run, places = _candidates(match[0])
         for span, kind in segment_tagger.decode(run, weights):
             start, stop = (first + place for place in places[span])
-            if not any(a < stop and b > start for a, b in near):
+            if not any(starts[n] < stop and stops[n] > start for n in near):
                 spans.append((start, kind, stop, False))
     return sorted(spans)
 

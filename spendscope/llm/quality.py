@@ -69,7 +69,8 @@ def train_quality(
     """Trains on at most ``sample`` labelled documents, picked by a hash of their key.
 
     ``labels`` holds ``key`` and a ``label`` of 0 or 1; rows with a null in either
-    are left out. Only the sample's statistics (17 numbers a row) reach the driver.
+    are left out, and of documents that share a key only one counts. Only the
+    sample's statistics (17 numbers a row) reach the driver.
     """
     chosen = (
         labels.select(F.col(key).alias("_key"), F.col(label).cast("double").alias("_label"))
@@ -78,9 +79,9 @@ def train_quality(
         .limit(sample)
     )
     rows = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(
-        "_label", text_statistics(F.col(text)).alias("statistics")
+        "_key", F.struct("_label", text_statistics(F.col(text)).alias("statistics")).alias("row")
     )
-    table = rows.toArrow()
+    table = rows.groupBy("_key").agg(F.min("row").alias("row")).orderBy("_key").select("row.*").toArrow()
     features = np.array(table["statistics"].to_pylist(), float).reshape(-1, _WIDTH)
     return fit(features, table["_label"].to_numpy())
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_BLOCK = 1 << 16
+
 
 @dataclass(frozen=True)
 class Candidates:
@@ -17,14 +19,26 @@ class Candidates:
     features: np.ndarray
 
 
+def _scores(run: Candidates, weights: np.ndarray) -> np.ndarray:
+    """The score of each candidate as each type, worked out in blocks as a long run has many candidates."""
+    blocks = range(0, len(run.starts), _BLOCK)
+    return np.concatenate([run.features[n : n + _BLOCK].astype(float) @ weights.T for n in blocks])
+
+
+def _by_place(places: np.ndarray, n: int) -> list[np.ndarray]:
+    """For each place from 0 to ``n``, the candidates that have it in ``places``."""
+    order = np.argsort(places, kind="stable")
+    return np.split(order, np.searchsorted(places[order], np.arange(1, n + 1)))
+
+
 def _forward(run: Candidates, scores: np.ndarray, backwards: bool = False) -> np.ndarray:
     """Log-sums over all ways to cut the tokens before each place (after it, if ``backwards``) into spans."""
     total = np.zeros(run.n + 1)
     here, there = (run.starts, run.stops) if backwards else (run.stops, run.starts)
-    by_span = np.logaddexp.reduce(scores, axis=1)
+    by_span, at = np.logaddexp.reduce(scores, axis=1), _by_place(here, run.n)
     places = range(run.n - 1, -1, -1) if backwards else range(1, run.n + 1)
     for place in places:
-        own = here == place
+        own = at[place]
         outside = total[place + 1 if backwards else place - 1]
         total[place] = np.logaddexp.reduce(np.r_[outside, total[there[own]] + by_span[own]])
     return total
@@ -42,7 +56,7 @@ def fit(runs: list[Candidates], gold: list[list[tuple[int, int]]], n_types: int,
         for run, spans in zip(runs, gold, strict=True):
             if not len(run.starts):
                 continue
-            scores = run.features @ weights.T
+            scores = _scores(run, weights)
             before, after = _forward(run, scores), _forward(run, scores, backwards=True)
             expected = np.exp(before[run.starts, None] + scores + after[run.stops, None] - before[-1])
             for span, kind in spans:
@@ -57,12 +71,12 @@ def decode(run: Candidates, weights: np.ndarray) -> list[tuple[int, int]]:
     """The best segmentation: its entities as (candidate, type), chosen jointly by dynamic programming."""
     if not len(run.starts):
         return []
-    scores = run.features @ weights.T
+    scores, at = _scores(run, weights), _by_place(run.stops, run.n)
     kinds, best_scores = scores.argmax(1), scores.max(1)
     best, last = np.zeros(run.n + 1), np.full(run.n + 1, -1)
     for place in range(1, run.n + 1):
         best[place] = best[place - 1]
-        own = np.flatnonzero(run.stops == place)
+        own = at[place]
         if len(own):
             totals = best[run.starts[own]] + best_scores[own]
             if totals.max() > best[place]:

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -263,6 +264,27 @@ def test_personal_data_patterns_and_what_the_tagger_adds(spark, sf01):
     assert personal_data.train_tagger(texts.limit(0)).size == 0
 
 
+def test_addresses_equal_a_search_by_pattern():
+    rng = random.Random(8)
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(20_000):
+        text = "".join(rng.choices("ab@@..%-_ é1", k=rng.randint(0, 24)))
+        found = [(start, stop) for start, kind, stop in personal_data.pattern_spans(text) if kind == 0]
+        assert found == [m.span() for m in email.finditer(text)]
+        text = "".join(rng.choices("12..a", k=rng.randint(0, 24)))
+        found = [(start, stop) for start, kind, stop in personal_data.pattern_spans(text) if kind == 1]
+        assert found == [m.span() for m in address.finditer(text) if max(map(int, m[0].split("."))) < 256]
+
+
+def test_personal_data_in_very_long_runs_takes_time_in_proportion():
+    weights = np.ones((len(personal_data.KINDS), personal_data._WIDTH)) * -1
+    for text in ["a" * 2_000_000, "1" * 300_000 + ".", "a.b@c.org " * 50_000, "12 34 " * 10_000]:
+        began = time.monotonic()
+        found = personal_data.find_spans(text, weights)
+        assert len(found) == text.count("@") and time.monotonic() - began < 30
+
+
 def test_best_segmentation_equals_trying_all():
     rng = np.random.default_rng(7)
     for _ in range(50):
