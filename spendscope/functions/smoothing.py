@@ -103,12 +103,8 @@ def fit_ses(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def fit_batches(batches):
-    """mapInPandas body: (product_id, series, last_month) batches to (product_id, last_month, forecast)."""
-    import pandas as pd
-
+    """mapInPandas body: replaces the column ``series`` of each batch by ``forecast``."""
     for batch in batches:
         series = [list(s) for s in batch["series"]]
         _, _, forecast = fit_ses(series)
-        yield pd.DataFrame(
-            {"product_id": batch["product_id"], "last_month": batch["last_month"], "forecast": forecast}
-        )
+        yield batch.drop(columns="series").assign(forecast=forecast)

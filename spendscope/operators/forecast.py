@@ -122,6 +122,29 @@ def demand_forecast_all_skus(lines: DataFrame, horizon: int = 3, min_points: int
     return demand_forecast(lines, None, horizon, min_points)
 
 
+def forecast_backtest(lines: DataFrame, min_points: int = 3) -> DataFrame:
+    """Every observed month with ``min_points`` earlier ones, beside its forecast from only those.
+
+    The smoothing is fitted anew for each month, so later lines never change the
+    rows of earlier months.
+    """
+    months = monthly_demand(lines, None).groupBy("product_id").agg(
+        F.array_sort(F.collect_list(F.struct("created_date", "quantity"))).alias("_s")
+    )
+    tested = months.where(F.size("_s") > min_points).select(
+        "product_id", "_s", F.explode(F.sequence(F.lit(min_points + 1), F.size("_s"))).alias("_n")
+    )
+    month = F.element_at("_s", F.col("_n"))
+    series = tested.select(
+        "product_id",
+        month["created_date"].alias("created_date"),
+        month["quantity"].alias("quantity"),
+        F.slice("_s.quantity", F.lit(1), F.col("_n") - 1).alias("series"),
+    )
+    schema = "product_id string, created_date date, quantity double, forecast double"
+    return series.mapInPandas(smoothing.fit_batches, schema).withColumnRenamed("forecast", "forecast_quantity")
+
+
 def history_with_forecast(lines: DataFrame, top_n: int | None = 5, horizon: int = 3, min_points: int = 3) -> DataFrame:
     """Zero-filled history and forecast stacked per forecast SKU, tagged by series.
 

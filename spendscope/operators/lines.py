@@ -33,6 +33,11 @@ def flatten_documents(
     return _typed(_explode(docs, created, keep), keep)
 
 
+def lines_with_items(docs: DataFrame) -> DataFrame:
+    """Typed lines, each followed by the landed text of its item in ``_item``."""
+    return _typed(_explode(docs, parse_created_date(F.col("created_date"))), ("_item",))
+
+
 def _explode(docs: DataFrame, created: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     return docs.select(
         *keep,

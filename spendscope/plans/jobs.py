@@ -11,7 +11,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendscope.operators import changes, feeds, forecast, kpis, risk, savings, spend, versions
+from spendscope.operators import changes, feeds, forecast, kpis, review, risk, savings, spend, versions
 from spendscope.operators.lines import flatten_documents, write_line_table
 from spendscope.plans import inputs
 from spendscope.schema import LINE_NAMES, LINES_NAMES
@@ -146,6 +146,8 @@ demand_forecast_all_skus = _over_lines(forecast.demand_forecast_all_skus)
 history_with_forecast = _over_lines(forecast.history_with_forecast)
 
 
+forecast_backtest = _over_lines(forecast.forecast_backtest)
+duplicate_skus = _over_lines(review.duplicate_skus)
 supplier_price_trend = _over_lines(feeds.supplier_price_trend)
 spend_cube = _over_lines(changes.spend_cube)
 spend_change_drivers = _over_lines(changes.spend_change_drivers)
@@ -158,6 +160,16 @@ def sku_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.sku_price_outliers(latest)
 
 
+def possible_duplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that repeat the supplier and lines of another order of the last 30 days."""
+    return review.possible_duplicate_orders(versions.latest_order_lines(inputs.landed_documents(spark, source_dir)))
+
+
+def line_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps, rejected numbers and spelling variants in each column of the landed lines."""
+    return review.line_quality(inputs.landed_documents(spark, source_dir))
+
+
 def late_landing_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed documents that arrived 20 or more days after their order date."""
     return feeds.late_landing_orders(inputs.landed_documents(spark, source_dir))
