@@ -141,6 +141,9 @@ def forecast_backtest(lines: DataFrame, min_points: int = 3) -> DataFrame:
         month["quantity"].alias("quantity"),
         F.slice("_s.quantity", F.lit(1), F.col("_n") - 1).alias("series"),
     )
+    # The series are small but slow to fit, so they are dealt out by number and not by size.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    series = series.repartition(partitions, "product_id", "created_date")
     schema = "product_id string, created_date date, quantity double, forecast double"
     return series.mapInPandas(smoothing.fit_batches, schema).withColumnRenamed("forecast", "forecast_quantity")
 
