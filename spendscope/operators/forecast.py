@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions import smoothing, sum0
 from spendscope.operators.spend import top_skus_by_quantity
+from spendscope.session import materialize
 
 # The fitting code travels with the task, so executors need only numpy and pandas.
 cloudpickle.register_pickle_by_value(smoothing)
@@ -28,13 +29,22 @@ def _dated(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("product_id").isNotNull() & F.col("created_date").isNotNull())
 
 
-def _chosen(lines: DataFrame, top_n: int | None) -> DataFrame:
-    dated = _dated(lines)
-    if top_n is None:
-        return dated
-    top = top_skus_by_quantity(lines, top_n).select("product_id")
-    # At most top_n SKUs, so the broadcast is bounded.
-    return dated.join(F.broadcast(top), "product_id", "left_semi")
+def _monthly(lines: DataFrame) -> DataFrame:
+    """Quantity per SKU and month end; lines without a date form a group with a null date."""
+    return (
+        lines.where(F.col("product_id").isNotNull())
+        .groupBy("product_id", F.last_day("created_date").alias("created_date"))
+        .agg(sum0("quantity").alias("quantity"))
+    )
+
+
+def _of_top_skus(monthly: DataFrame, top_n: int | None) -> DataFrame:
+    """The months of the ``top_n`` SKUs by quantity; undated quantities count for the choice only."""
+    if top_n is not None:
+        # At most top_n SKUs, so the broadcast is bounded.
+        top = top_skus_by_quantity(monthly, top_n).select("product_id")
+        monthly = monthly.join(F.broadcast(top), "product_id", "left_semi")
+    return monthly.where(F.col("created_date").isNotNull())
 
 
 def monthly_demand(lines: DataFrame, top_n: int | None = 5) -> DataFrame:
@@ -42,11 +52,9 @@ def monthly_demand(lines: DataFrame, top_n: int | None = 5) -> DataFrame:
 
     ``top_n=None`` takes every SKU. Months without lines are absent.
     """
-    return (
-        _chosen(lines, top_n)
-        .groupBy("product_id", F.last_day("created_date").alias("created_date"))
-        .agg(sum0("quantity").cast("double").alias("quantity"))
-    )
+    # The monthly sums are read twice where SKUs are chosen, so they are written once.
+    monthly = _monthly(_dated(lines)) if top_n is None else materialize(_monthly(lines), "monthly_quantities")
+    return _of_top_skus(monthly, top_n).withColumn("quantity", F.col("quantity").cast("double"))
 
 
 def demand_history(lines: DataFrame, product_ids: Sequence[str] | DataFrame | None = None) -> DataFrame:
@@ -56,21 +64,25 @@ def demand_history(lines: DataFrame, product_ids: Sequence[str] | DataFrame | No
         dated = dated.join(product_ids.select("product_id").distinct(), "product_id", "left_semi")
     elif product_ids is not None:
         dated = dated.where(F.col("product_id").isin(list(product_ids)))
-    observed = dated.groupBy("product_id", F.trunc("created_date", "month").alias("_month")).agg(
-        sum0("quantity").alias("_qty")
-    )
-    spans = observed.groupBy("product_id").agg(F.min("_month").alias("_lo"), F.max("_month").alias("_hi"))
-    months = spans.select(
-        "product_id", F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias("_month")
-    )
+    return _without_gaps(_monthly(dated)).orderBy("product_id", "created_date")
+
+
+def _without_gaps(monthly: DataFrame) -> DataFrame:
+    """Adds the months that a SKU lacks between two observed ones, with quantity 0.
+
+    Each observed month is followed by the missing ones up to the SKU's next. The
+    window holds one SKU's months, so its size doesn't grow with the lines.
+    """
+    following = F.lead("created_date").over(Window.partitionBy("product_id").orderBy("created_date"))
+    gap = F.coalesce(F.months_between(following, "created_date").cast("int"), F.lit(1))
     return (
-        months.join(observed, ["product_id", "_month"], "left")
+        monthly.withColumn("_gap", gap)
+        .select("product_id", "created_date", "quantity", F.explode(F.sequence(F.lit(0), F.col("_gap") - 1)).alias("_n"))
         .select(
             "product_id",
-            F.last_day("_month").alias("created_date"),
-            F.coalesce(F.col("_qty"), F.lit(0)).cast("double").alias("quantity"),
+            F.last_day(F.add_months("created_date", F.col("_n"))).alias("created_date"),
+            F.when(F.col("_n") == 0, F.col("quantity")).otherwise(F.lit(0)).cast("double").alias("quantity"),
         )
-        .orderBy("product_id", "created_date")
     )
 
 
@@ -154,9 +166,10 @@ def history_with_forecast(lines: DataFrame, top_n: int | None = 5, horizon: int
     The forecast SKUs are those whose series are long enough, known before the
     fit, so the fit runs once.
     """
-    series = _series(monthly_demand(lines, top_n), min_points)
+    monthly = materialize(monthly_demand(lines, top_n), "monthly_demand")
+    series = _series(monthly, min_points)
     forecast = _fit(series, horizon)
-    history = demand_history(lines, series.select("product_id"))
+    history = _without_gaps(monthly.join(series.select("product_id"), "product_id", "left_semi"))
     return (
         history.select(
             "product_id", F.col("created_date").alias("date"), "quantity", F.lit(HISTORICAL).alias("series")

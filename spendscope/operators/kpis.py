@@ -124,7 +124,7 @@ def _top_suppliers(groups: DataFrame, n: int) -> DataFrame:
 
 def supplier_concentration(lines: DataFrame, n: int = 5) -> DataFrame:
     """Spend with the ``n`` largest suppliers and its share of all spend."""
-    groups = supplier_groups(lines)
+    groups = materialize(supplier_groups(lines), "supplier_groups")
     parts = groups.select(F.lit("all").alias("_kind"), "net_value").unionByName(
         _top_suppliers(groups, n).select(F.lit("top").alias("_kind"), "net_value")
     )
@@ -138,7 +138,7 @@ def supplier_concentration(lines: DataFrame, n: int = 5) -> DataFrame:
 
 def supplier_spend(lines: DataFrame) -> DataFrame:
     """Spend per supplier and its share of all spend (lines without supplier included)."""
-    groups = supplier_groups(lines)
+    groups = materialize(supplier_groups(lines), "supplier_groups")
     total = groups.agg(sum0("net_value").alias("_total"))
     # The total is a single aggregate row, so broadcasting it is bounded.
     return (

@@ -114,15 +114,16 @@ def savings_recommendations(lines: DataFrame, n: int = 10) -> DataFrame:
     return savings_recommendations_all(lines).limit(n)
 
 
-def _scorecard(lines: DataFrame) -> DataFrame:
+def _scorecard(groups: DataFrame) -> DataFrame:
     """Suppliers whose own lowest price equals their SKU's lowest price.
 
     A supplier has sold a SKU at its lowest price exactly when its own minimum
     equals the SKU's minimum; a SKU without any price matches all its suppliers
-    with a null price (null-safe equality). The window runs over distinct
-    (SKU, supplier) pairs, not over lines.
+    with a null price (null-safe equality). ``groups`` holds lines, or their
+    lowest ``unit_price`` at any grain that keeps SKU and supplier. The window runs
+    over distinct (SKU, supplier) pairs.
     """
-    pairs = _with_sku(lines).groupBy("product_id", "supplier_id").agg(F.min("unit_price").alias("_own"))
+    pairs = _with_sku(groups).groupBy("product_id", "supplier_id").agg(F.min("unit_price").alias("_own"))
     sku = Window.partitionBy("product_id")
     return (
         pairs.withColumn("_best", F.min("_own").over(sku))
@@ -140,10 +141,18 @@ def supplier_scorecard_all_skus(lines: DataFrame) -> DataFrame:
 def supplier_scorecard(lines: DataFrame, n: int = 10) -> DataFrame:
     """The best-price scorecard for the SKUs of the ``n`` highest-spend groups.
 
-    The chosen SKUs are at most ``n`` rows, so broadcasting them is bounded.
+    The lines are summed up once per SKU, description and supplier; the choice and
+    the scorecard both read these groups. The chosen SKUs are at most ``n`` rows, so
+    broadcasting them is bounded.
     """
-    chosen = top_skus_by_spend(lines, n).select("product_id").distinct()
-    return _scorecard(lines.join(F.broadcast(chosen), "product_id", "left_semi"))
+    groups = (
+        _with_sku(lines)
+        .groupBy("product_id", "description", "supplier_id")
+        .agg(*[F.sum(c).alias(c) for c in ("net_value", "quantity")], F.min("unit_price").alias("unit_price"))
+    )
+    groups = materialize(groups, "sku_supplier_groups")
+    chosen = top_skus_by_spend(groups, n).select("product_id").distinct()
+    return _scorecard(groups.join(F.broadcast(chosen), "product_id", "left_semi"))
 
 
 _GROUP = ["purchasing_group", "product_id", "description", "supplier_id"]
@@ -323,6 +332,10 @@ def sku_analysis_for_requests(analysis: DataFrame, requests: DataFrame) -> DataF
             "left_semi",
         )
     )
+    # Rows of equal cost are summed up first, so that a very common cost (0) doesn't fill one sorted partition.
+    data = data.groupBy("request_id", "_shape", "_dk", "_sk", "_value", "_kind").agg(
+        F.sum("_n").alias("_n"), F.sum("_cost").alias("_cost")
+    )
     ran = running_totals(
         data.unionByName(probes),
         order_by=[F.desc("_value"), F.asc("_kind")],

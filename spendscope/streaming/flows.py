@@ -72,13 +72,13 @@ def lowered_prices(state: DataFrame, checkpoint: str, output: str, until_done: b
 def revised_totals(state: DataFrame, checkpoint: str, output: str, until_done: bool = True):
     """Appends, after each batch, the running totals of the groups that batch revised.
 
-    Rows carry the batch's place in the stream (a time stamp, then the batch
-    id), so readers keep each group's newest totals; a batch run again after a
-    failure appends the same totals again, which changes nothing.
+    Rows carry the id of their batch, which the checkpoint keeps counting over
+    restarts, so readers keep each group's newest totals. A batch run again after
+    a failure appends the same totals again, which changes nothing.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(f"{run_id()}-batch{batch_id:012d}")).write.mode("append").parquet(output)
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(output)
 
     writer = state.writeStream.outputMode("update").foreachBatch(append)
     return _run(writer, checkpoint, until_done)
@@ -104,14 +104,16 @@ def seen_keys(keys: DataFrame, checkpoint: str, output: str, until_done: bool =
 
     The keys are counted by a streaming aggregation, which combines them
     map-side before its shuffle, so a key carried by a large share of all
-    lines (a dominant supplier) never sends all its events to one task. Each
-    batch appends the keys it updated; the distinct count over everything
-    appended is exact, also when a batch is run again after a failure.
+    lines (a dominant supplier) never sends all its events to one task. All
+    events of a batch carry the batch's time, so a key whose first and last time
+    are equal is new, and only new keys are appended. The distinct count over
+    everything appended is exact, also when a batch is run again after a failure.
     """
-    counted = keys.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("events"))
+    timed = keys.withColumn("seen", F.current_timestamp())
+    counted = timed.groupBy("kind", "key").agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.select("kind", "key").write.mode("append").parquet(output)
+        batch.where("first_seen = last_seen").select("kind", "key").write.mode("append").parquet(output)
 
     writer = counted.writeStream.outputMode("update").foreachBatch(append)
     return _run(writer, checkpoint, until_done)
@@ -181,12 +183,7 @@ def upsert_lines(documents: DataFrame, checkpoint: str, base: str, until_done: b
     from spendscope.plans.upsert import LineTable
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read by several steps of the merge; keep it for their duration.
-        batch.persist()
-        try:
-            LineTable(batch.sparkSession, base).apply(batch, version=f"{run_id()}-batch{batch_id:012d}")
-        finally:
-            batch.unpersist()
+        LineTable(batch.sparkSession, base).apply(batch, version=f"{run_id()}-batch{batch_id:012d}")
 
     writer = documents.writeStream.outputMode("append").foreachBatch(merge)
     return _run(writer, checkpoint, until_done)

@@ -1,9 +1,9 @@
 """Streaming jobs over a source folder, each run until the available input is processed.
 
-Each job starts its queries with a fresh checkpoint below the session's shared
-checkpoint folder, processes everything that has landed (availableNow), and
-returns the resulting table. Pointing the flows in ``flows`` at a
-fixed checkpoint instead makes them resume where they stopped.
+Each job processes everything that has landed (availableNow) and returns the
+resulting table. Its checkpoint and output go to ``work_dir``; a later run with
+the same folder takes only what has landed since. Without ``work_dir`` a job
+starts anew below the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -26,33 +26,33 @@ def _deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return envelope_stream(stream_landed_file(spark, source_dir, "order_envelopes.parquet"))
 
 
-def streaming_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_order_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Landing documents appended as typed lines to the line table."""
-    run = new_run_dir(spark, "streaming_order_ingest")
+    run = work_dir or new_run_dir(spark, "streaming_order_ingest")
     flows.ingest_lines(_documents(spark, source_dir), f"{run}/checkpoint", f"{run}/lines")
     return spark.read.parquet(f"{run}/lines").select(*LINES_NAMES)
 
 
-def streaming_envelope_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_envelope_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Landing delivery files parsed into typed lines and appended to the line table."""
-    run = new_run_dir(spark, "streaming_envelope_ingest")
+    run = work_dir or new_run_dir(spark, "streaming_envelope_ingest")
     flows.ingest_lines(_deliveries(spark, source_dir), f"{run}/checkpoint", f"{run}/lines")
     return spark.read.parquet(f"{run}/lines").select(*LINES_NAMES)
 
 
-def streaming_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_order_upsert(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Documents and delivery files merged as they land; each order keeps its latest version."""
     from spendscope.plans.upsert import LineTable
 
-    run = new_run_dir(spark, "streaming_order_upsert")
+    run = work_dir or new_run_dir(spark, "streaming_order_upsert")
     arriving = _documents(spark, source_dir).unionByName(_deliveries(spark, source_dir))
     flows.upsert_lines(arriving, f"{run}/checkpoint", f"{run}/table")
     return LineTable(spark, f"{run}/table").lines()
 
 
-def streaming_monthly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_monthly_spend(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live spend and quantity per month, revised by late-landing orders."""
-    run = new_run_dir(spark, "streaming_monthly_spend")
+    run = work_dir or new_run_dir(spark, "streaming_monthly_spend")
     state = flows.monthly_spend_state(_documents(spark, source_dir))
     flows.revised_totals(state, f"{run}/checkpoint", f"{run}/months")
     return (
@@ -62,9 +62,9 @@ def streaming_monthly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def streaming_best_price(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_best_price(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live lowest price ever paid per SKU."""
-    run = new_run_dir(spark, "streaming_best_price")
+    run = work_dir or new_run_dir(spark, "streaming_best_price")
     state = flows.best_price_state(_documents(spark, source_dir))
     flows.lowered_prices(state, f"{run}/checkpoint", f"{run}/prices")
     return flows.current_best_prices(spark, f"{run}/prices").select(
@@ -77,9 +77,9 @@ def _count_of(kind: str):
     return F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("long")
 
 
-def streaming_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_spend_totals(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live total spend and quantity with exact distinct SKU, order and supplier counts."""
-    run = new_run_dir(spark, "streaming_spend_totals")
+    run = work_dir or new_run_dir(spark, "streaming_spend_totals")
     flows.live_aggregate(
         flows.spend_sums_state(_documents(spark, source_dir)), f"{run}/sums_checkpoint", f"{run}/tables", "sums"
     )
@@ -99,9 +99,9 @@ def streaming_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def streaming_pending_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_pending_rate(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live number and share of orders that have been pending."""
-    run = new_run_dir(spark, "streaming_pending_rate")
+    run = work_dir or new_run_dir(spark, "streaming_pending_rate")
     flows.seen_keys(flows.pending_keys(_documents(spark, source_dir)), f"{run}/checkpoint", f"{run}/keys")
     counts = flows.distinct_key_counts(spark, f"{run}/keys")
     return counts.agg(_count_of("pending").alias("pending_pos"), _count_of("po").alias("_pos")).select(

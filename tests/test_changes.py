@@ -10,13 +10,17 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
-from spendscope.operators import changes, savings
+from spendscope.operators import changes, forecast, kpis, savings
 from spendscope.operators.feeds import correction_history
+from spendscope.plans import jobs
 from spendscope.plans.upsert import LineTable
 from spendscope.schema import DOCUMENT_TYPE, LINES_SCHEMA
+from spendscope.session import materialize
 from spendscope.sources.documents import envelope_documents
+from spendscope.streaming import jobs as streaming_jobs
 from spendscope.streaming.sources import stream_landed_file
 
 
@@ -81,11 +85,16 @@ def _envelopes(spark, *bodies):
 
 def test_numbers_in_delivery_files_keep_their_written_value(spark):
     body = '{"z": [{"purchase_order_id": "1", "items": [{"quantity": 1.10, "unit_price": 12345678901234.5678}]}], "a": []}'
-    (row,) = envelope_documents(_envelopes(spark, body, "{}", '{"a": null}', None)).collect()
+    (row,) = envelope_documents(_envelopes(spark, body, None)).collect()
     assert (Decimal(row["items"][0].quantity), row["items"][0].unit_price) == (Decimal("1.1"), "12345678901234.5678")
 
 
-@pytest.mark.parametrize("body", ['{"orders": [{"purchase_order_id": "1"', '{"orders": {"a": 1}}', '{"n": 5}', "no json", "[1]"])
+# Deliberately broken bodies, made up for the test.
+@pytest.mark.parametrize(
+    "body",
+    ['{"orders": [{"purchase_order_id": "1"', '{"orders": {"a": 1}}', '{"n": 5}', "no json", "[1]", "", "{}",
+     '{"orders": null}', '{"n": 5, "orders": []}', '{"orders": []} {"orders": []}', '{"orders": []} x'],
+)
 def test_unreadable_delivery_files_fail_by_name(spark, body):
     with pytest.raises(Exception, match="file0.json"):
         envelope_documents(_envelopes(spark, body)).collect()
@@ -144,3 +153,43 @@ def test_tables_of_part_files_can_be_streamed(spark, sf01, tmp_path):
     query = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "c"))
     query.trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
     assert spark.read.parquet(str(tmp_path / "out")).count() == docs.count()
+
+
+def test_streams_go_on_from_their_work_folder_and_record_a_key_once(spark, sf001, tmp_path):
+    docs = spark.read.parquet(f"{sf001}/purchase_orders.parquet")
+    source, work = str(tmp_path / "in"), str(tmp_path / "work")
+    for remainder in (0, 1):
+        part = docs.where(f"pmod(xxhash64(feed_file, feed_pos), 2) = {remainder}")
+        part.coalesce(1).write.mode("append").parquet(f"{source}/purchase_orders.parquet")
+        (row,) = streaming_jobs.streaming_spend_totals(spark, source, work).collect()
+    keys = spark.read.parquet(f"{work}/keys")
+    assert keys.count() == keys.distinct().count()
+    exact = jobs.spend_totals(spark, sf001).first()
+    assert row[1:] == exact[1:] and row.total_spend == pytest.approx(exact.total_spend)
+    months = [streaming_jobs.streaming_monthly_spend(spark, source, str(tmp_path / "months")).collect() for _ in range(2)]
+    assert months[0] == months[1] and len(months[0]) > 1
+
+
+@pytest.mark.parametrize("name", ["supplier_spend", "supplier_concentration", "supplier_scorecard", "demand_history",
+                                  "monthly_demand", "demand_forecast", "history_with_forecast"])
+def test_reports_read_the_landed_table_once(spark, sf001, name, monkeypatch):
+    plans = []
+
+    def recording(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, job)
+
+    for module in (forecast, kpis, savings):
+        monkeypatch.setattr(module, "materialize", recording)
+    report = getattr(jobs, name)(spark, sf001)
+    plans.append(report._jdf.queryExecution().executedPlan().toString())
+    assert sum("purchase_orders.parquet" in line for plan in plans for line in plan.splitlines()) == 1
+
+
+def test_undated_quantities_choose_top_skus_but_have_no_month(spark):
+    lines = _lines(spark, [(2020, "d", "s", "a", "1", "1"), (2021, "d", "s", "a", "2", "1"), (2020, "d", "s", "b", "5", "1")])
+    undated = lines.where("product_id = 'a'").withColumn("created_date", F.lit(None).cast("timestamp_ntz"))
+    found = forecast.monthly_demand(lines.unionByName(undated), 1).collect()
+    assert sorted((row.product_id, row.quantity) for row in found) == [("a", 1.0), ("a", 2.0)]
+    history = forecast.demand_history(lines, ["a"]).collect()
+    assert len(history) == 13 and sum(row.quantity for row in history) == 3.0
