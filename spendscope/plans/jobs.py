@@ -7,17 +7,23 @@ shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 import sys
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from spendscope.operators import changes, feeds, forecast, kpis, review, risk, savings, spend, versions
+from spendscope.functions import sum0
 from spendscope.operators.lines import flatten_documents, write_line_table
 from spendscope.plans import inputs
 from spendscope.schema import LINE_NAMES, LINES_NAMES
-from spendscope.session import new_run_dir
+from spendscope.session import materialize, new_run_dir
 from spendscope.sources import files
+from spendscope.sources.documents import envelope_documents, read_envelope_files
 
+log = logging.getLogger(__name__)
 
 # --- ingest -----------------------------------------------------------------
 
@@ -40,6 +46,44 @@ def ingest_order_envelopes(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_and_read(spark, flatten_documents(docs), "ingest_order_envelopes")
 
 
+def clean_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleans a folder of raw JSON delivery files into CSV lines and accounts for every file.
+
+    ``source_dir`` is that folder. Returned per file: ``order_count``, the
+    ``declared_count`` that the file itself states (null if it states none),
+    ``line_count`` and the summed ``quantity`` and ``net_value``. Each body is parsed
+    into documents once. A column without a value in any file gives a warning.
+    """
+    delivered = read_envelope_files(spark, source_dir)
+    docs = materialize(envelope_documents(delivered), "order_file_documents")
+    lines = flatten_documents(docs)
+    counts = Observation("order_file_lines")
+    seen = lines.observe(counts, F.count(F.lit(1)).alias("lines"), *[F.count(name).alias(f"n_{name}") for name in LINE_NAMES])
+    files.write_lines_csv(seen, f"{new_run_dir(spark, 'clean_order_files')}/lines_csv")
+    for name in LINE_NAMES:
+        if counts.get["lines"] and not counts.get[f"n_{name}"]:
+            log.warning("no delivery file has a value for %s", name)
+    print(f"clean_order_files: {counts.get['lines']} lines, {len(LINE_NAMES)} columns", file=sys.stderr)
+
+    declared = F.from_json("body", "count variant")["count"]
+    is_whole = F.coalesce(F.schema_of_variant(declared) == "BIGINT", F.lit(False))
+    number = F.when(is_whole, F.try_variant_get(declared, "$", "long"))
+    stated = delivered.select("file_name", F.when(number >= 0, number).alias("declared_count"))
+    orders = docs.groupBy(F.col("feed_file").alias("file_name")).agg(F.count(F.lit(1)).alias("order_count"))
+    sums = lines.groupBy(F.col("feed_file").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("line_count"), *[sum0(name).alias(name) for name in ("quantity", "net_value")]
+    )
+    whole = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("order_count", "line_count")]
+    return (
+        stated.join(orders, "file_name", "left")
+        .join(sums, "file_name", "left")
+        .select(
+            "file_name", whole[0], "declared_count", whole[1],
+            *[F.coalesce(name, F.lit(0)).cast("double").alias(name) for name in ("quantity", "net_value")],
+        )
+    )
+
+
 def latest_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines of the latest landed version of each order, written as a line table."""
     docs = inputs.landed_documents(spark, source_dir)
@@ -185,9 +229,16 @@ def correction_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.correction_history(inputs.landed_documents(spark, source_dir))
 
 
-def filter_sku_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The SKU analysis under the default filter (no lists, threshold 0): every row."""
-    return savings.filter_sku_analysis(savings.sku_analysis(inputs.lines(spark, source_dir)))
+def filter_sku_analysis(
+    spark: SparkSession,
+    source_dir: str,
+    departments: Sequence[str] | None = None,
+    suppliers: Sequence[str] | None = None,
+    cost_threshold: float = 0,
+) -> DataFrame:
+    """The SKU analysis of some departments or suppliers, or from some cost on; every row by default."""
+    analysis = savings.sku_analysis(inputs.lines(spark, source_dir))
+    return savings.filter_sku_analysis(analysis, departments, suppliers, cost_threshold)
 
 
 def sku_analysis_for_requests(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ versions and lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.schema import DOCUMENT_TYPE, HEADER_FIELDS, ITEM_FIELDS
@@ -31,11 +31,15 @@ def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw JSON delivery files under ``path`` as (file_name, landed_at, body) rows.
 
     Each file is read whole as UTF-8 text (one JSON object per file, which
-    cannot be split), so parallelism comes from the number of files. The
+    cannot be split), so parallelism comes from the number of files. Files in
+    subfolders are read too, and a file's name is its path below ``path``. The
     landing time is the file's modification time. A missing path fails.
     """
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    folder = f"{path.rstrip('/')}/".split("://")[-1]
+    # Spark writes a space or percent sign in a path as %20 or %25, but leaves a plus sign.
+    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.substring(address, F.locate(folder, address) + len(folder), F.length(address)).alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("value").alias("body"),
     )
@@ -86,6 +90,16 @@ _ORDER_TYPE = "struct<{}, items: array<struct<{}>>>".format(
 )
 
 
+def _only_object(schema: str) -> Column:
+    """The JSON object that the body consists of; null if anything else is in it.
+
+    Spark ignores what follows a complete object. Read as the list of all that the
+    body holds, such a rest is an error or a second element.
+    """
+    found = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{schema}>")
+    return F.get(F.get(F.filter(F.array(found), lambda values: F.size(values) == 1), F.lit(0)), F.lit(0))
+
+
 def envelope_documents(envelopes: DataFrame) -> DataFrame:
     """One document per order in each envelope body.
 
@@ -94,31 +108,29 @@ def envelope_documents(envelopes: DataFrame) -> DataFrame:
     which keeps the exact written decimals of JSON numbers. feed_file is the file
     name, feed_pos the order's index.
 
-    A body that is cut off or isn't a JSON object, and a first value that isn't an
-    array, fail the job with the file's name. So does a body above 128 MiB that has
-    other values than arrays beside its orders, as Spark can't hold it in one
-    variant. An empty object, a null first value and a null body have no orders.
+    A body that is cut off or isn't a JSON object, and one without an array as its
+    first value, fail the job with the file's name. So does a body above 128 MiB that
+    has other values than arrays beside its orders, as Spark can't hold it in one
+    variant. A null body has no orders.
     """
-    parsed = envelopes.select(
-        "file_name", "landed_at", "body", F.from_json("body", "map<string, array<variant>>").alias("_arrays")
-    )
-    parsed = parsed.withColumn("_any", F.when(F.col("_arrays").isNull(), F.from_json("body", "map<string, variant>")))
+    parsed = envelopes.select("file_name", "landed_at", "body", _only_object("map<string, array<variant>>").alias("_arrays"))
+    parsed = parsed.withColumn("_any", F.when(F.col("_arrays").isNull(), _only_object("map<string, variant>")))
     first = parsed.select(
         "file_name",
         "landed_at",
         F.get(F.map_values("_arrays"), F.lit(0)).alias("_orders"),
         F.get(F.map_values("_any"), F.lit(0)).alias("_first"),
-        (F.col("body").isNotNull() & F.col("_arrays").isNull() & F.col("_any").isNull()).alias("_broken"),
+        F.col("body").isNotNull().alias("_delivered"),
     )
     other = F.try_variant_get("_first", "$", "array<variant>")
     first = first.withColumn("_orders", F.coalesce("_orders", other))
-    not_orders = F.col("_first").isNotNull() & ~F.is_variant_null("_first") & F.col("_orders").isNull()
+    without_orders = F.col("_delivered") & F.col("_orders").isNull()
     unreadable = F.raise_error(F.concat(F.lit("no readable JSON object of orders: "), F.col("file_name")))
     # The outer form keeps Spark from filtering empty arrays first, which would parse every body twice.
     docs = first.select(
         F.col("file_name").alias("feed_file"),
         "landed_at",
-        F.posexplode_outer(F.when(F.col("_broken") | not_orders, unreadable).otherwise(F.col("_orders"))).alias(
+        F.posexplode_outer(F.when(without_orders, unreadable).otherwise(F.col("_orders"))).alias(
             "feed_pos", "_order"
         ),
     ).where(F.col("feed_pos").isNotNull())

@@ -130,3 +130,39 @@ def test_command_line_runs_a_job(spark, sf001):
     out = _fresh("cli_out")
     assert main(["spend_totals", sf001, out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_filters_and_work_folder_on_the_command_line(spark, sf001):
+    from spendscope.__main__ import main
+    from spendscope.plans import jobs
+
+    analysis = jobs.filter_sku_analysis(spark, sf001)
+    department = analysis.where("department is not null").first().department
+    out = _fresh("cli_filtered")
+    assert main(["filter_sku_analysis", sf001, out, "--department", department, "--cost-threshold", "5"]) == 0
+    kept = spark.read.parquet(out).count()
+    assert kept == analysis.where((F.col("department") == department) & (F.col("cost_above_best_price") >= 5)).count() > 0
+    with pytest.raises(SystemExit):
+        main(["spend_totals", sf001, _fresh("cli_wrong"), "--department", department])
+
+
+def test_cleaning_a_folder_accounts_for_every_file(spark, caplog):
+    from spendscope.plans import jobs
+
+    # Made-up delivery files in nested folders; one declares a wrong count, one has no lines.
+    item = {"product_id": "A", "quantity": 2, "net_value": "3.5"}
+    bodies = {
+        "in/a b.json": {"orders": [{"purchase_order_id": "1", "items": [item, item]}, {"purchase_order_id": "2"}], "count": 9},
+        "in/2024/b+ü%20.json": {"data": [], "count": "0"},
+        "c.json": {"data": [{"items": [{"quantity": None}]}], "count": 1.0},
+    }
+    folder = tempfile.mkdtemp(prefix="spendscope-json-")
+    for name, body in bodies.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            json.dump(body, f)
+    found = {row[0]: row[1:] for row in jobs.clean_order_files(spark, folder).collect()}
+    assert found == {
+        "in/a b.json": (2, 9, 2, 4.0, 7.0), "in/2024/b+ü%20.json": (0, None, 0, 0.0, 0.0), "c.json": (1, None, 1, 0.0, 0.0)
+    }
+    assert "no delivery file has a value for plant" in caplog.text and "for quantity" not in caplog.text
