@@ -37,7 +37,8 @@ class WordEncoder:
         self._ends_word[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        texts = [text.lower().split() for text in texts]
+        # Special tokens count only as written, so their words keep upper case for the tokenizer to see.
+        texts = [(text if b"<|" in text else text.lower()).split() for text in texts]
         if len(self._ids) > _REMEMBERED:
             self._ids = {}
         self._learn(set(chain.from_iterable(texts)).difference(self._ids))

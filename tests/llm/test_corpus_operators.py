@@ -42,7 +42,7 @@ def docs(spark):
     rng = random.Random(5)
     texts = [_text(rng, rng.randint(1, 60)) for _ in range(60)]
     texts += [texts[0], texts[0].replace(" ", "\t"), texts[1], None, None, "", "   ", "word " * 30_000]
-    texts += [texts[2] + " extra", "!!!", "one"]
+    texts += [texts[2] + " extra", "!!!", "one", "The END<|endoftext|>Next <|ENDOFTEXT|> <|startoftext|> ÉTÉ Don't"]
     rows = [(n, text, f"src{n % 3}", n, True, "x") for n, text in enumerate(texts)]
     schema = "doc_id long, text string, source string, shard int, kept boolean, component_id string"
     return materialize(spark.createDataFrame(rows, schema), "test_docs")
