@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
 
@@ -42,14 +43,16 @@ def map_array(address: str, dtype: str, width: int = 0) -> np.ndarray:
 
 
 def to_planes(array: np.ndarray) -> bytes:
-    """The bytes of an array with all first bytes together, then all second ones, which compresses well."""
-    return array.view(np.uint8).reshape(len(array), -1).T.tobytes()
+    """The compressed bytes of an array with all first bytes together, then all second ones, after their number."""
+    planes = array.view(np.uint8).reshape(-1, array.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def from_planes(planes: Sequence[bytes], dtype: str) -> np.ndarray:
     """The arrays behind several results of :func:`to_planes`, one after the other."""
     size = np.dtype(dtype).itemsize
-    parts = [np.frombuffer(one, np.uint8).reshape(size, -1).T.copy().view(dtype).ravel() for one in planes]
+    plain = (pa.decompress(one[8:], int.from_bytes(one[:8], "little"), "zstd") for one in planes)
+    parts = [np.frombuffer(one, np.uint8).reshape(size, -1).T.copy().view(dtype).ravel() for one in plain]
     return np.concatenate([np.zeros(0, dtype), *parts])
 
 

@@ -10,6 +10,7 @@ import os
 import random
 import re
 import time
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -21,7 +22,7 @@ from spendscope.llm.bk_tree import BKForest
 from spendscope.llm.components import components
 from spendscope.llm.decontamination import find_benchmark_spans
 from spendscope.llm.exact_dedup import drop_copies, label_copies, normal_text
-from spendscope.llm.language_model import text_score, train
+from spendscope.llm.language_model import _discounts, text_score, train
 from spendscope.llm.sharding import assign_shards, cut_points
 from spendscope.llm.simhash import fingerprint_of, near_components, simhash
 from spendscope.llm.token_counts import token_counter
@@ -249,6 +250,52 @@ def test_language_model_probabilities_add_up_to_one(spark):
     assert table.select(text_score(empty)(F.col("text")).alias("s")).first().s.n_known == 0
 
 
+def test_language_model_scores_equal_a_plain_count_of_trigrams(spark):
+    rng = random.Random(9)
+    texts = [_text(rng, rng.randint(0, 9)) for _ in range(400)] + ["left same up", "right same down"] * 20
+    triples, pairs, words = Counter(), Counter(), Counter()
+    for text in texts:
+        run = [None, "", *text.lower().split(), ""]
+        triples.update(zip(run, run[1:], run[2:]))
+        words.update(run[2:])
+    for (first, *pair), n in triples.items():
+        pairs[tuple(pair)] += n if first is None else 1
+    triples = {own: n for own, n in triples.items() if own[0] is not None}
+    preceded = Counter(word for _, word in pairs)
+
+    def cuts(counts):
+        often = Counter(counts.values())
+        return _discounts([often[n] for n in (1, 2, 3, 4)])
+
+    def probability(counts, cut, context, word, shorter):
+        after = {own[-1]: n for own, n in counts.items() if own[:-1] == context}
+        if not after:
+            return shorter
+        given_up = sum(cut[min(n, 3)] for n in after.values())
+        own = after.get(word, 0)
+        return (own - cut[min(own, 3)] + given_up * shorter) / sum(after.values())
+
+    top, middle, low = cuts(triples), cuts(pairs), cuts(preceded)
+    unseen = sum(low[min(n, 3)] for n in preceded.values()) / len(pairs) / (len(words) + 1)
+
+    def next_word(first, second, word):
+        shorter = (preceded[word] - low[min(preceded[word], 3)]) / len(pairs) + unseen
+        shorter = probability(pairs, middle, (second,), word, shorter)
+        return probability(triples, top, (first, second), word, shorter)
+
+    for context in [("left", "same"), (None, ""), ("", "left"), ("up", "same"), ("new", "new")]:
+        assert sum(next_word(*context, word) for word in [*words, "new"]) == pytest.approx(1)
+    tries = ["left same up", "left same down", "", "new", "up new left same", *texts[:40]]
+    model = train(spark.createDataFrame([(text,) for text in texts], "text string"))
+    table = spark.createDataFrame([(text,) for text in tries], "text string")
+    scores = {row[0]: row[1].score for row in table.select("text", text_score(model)(F.col("text"))).collect()}
+    for text in tries:
+        run = [None, "", *text.lower().split(), ""]
+        wanted = sum(np.log10(next_word(*own)) for own in zip(run, run[1:], run[2:]))
+        assert scores[text] == pytest.approx(wanted)
+    assert scores["left same up"] > scores["left same down"] + 0.5
+
+
 def test_personal_data_patterns_and_what_the_tagger_adds(spark, sf01):
     texts = spark.read.parquet(f"{sf01}/documents.parquet")
     weights = personal_data.train_tagger(texts)
