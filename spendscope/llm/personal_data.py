@@ -10,11 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from spendscope.llm import segment_tagger
 from spendscope.llm.segment_tagger import Candidates
 from spendscope.llm.texts import byte_batches
+from spendscope.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:long,stop:long,by_pattern:boolean>>"
@@ -30,7 +30,7 @@ _REGION = re.compile(r"(?<![\w.%+-])[\w.%+-]*@[\w.-]+|[+(]?[0-9]+(?:[\x20().-]{1
 _TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|.", re.S)
 _MOST_TOKENS = 16
 _LEAST_DIGITS = 7
-_SAMPLED_REGIONS = 3_000
+_LONGEST_EXAMPLE = 80
 
 
 def _digits(text: str) -> str:
@@ -137,28 +137,65 @@ def _regions(text: str) -> Iterator[re.Match]:
                 yield match
 
 
-@F.arrow_udf(ArrayType(StringType()))
-def _sampled_regions(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for column in columns:
-        texts = [text.decode() for run in byte_batches(column) for text in run]
-        yield pa.array([[m[0] for m in _regions(text) if len(m[0]) <= 80][:20] for text in texts], pa.list_(pa.string()))
+class _Sample:
+    """The ``size`` texts with the lowest hashes of all those added. The sample of several samples is that of all texts."""
 
+    def __init__(self, size: int) -> None:
+        self._size, self._found, self._most = size, {}, 1 << 63
 
-def train_tagger(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 5_000) -> np.ndarray:
-    """Weights of the tagger, from at most ``sample`` documents picked by a hash of their key.
+    def add(self, text: str, hashed: int) -> None:
+        if hashed <= self._most:
+            self._found[text] = hashed
+            if len(self._found) > 2 * self._size + 1_000:
+                self._found = dict(self.lowest())
+                self._most = max(self._found.values(), default=0)
 
-    The fixed patterns label short regions of these documents. Each one is also
-    shown in a form that the patterns miss or must refuse, so that the tagger
-    learns what a span looks like as a whole: phone numbers without the leading
-    plus sign, and card numbers with a wrong check digit. At most 3,000 regions of
-    up to 80 characters reach the driver.
+    def lowest(self) -> list[tuple[str, int]]:
+        return sorted(self._found.items(), key=lambda own: (own[1], own[0]))[: self._size]
+
+
+def _examples(docs: DataFrame, text: str, sizes: list[int]) -> list[str]:
+    """Different regions of all texts: of each kind that the patterns find, and last of those without any, a sample."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh64_intdigest
+
+        samples = [_Sample(size) for size in sizes]
+        for batch in batches:
+            for texts in byte_batches(batch["text"]):
+                for one in texts:
+                    for region in (m[0] for m in _regions(one.decode()) if m.end() - m.start() <= _LONGEST_EXAMPLE):
+                        hashed = xxh64_intdigest(region) >> 1
+                        for kind in {kind for _, kind, _ in pattern_spans(region)} or {len(KINDS)}:
+                            samples[kind].add(region, hashed)
+        rows = [(kind, hashed, region) for kind, own in enumerate(samples) for region, hashed in own.lowest()]
+        kinds, hashes, regions = zip(*rows, strict=True) if rows else ((), (), ())
+        columns = [pa.array(kinds, pa.int32()), pa.array(hashes, pa.int64()), pa.array(regions, pa.string())]
+        yield pa.record_batch(columns, ["kind", "hash", "region"])
+
+    texts = docs.select(F.col(text).alias("text"))
+    found = materialize(texts.mapInArrow(sample, "kind int, hash long, region string"), "tagger_examples")
+    chosen = set()
+    for kind, size in enumerate(sizes):
+        own = found.where(F.col("kind") == kind).select("hash", "region").distinct()
+        chosen.update((row["hash"], row["region"]) for row in own.orderBy("hash", "region").limit(size).collect())
+    return [region for _, region in sorted(chosen)]
+
+
+def train_tagger(docs: DataFrame, text: str = "text", labelled: int = 500, unlabelled: int = 1_000) -> np.ndarray:
+    """Weights of the tagger, from regions of all documents that the fixed patterns label.
+
+    For each kind of personal data, up to ``labelled`` different regions with it are
+    picked by hash, and up to ``unlabelled`` without any. So a kind that is rare, or
+    outnumbered by dates and other numbers, still has its examples. Regions of more
+    than 80 characters are no examples.
+
+    Each one is also shown in a form that the patterns miss or must refuse, so that
+    the tagger learns what a span looks like as a whole: phone numbers without the
+    leading plus sign, and card numbers with a wrong check digit.
     """
-    chosen = docs.select(F.col(key).alias("_key")).distinct().orderBy(F.xxhash64("_key"), "_key").limit(sample)
-    rows = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key"))
-    regions = rows.select(F.explode(_sampled_regions(F.col(text))).alias("region")).distinct()
-    found = regions.orderBy(F.xxhash64("region"), "region").limit(_SAMPLED_REGIONS).toArrow()
     runs, gold = [], []
-    for region in found["region"].to_pylist():
+    for region in _examples(docs, text, [labelled] * len(KINDS) + [unlabelled]):
         labels = [(start, stop, kind) for start, kind, stop in pattern_spans(region)]
         versions = [(region, labels)]
         if len(labels) == 1 and labels[0][2] == 3:

@@ -311,6 +311,18 @@ def test_personal_data_patterns_and_what_the_tagger_adds(spark, sf01):
     assert personal_data.train_tagger(texts.limit(0)).size == 0
 
 
+def test_tagger_learns_a_kind_that_other_numbers_outnumber(spark):
+    # All numbers are made up for this test. Phone numbers stand in one text of 200, after many dates.
+    rng = random.Random(10)
+    number = lambda n: "".join(rng.choices("0123456789", k=n))
+    dates = lambda n: ", ".join(f"{number(4)}-{number(2)}-{number(2)}" for _ in range(n))
+    phones = ", ".join(f"+1 ({number(3)}) {number(3)}-{number(4)}" for _ in range(20))
+    texts = spark.createDataFrame([(n, dates(40) + (f", {phones}" if n == 77 else "")) for n in range(200)], "doc_id long, text string")
+    text = "Call (555) 123-4567, not 2024-05-17."
+    found = personal_data.find_spans(text, personal_data.train_tagger(texts))
+    assert [(personal_data.KINDS[kind], text[a:b]) for a, kind, b, _ in found] == [("phone", "(555) 123-4567")]
+
+
 def test_addresses_equal_a_search_by_pattern():
     rng = random.Random(8)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
