@@ -175,7 +175,7 @@ class _Words:
 
     def __init__(self, words: Shards, follows: tuple[str, ...] = ()) -> None:
         self._words = words
-        self._hashes, self._counts = _mapped(words.hashes, "<u8"), _mapped(words.values, "<u4")
+        self._hashes, self._counts = _mapped(words.hashes, "<u8"), _mapped(words.values, "<u8")
         self._follows = _mapped(follows, "<u8", 5)
         self._starts = np.cumsum([0, *words.sizes])
         self._forget()
@@ -251,7 +251,7 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block() -> pa.RecordBatch:
             hashes = _hashes(list(counted))
-            counts = np.fromiter(counted.values(), "<u4", len(counted))
+            counts = np.fromiter(counted.values(), "<u8", len(counted))
             return _blocks(hashes, bits, keys=hashes, counts=counts)
 
         counted: Counter[bytes] = Counter()
@@ -266,8 +266,8 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
             yield block()
 
     def merge_words(blocks: pd.DataFrame) -> pd.DataFrame:
-        hashes, counts = summed(from_planes(blocks["keys"], "<u8"), from_planes(blocks["counts"], "<u4"))
-        paths = write_array(folder, hashes), write_array(folder, counts.astype("<u4"))
+        hashes, counts = summed(from_planes(blocks["keys"], "<u8"), from_planes(blocks["counts"], "<u8"))
+        paths = write_array(folder, hashes), write_array(folder, counts)
         return pd.DataFrame([(blocks["bucket"].iloc[0], *paths, len(hashes), counts.sum(dtype=np.int64))])
 
     merged = "bucket int, hashes string, values string, size long, total long"

@@ -17,7 +17,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendscope.llm import boosting, packing, personal_data, quality, segment_tagger
+from spendscope.llm import boosting, language_model, packing, personal_data, quality, segment_tagger
+from spendscope.llm.array_files import write_array
 from spendscope.llm.bk_tree import BKForest
 from spendscope.llm.components import components
 from spendscope.llm.decontamination import find_benchmark_spans
@@ -296,6 +297,14 @@ def test_language_model_scores_equal_a_plain_count_of_trigrams(spark):
     assert scores["left same up"] > scores["left same down"] + 0.5
 
 
+def test_words_may_occur_more_than_four_billion_times(tmp_path):
+    hashes, counts = language_model._hashes([b"the"]), np.array([6 << 30], "<u8")
+    addresses = [(write_array(f"file://{tmp_path}", own),) for own in (hashes, counts)]
+    words = language_model._Words(language_model.Shards(0, *addresses, (1,)))
+    place = words.local([b"the"])
+    assert words.count[place].tolist() == [6 << 30]
+
+
 def test_personal_data_patterns_and_what_the_tagger_adds(spark, sf01):
     texts = spark.read.parquet(f"{sf01}/documents.parquet")
     weights = personal_data.train_tagger(texts)
