@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from spendscope.llm.decontamination import find_benchmark_spans
 from spendscope.llm.exact_dedup import label_copies, normal_text
 from spendscope.llm.language_model import text_score, train
+from spendscope.llm.merkle import folded_root, proof_hash, prove_rows, row_hash
 from spendscope.llm.packing import pack_documents
 from spendscope.llm.personal_data import KINDS, personal_spans, train_tagger
 from spendscope.llm.quality import quality_score, train_quality
 from spendscope.llm.sharding import assign_shards
 from spendscope.llm.simhash import near_components, simhash
+from spendscope.llm.texts import ascii_lower
 from spendscope.llm.token_counts import token_counter
 from spendscope.llm.url_filter import url_decider
 from spendscope.session import materialize
@@ -144,3 +146,24 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     counted = docs.select("doc_id", n_bytes.alias("n_bytes"), count(F.col("text")).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The place of every document in a hash tree over all, and whether its text is still the one that was hashed.
+
+    To show that a changed text is noticed, a third of the documents is checked with its letters A-Z lower-cased.
+    """
+    docs = _table(spark, source_dir, "documents")
+    head = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaf = row_hash(*head, F.col("text"))
+    seen = F.when(changed, row_hash(*head, ascii_lower(F.col("text")))).otherwise(leaf)
+    rows = docs.select("doc_id", "lang", leaf.alias("leaf"), seen.alias("seen"))
+    return (
+        prove_rows(rows, "leaf", "lang", "doc_id")
+        .withColumn("folded_root", folded_root(F.col("seen"), F.col("steps")))
+        .select(
+            "doc_id", "leaf", "subroot", "root", proof_hash(F.col("steps")).alias("proof_sha256"), "folded_root",
+            (F.col("folded_root") == F.col("root")).alias("verified"),
+        )
+    )
