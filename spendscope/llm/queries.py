@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from spendscope.llm.decontamination import find_benchmark_spans
 from spendscope.llm.exact_dedup import label_copies, normal_text
+from spendscope.llm.hard_negatives import mine_negatives, whole_numbers
 from spendscope.llm.language_model import text_score, train
 from spendscope.llm.merkle import folded_root, proof_hash, prove_rows, row_hash
 from spendscope.llm.packing import pack_documents
 from spendscope.llm.personal_data import KINDS, personal_spans, train_tagger
 from spendscope.llm.quality import quality_score, train_quality
+from spendscope.llm.set_sketch import similar_components
 from spendscope.llm.sharding import assign_shards
 from spendscope.llm.simhash import near_components, simhash
 from spendscope.llm.texts import ascii_lower
@@ -167,3 +169,22 @@ def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
             (F.col("folded_root") == F.col("root")).alias("verified"),
         )
     )
+
+
+def hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every 50th vector and its five nearest of the same label, the three hardest negatives.
+
+    So that some labels are wrong, as in real data, every seventh vector first takes the next label.
+    """
+    rows = _table(spark, source_dir, "embeddings").select(
+        "vec_id",
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        whole_numbers(F.col("embedding"), 256).alias("vector"),
+    )
+    return mine_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of every document over texts that share four fifths of their word pairs; one of each group is kept."""
+    found = similar_components(_table(spark, source_dir, "documents"), width=2, least=80)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
