@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from spendscope.llm.texts import byte_batches
+from spendscope.llm.texts import Memory, byte_batches
 
-_REMEMBERED = 1 << 19
+_REMEMBERED_BYTES = 5 << 27
+_TOGETHER = 200
 _BLOCK_TOKENS = 1 << 20
 _MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -29,9 +30,13 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._ids: dict[bytes, bytes] = {}
+        # Lower-case ASCII letters need no normalising, which takes longer than the encoding itself.
+        self._plain = Tokenizer(self._tokenizer.model)
+        self._plain.pre_tokenizer = WhitespaceSplit()
+        self._memory = Memory(_REMEMBERED_BYTES)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
@@ -39,43 +44,56 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         # Special tokens count only as written, so their words keep upper case for the tokenizer to see.
         texts = [(text if b"<|" in text else text.lower()).split() for text in texts]
-        if len(self._ids) > _REMEMBERED:
-            self._ids = {}
-        self._learn(set(chain.from_iterable(texts)).difference(self._ids))
-        return [b"".join(map(self._ids.__getitem__, words)) for words in texts]
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Most words are letters with punctuation behind, which the tokenizer encodes apart."""
-        tails, plain, other = {}, set(), []
-        for word in words:
-            stem = word.rstrip(_MARKS)
-            if stem.decode().isalpha():
-                tails[word] = stem, word[len(stem) :]
-                if stem not in self._ids:
-                    plain.add(stem)
-            else:
-                other.append(word)
-        known = {tail for _, tail in tails.values() if tail}.difference(self._ids)
-        other += known.difference(other)
-        stems = list(plain)
-        for start in range(0, len(stems), 1000):
-            other += self._learn_together(stems[start : start + 1000])
-        encoded = self._tokenizer.encode_batch_fast([word.decode() for word in other], add_special_tokens=False)
-        self._ids.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(other, encoded, strict=True))
-        for word, (stem, tail) in tails.items():
-            if tail:
-                self._ids[word] = self._ids[stem] + self._ids[tail]
-
-    def _learn_together(self, stems: list[bytes]) -> list[bytes]:
-        """Encodes letters-only words in one go; returns them if their ends can't be told apart."""
-        (one,) = self._tokenizer.encode_batch_fast([b" ".join(stems).decode()], add_special_tokens=False)
+        self._memory.make_room()
+        known = self._memory.known
+        found = [list(map(known.get, words)) for words in texts]
+        gaps = [[n for n, ids in enumerate(own) if ids is None] for own in found]
+        new = self._memory.unknown({words[n] for words, own in zip(texts, gaps, strict=True) for n in own})
+        if new:
+            self._learn(list(new))
+        for words, ids, own in zip(texts, found, gaps, strict=True):
+            for n in own:
+                ids[n] = known[words[n]]
+        return list(map(b"".join, found))
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Punctuation behind a letter or digit is encoded apart, as the tokenizer does."""
+        heads = list(map(_head, words))
+        tails = [word[len(head) :] for word, head in zip(words, heads, strict=True)]
+        new = self._memory.unknown(set(heads).union(filter(None, tails)))
+        ascii_letters = [part for part in new if part.isalpha() and part.islower()]
+        letters = [part for part in new.difference(ascii_letters) if part.decode().lower().isalpha()]
+        for tokenizer, own in ((self._plain, ascii_letters), (self._tokenizer, letters)):
+            for start in range(0, len(own), _TOGETHER):
+                self._learn_together(own[start : start + _TOGETHER], tokenizer)
+        self._learn_apart(list(new.difference(ascii_letters, letters)))
+        ids, longer = self._memory.known, [n for n, tail in enumerate(tails) if tail]
+        self._memory.learn([words[n] for n in longer], [ids[heads[n]] + ids[tails[n]] for n in longer])
+
+    def _learn_apart(self, words: list[bytes]) -> None:
+        encoded = self._tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        self._memory.learn(words, [np.array(one.ids, "<u4").tobytes() for one in encoded])
+
+    def _learn_together(self, words: list[bytes], tokenizer) -> None:
+        """Encodes letters-only words in one go, unless their ends can't be told apart."""
+        (one,) = tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
         ids = np.array(one.ids, "<u4")
         stops = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(stops) != len(stems):
-            return stems
+        if len(stops) != len(words):
+            return self._learn_apart(words)
         raw, stops = ids.tobytes(), [0, *(4 * stops).tolist()]
-        self._ids.update((stem, raw[a:b]) for stem, a, b in zip(stems, stops, stops[1:], strict=False))
-        return []
+        self._memory.learn(words, [raw[a:b] for a, b in zip(stops, stops[1:], strict=False)])
+
+
+def _head(word: bytes) -> bytes:
+    """The word without ASCII punctuation that follows a letter or digit.
+
+    What counts is the last character in lower case, where a letter can become a letter and a mark.
+    Special tokens stay whole.
+    """
+    head = word if b"<|" in word else word.rstrip(_MARKS)
+    last = head[-1:]
+    return head if last.isalnum() or last > b"\x7F" and head.decode()[-1].lower()[-1].isalnum() else word
 
 
 @lru_cache(maxsize=2)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_ENTRY_BYTES = 160
+
+
+class Memory:
+    """What is known of pieces of text, within about ``max_bytes``; pieces not used lately are forgotten first."""
+
+    def __init__(self, max_bytes: int) -> None:
+        self.known: dict = {}
+        self._before: dict = {}
+        self._most, self._size = max_bytes // 2, 0
+
+    def make_room(self) -> None:
+        """Forgets what was not asked for since the memory was last half full, if it is so again."""
+        if self._size > self._most:
+            self._before, self.known, self._size = self.known, {}, 0
+
+    def unknown(self, pieces: set) -> set:
+        """Those of ``pieces`` that are not remembered. All others are in ``known`` until room is made."""
+        new = pieces.difference(self.known)
+        if self._before:
+            again = list(new.intersection(self._before))
+            self.learn(again, map(self._before.__getitem__, again))
+            new.difference_update(again)
+        return new
+
+    def learn(self, pieces: Sequence, values: Iterable) -> None:
+        self.known.update(zip(pieces, values, strict=True))
+        self._size += _ENTRY_BYTES * len(pieces) + sum(map(len, pieces))
 
 
 def ascii_lower(text: Column) -> Column:

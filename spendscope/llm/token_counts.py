@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm.texts import byte_batches
+from spendscope.llm.texts import Memory, byte_batches
 
 # The white space of the tokenizer's own split pattern.
 _SPACE = "\t-\r " + "".join(
@@ -21,7 +21,7 @@ _SPACE = "\t-\r " + "".join(
 # The tokenizer never joins a character with white space that follows it, and what it does
 # from there on depends only on what comes later. Such places are therefore safe to cut at.
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_REMEMBERED = 1 << 20
+_REMEMBERED_BYTES = 1 << 28
 
 
 class PieceCounter:
@@ -32,16 +32,15 @@ class PieceCounter:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._lengths: dict[str, int] = {}
+        self._lengths = Memory(_REMEMBERED_BYTES)
 
     def count(self, texts: list[str]) -> list[int]:
         pieces = [_PIECE.findall(text) for text in texts]
-        if len(self._lengths) > _REMEMBERED:
-            self._lengths = {}
-        new = list(set(chain.from_iterable(pieces)).difference(self._lengths))
+        self._lengths.make_room()
+        new = list(self._lengths.unknown(set(chain.from_iterable(pieces))))
         encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._lengths.update(zip(new, map(len, encoded), strict=True))
-        return [sum(map(self._lengths.__getitem__, own)) for own in pieces]
+        self._lengths.learn(new, map(len, encoded))
+        return [sum(map(self._lengths.known.__getitem__, own)) for own in pieces]
 
 
 @lru_cache(maxsize=2)
