@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import mmap
+import shutil
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -26,20 +28,21 @@ def write_array(folder: str, array: np.ndarray) -> str:
 
 
 def map_array(address: str, dtype: str, width: int = 0) -> np.ndarray:
-    """Maps a written array; one from a store that isn't mounted is first copied to an unnamed local file."""
+    """Maps a written array; one from a store that isn't mounted is first copied to an unnamed local file.
+
+    No file stays open, so the limit of open files doesn't bound the number of arrays.
+    """
     store, path = fs.FileSystem.from_uri(address)
-    size = store.get_file_info(path).size
     shape = (-1, width) if width else (-1,)
-    if not size:
+    if not store.get_file_info(path).size:
         return np.zeros(0, dtype).reshape(shape)
-    if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(path, dtype, "r").reshape(shape)
-    copy = tempfile.TemporaryFile()
-    with store.open_input_stream(path) as file:
-        while chunk := file.read(1 << 24):
-            copy.write(chunk)
-    copy.flush()
-    return np.memmap(copy, dtype, "r").reshape(shape)
+    with open(path, "rb") if isinstance(store, fs.LocalFileSystem) else tempfile.TemporaryFile() as file:
+        if not isinstance(store, fs.LocalFileSystem):
+            with store.open_input_stream(path) as source:
+                shutil.copyfileobj(source, file, 1 << 24)
+            file.flush()
+        mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
+    return np.frombuffer(mapped, dtype).reshape(shape)
 
 
 def to_planes(array: np.ndarray) -> bytes:

@@ -1,8 +1,7 @@
-"""An interpolated modified Kneser-Ney trigram model, counted in Spark and mapped by its workers."""
+"""An interpolated modified Kneser-Ney bigram model, counted in Spark and mapped by its workers."""
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,20 +15,18 @@ from pyspark.sql import functions as F
 
 from spendscope.llm.array_files import from_planes, map_array, summed, to_planes, write_array
 from spendscope.llm.texts import byte_batches
-from spendscope.session import new_run_dir
+from spendscope.session import materialize, new_run_dir
 
 # Stands at both ends of a text. No word is empty, so none is mistaken for it.
 END = b""
 _BUCKET_BYTES = 1 << 26
+_MOST_BITS = 13
 _PENDING = 1 << 21
 _REMEMBERED = 1 << 18
 _COUNTED = 1 << 19
 # Multiplying by an odd number mixes a pair of word numbers without ever mapping two pairs to one hash.
 _MIX = 0x9E3779B97F4A7C15
 _UNMIX = pow(_MIX, -1, 1 << 64)
-_LOW = np.uint64(0xFFFFFFFF)
-# Stands for the word before the end that a text follows, as nothing before a text counts. No word has this number.
-_NOTHING = 0xFFFFFFFF
 _BLOCK = "bucket int, keys binary, counts binary"
 SCORE = "struct<n_tokens:long,n_known:long,base_score:double,score:double>"
 
@@ -45,30 +42,30 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
-def _blocks(hashes: np.ndarray, bits: int, **arrays: np.ndarray) -> pa.RecordBatch:
-    """Arrays side by side as one row for each bucket, which is given by the top bits of the hash."""
-    buckets = (hashes >> np.uint64(64 - bits)).astype(np.int32)
+def _blocks(keys: np.ndarray, counts: np.ndarray, hashes: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Summed keys as one row for each bucket, which is given by the top bits of the hash."""
+    buckets = (hashes >> np.uint64(64 - bits)).astype(np.int32) if bits else np.zeros(len(keys), np.int32)
     order = np.argsort(buckets, kind="stable")
-    buckets = buckets[order]
-    starts = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]]) if len(buckets) else np.zeros(0, np.int64)
-    parts = [order[a:b] for a, b in zip(starts, [*starts[1:], len(buckets)], strict=True)]
-    planes = {name: pa.array([to_planes(own[part]) for part in parts], pa.binary()) for name, own in arrays.items()}
-    return pa.record_batch({"bucket": buckets[starts], **planes})
+    buckets, keys, counts = buckets[order], keys[order], counts[order].astype("<u8")
+    starts = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)], strict=True)]
+    return pa.record_batch(
+        {
+            "bucket": buckets[starts],
+            "keys": pa.array([to_planes(keys[part]) for part in parts], pa.binary()),
+            "counts": pa.array([to_planes(counts[part]) for part in parts], pa.binary()),
+        }
+    )
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Addresses of sorted hash arrays, split by the top ``bits`` of the hash, and arrays beside them.
-
-    Without ``values``, the counts lie in the files of the hashes (see :func:`_write_counts`),
-    which have ``kinds`` different rows of them.
-    """
+    """Addresses of sorted hash arrays, split by the top ``bits`` of the hash, and arrays beside them."""
 
     bits: int
     hashes: tuple[str, ...]
     values: tuple[str, ...]
     sizes: tuple[int, ...]
-    kinds: tuple[int, ...] = ()
 
     def find(self, wanted: np.ndarray, arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """For each hash its bucket, and its place there or -1. ``arrays`` are the mapped hashes."""
@@ -97,24 +94,17 @@ def _discounts(counts: list[int]) -> np.ndarray:
 class LanguageModel:
     """Addresses and totals of a trained model.
 
-    ``words`` has the hashes and counts of words. ``follows`` has beside them how
-    many different words follow each one 1, 2 and more times, how often any does,
-    and how many precede it. ``pairs`` has the hashes of bigrams, how often each
-    occurs, how often any word follows it, and how many different ones do so 1, 2
-    and more times. ``triples`` has the hashes and counts of trigrams.
-
-    But for ``words`` and ``triples``, an n-gram occurs as often as different words
-    precede it, or, at the start of a text, as often as texts start with it.
+    ``words`` has the hashes and counts of words, ``follows`` beside them how many
+    different words follow each one 1, 2 and more times, and precede it. ``pairs``
+    has the hashes and counts of bigrams.
     """
 
     words: Shards
     follows: tuple[str, ...]
     pairs: Shards
-    triples: Shards
     n_tokens: int
     n_words: int
     n_pairs: int
-    triple_counts: tuple[int, ...]
     pair_counts: tuple[int, ...]
     preceded_counts: tuple[int, ...]
 
@@ -125,46 +115,6 @@ def _manifest(rows: list, bits: int) -> Shards:
     return Shards(bits, get("hashes", ""), get("values", ""), get("size", 0))
 
 
-def _counted(made: list[dict], bits: int) -> Shards:
-    found = {one["bucket"]: one for one in made}
-    get = lambda name, other: tuple(found[n][name] if n in found else other for n in range(1 << bits))
-    return Shards(bits, get("address", ""), (), get("size", 0), get("kinds", 0))
-
-
-def _write_counts(folder: str, hashes: np.ndarray, rows: np.ndarray) -> dict:
-    """Writes hashes and a row of counts for each to one file: all hashes, each different row once, then their numbers."""
-    order = np.lexsort(rows.T)
-    ordered = rows[order]
-    new = np.r_[True, (ordered[1:] != ordered[:-1]).any(axis=1)][: len(rows)]
-    number = np.zeros(len(rows), np.min_scalar_type(max(int(new.sum()) - 1, 0)))
-    number[order] = np.cumsum(new) - 1
-    parts = hashes.astype("<u8"), ordered[new].astype("<u8"), number.astype(number.dtype.newbyteorder("<"))
-    address = write_array(folder, np.concatenate([part.reshape(-1).view(np.uint8) for part in parts]))
-    return {"address": address, "size": len(hashes), "kinds": int(new.sum())}
-
-
-class _Counts:
-    """Looks up the rows of ``width`` counts of n-grams by their hashes; unknown ones have zeros."""
-
-    def __init__(self, shards: Shards, width: int) -> None:
-        self._shards, self._width = shards, width
-        self._hashes, self._rows, self._numbers = [], [], []
-        for address, size, kinds in zip(shards.hashes, shards.sizes, shards.kinds, strict=True):
-            data = map_array(address, "u1") if size else np.zeros(0, np.uint8)
-            rows, numbers = 8 * size, 8 * (size + kinds * width)
-            self._hashes.append(data[:rows].view("<u8"))
-            self._rows.append(np.array(data[rows:numbers]).view("<u8").astype(np.int64).reshape(-1, width))
-            self._numbers.append(data[numbers:].view(f"<u{(len(data) - numbers) // size}" if size else "u1"))
-
-    def find(self, wanted: np.ndarray) -> np.ndarray:
-        found = np.zeros((len(wanted), self._width), np.int64)
-        bucket, place = self._shards.find(wanted, self._hashes)
-        for n in np.unique(bucket[place >= 0]):
-            own = (bucket == n) & (place >= 0)
-            found[own] = self._rows[n][self._numbers[n][place[own]]]
-        return found
-
-
 def _mapped(addresses: tuple[str, ...], dtype: str, width: int = 0) -> list[np.ndarray]:
     empty = np.zeros((0, width) if width else 0, dtype)
     return [map_array(address, dtype, width) if address else empty for address in addresses]
@@ -176,14 +126,14 @@ class _Words:
     def __init__(self, words: Shards, follows: tuple[str, ...] = ()) -> None:
         self._words = words
         self._hashes, self._counts = _mapped(words.hashes, "<u8"), _mapped(words.values, "<u8")
-        self._follows = _mapped(follows, "<u8", 5)
+        self._follows = _mapped(follows, "<u8", 4)
         self._starts = np.cumsum([0, *words.sizes])
         self._forget()
 
     def _forget(self) -> None:
         self._local: dict[bytes, int] = {}
         self.number, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.follows = np.zeros((0, 5), np.int64)
+        self.follows = np.zeros((0, 4), np.int64)
 
     def local(self, words: list[bytes]) -> np.ndarray:
         """Places of words in ``number`` (-1: unknown), ``count`` and ``follows``, valid until the next call."""
@@ -192,7 +142,7 @@ class _Words:
         new = list(set(words).difference(self._local))
         if new:
             bucket, place = self._words.find(_hashes(new), self._hashes)
-            count, follows = np.zeros(len(new), np.int64), np.zeros((len(new), 5), np.int64)
+            count, follows = np.zeros(len(new), np.int64), np.zeros((len(new), 4), np.int64)
             for n in np.unique(bucket[place >= 0]):
                 own = (bucket == n) & (place >= 0)
                 count[own] = self._counts[n][place[own]]
@@ -214,45 +164,26 @@ def _pairs(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return before.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64)
 
 
-def _triple_hashes(pairs: np.ndarray, last: np.ndarray, bits: int) -> np.ndarray:
-    """Hashes of trigrams, with the top ``bits`` of the hash of their first two words."""
-    top = pairs * np.uint64(_MIX)
-    mixed = top ^ top >> np.uint64(32)
-    for part in (last.astype(np.uint64), np.uint64(0)):
-        mixed = (mixed + part + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed ^= mixed >> np.uint64(31)
-    rest = np.uint64(64 - bits)
-    return top >> rest << rest | mixed >> np.uint64(bits)
-
-
-def _summed_triples(pairs: np.ndarray, last: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sorted distinct trigrams, as their first two words and the last, and the sum of the counts of each."""
-    order = np.lexsort((last, pairs))
-    pairs, last = pairs[order], last[order]
-    first = np.flatnonzero(np.r_[True, (pairs[1:] != pairs[:-1]) | (last[1:] != last[:-1])])
-    return pairs[first], last[first], np.add.reduceat(counts[order], first)
-
-
 def train(docs: DataFrame, text: str = "text") -> LanguageModel:
-    """Counts words, bigrams and trigrams of all texts and writes the model to the shared folder.
+    """Counts words and bigrams of all texts and writes the model to the shared folder.
 
     Tasks sum up what they count before it is shuffled, in blocks of sorted keys
-    dealt out by hash. So no frequent word gathers in one task, and the number of
-    blocks, not their size, grows with the corpus. Up to 4 billion distinct words
-    can be numbered. Null texts count as empty; no texts at all give a model that
+    dealt out by hash. So no frequent word gathers in one task. The number of
+    blocks grows with the corpus up to half a terabyte of text; from there on their
+    size does, so that a worker never maps more than 41,000 files. Up to 4 billion
+    distinct words can be numbered. Null texts count as empty; no texts at all give a model that
     knows no word.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "language_model")
     texts = docs.select(F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(3, (size // _BUCKET_BYTES).bit_length())
+    bits = min(max(3, (size // _BUCKET_BYTES).bit_length()), _MOST_BITS)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block() -> pa.RecordBatch:
             hashes = _hashes(list(counted))
-            counts = np.fromiter(counted.values(), "<u8", len(counted))
-            return _blocks(hashes, bits, keys=hashes, counts=counts)
+            return _blocks(hashes, np.fromiter(counted.values(), np.int64, len(counted)), hashes, bits)
 
         counted: Counter[bytes] = Counter()
         for batch in batches:
@@ -267,7 +198,7 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
 
     def merge_words(blocks: pd.DataFrame) -> pd.DataFrame:
         hashes, counts = summed(from_planes(blocks["keys"], "<u8"), from_planes(blocks["counts"], "<u8"))
-        paths = write_array(folder, hashes), write_array(folder, counts)
+        paths = write_array(folder, hashes), write_array(folder, counts.astype("<u8"))
         return pd.DataFrame([(blocks["bucket"].iloc[0], *paths, len(hashes), counts.sum(dtype=np.int64))])
 
     merged = "bucket int, hashes string, values string, size long, total long"
@@ -277,14 +208,10 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
     if starts[-1] >= 1 << 32:
         raise ValueError("more than 4 billion distinct words")
 
-    # There are several times more trigrams than words.
-    fine = bits + 2
-
-    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block() -> pa.RecordBatch:
-            pairs, last = (np.concatenate(own) for own in zip(*pending, strict=True))
-            pairs, last, counts = _summed_triples(pairs, last, np.ones(len(last), "<u8"))
-            return _blocks(pairs * np.uint64(_MIX), fine, keys=pairs, last=last, counts=counts)
+            keys, counts = np.unique(np.concatenate(pending), return_counts=True)
+            return _blocks(keys, counts, keys * np.uint64(_MIX), bits)
 
         known, pending = _held(_Words, words), []
         for batch in batches:
@@ -293,107 +220,71 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
                 run = [END, *(token for one in part for token in tokens(one))]
                 local = known.local(run)
                 number = known.number[local]
-                before = np.where(number[:-1] == number[0], _NOTHING, np.r_[_NOTHING, number[:-2]])
-                pending.append((_pairs(before, number[:-1]), number[1:].astype("<u4")))
-                if sum(len(last) for _, last in pending) > _PENDING:
+                pending.append(_pairs(number[:-1], number[1:]))
+                if sum(map(len, pending)) > _PENDING:
                     yield block()
                     pending = []
         if pending:
             yield block()
 
-    # What a step has written is listed as JSON in "made", and handed on by the steps after it.
-    def merge_triples(blocks: pd.DataFrame) -> pd.DataFrame:
-        bucket = int(blocks["bucket"].iloc[0])
-        columns = zip(("keys", "last", "counts"), ("<u8", "<u4", "<u8"), strict=True)
-        pairs, last, counts = _summed_triples(*(from_planes(blocks[name], dtype) for name, dtype in columns))
-        within = pairs >> np.uint64(32) != _NOTHING
-        ends, often = _pairs(pairs & _LOW, last), np.where(within, np.uint64(1), counts)
-        ends, often = summed(ends, often)
-        sent = _blocks(ends * np.uint64(_MIX), fine, keys=ends, counts=often).to_pandas()
-
-        pairs, last, counts = pairs[within], last[within], counts[within]
-        hashes = _triple_hashes(pairs, last, fine)
-        order = np.argsort(hashes)
-        made = _write_counts(folder, hashes[order], counts[order, None])
-        made |= {"of": "triples", "bucket": bucket, "often": [int((counts == n).sum()) for n in (1, 2, 3, 4)]}
-        # How often any word follows two others, and how many different ones do so 1, 2 and more times.
-        kinds = [counts, *((np.minimum(counts, 3) == n).astype("<u8") for n in (1, 2, 3))]
-        sums = [summed(pairs, kind) for kind in kinds]
-        follows = to_planes(np.concatenate([own for _, own in sums]))
-        own = pd.DataFrame({"bucket": [bucket], "pairs": [to_planes(sums[0][0])], "follows": [follows], "made": [json.dumps(made)]})
-        return pd.concat([own, sent]).reindex(columns=["bucket", "keys", "counts", "pairs", "follows", "made"])
-
     def merge_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
-        bucket = int(blocks["bucket"].iloc[0])
-        sent, own = blocks[blocks["keys"].notna()], blocks[blocks["pairs"].notna()]
-        hashes, counts = summed(from_planes(sent["keys"], "<u8") * np.uint64(_MIX), from_planes(sent["counts"], "<u8"))
-        rows = np.zeros((len(hashes), 5), "<u8")
-        rows[:, 0] = counts
-        place = np.searchsorted(hashes, from_planes(own["pairs"], "<u8") * np.uint64(_MIX))
-        rows[place, 1:] = from_planes(own["follows"], "<u8").reshape(4, -1).T
-        made = _write_counts(folder, hashes, rows)
-        made |= {"of": "pairs", "bucket": bucket, "often": [int((counts == n).sum()) for n in (1, 2, 3, 4)]}
-        listed = [(bucket >> 2, None, None, one) for one in [json.dumps(made), *own["made"]]]
-        # How often each word has followers seen 1, 2 and more times or any, and how many words precede it.
-        keys, one = hashes * np.uint64(_UNMIX), np.ones(len(hashes), "<u8")
-        before, word = keys >> np.uint64(32), keys & _LOW
-        kinds = [(before, np.minimum(counts, 3) - np.uint64(1), one), (before, 3, counts), (word, 4, one)]
-        slots = np.concatenate([own * np.uint64(5) + np.asarray(kind, np.uint64) for own, kind, _ in kinds])
-        slots, sums = summed(slots, np.concatenate([values for *_, values in kinds]))
-        cuts = np.searchsorted(slots, (starts * 5).astype(np.uint64))
+        keys = from_planes(blocks["keys"], "<u8") * np.uint64(_MIX)
+        hashes, counts = summed(keys, from_planes(blocks["counts"], "<u8"))
+        paths = write_array(folder, hashes), write_array(folder, counts.astype("<u8"))
+        bucket = blocks["bucket"].iloc[0]
+        often = [int((counts == n).sum()) for n in (1, 2, 3, 4)]
+        rows = [(bucket, *paths, len(hashes), often, None, None, None)]
+        keys = hashes * np.uint64(_UNMIX)
+        # How often each word has followers seen 1, 2 and more times, and how many words precede it.
+        kinds = [(keys >> np.uint64(32), np.minimum(counts, 3) - 1), (keys & np.uint64(0xFFFFFFFF), 3)]
+        slots = np.concatenate([word * np.uint64(4) + np.asarray(kind, np.uint64) for word, kind in kinds])
+        slots, sums = np.unique(slots, return_counts=True)
+        cuts = np.searchsorted(slots, (starts * 4).astype(np.uint64))
         for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
             if a < b:
-                listed.append((n, to_planes(slots[a:b]), to_planes(sums[a:b]), None))
-        return pd.DataFrame(listed, columns=["bucket", "keys", "counts", "made"])
-
-    def merge_follows(blocks: pd.DataFrame) -> pd.DataFrame:
-        bucket, sent = int(blocks["bucket"].iloc[0]), blocks[blocks["keys"].notna()]
-        slots, sums = summed(from_planes(sent["keys"], "<u8"), from_planes(sent["counts"], "<u8"))
-        table = np.zeros((words.sizes[bucket], 5), "<u8")
-        table.ravel()[(slots - np.uint64(5 * starts[bucket])).astype(np.int64)] = sums
-        made = {"of": "follows", "bucket": bucket, "often": [int((table[:, 4] == n).sum()) for n in (1, 2, 3, 4)]}
-        made["address"] = write_array(folder, table) if len(table) else ""
-        return pd.DataFrame({"made": [json.dumps(made), *blocks["made"].dropna()]})
-
-    counted = texts.mapInArrow(count_triples, "bucket int, keys binary, last binary, counts binary").groupBy("bucket")
-    counted = counted.applyInPandas(merge_triples, f"{_BLOCK}, pairs binary, follows binary, made string").groupBy("bucket")
-    counted = counted.applyInPandas(merge_pairs, f"{_BLOCK}, made string").groupBy("bucket")
-    made = [json.loads(row["made"]) for row in counted.applyInPandas(merge_follows, "made string").collect()]
-    triples, pairs, follows = ([one for one in made if one["of"] == kind] for kind in ("triples", "pairs", "follows"))
-    addresses = {one["bucket"]: one["address"] for one in follows}
-    often = lambda rows: tuple(sum(one["often"][n] for one in rows) for n in range(4))
+                own = to_planes(slots[a:b]), to_planes(sums[a:b].astype("<u8"))
+                rows.append((None, None, None, None, None, n, *own))
+        return pd.DataFrame(rows, columns=["bucket", "hashes", "values", "size", "often", "words", "keys", "counts"])
+
+    merged = (
+        "bucket int, hashes string, values string, size long, often array<long>, words int, keys binary, counts binary"
+    )
+    blocks = texts.mapInArrow(count_pairs, _BLOCK).groupBy("bucket").applyInPandas(merge_pairs, merged)
+    blocks = materialize(blocks, "bigrams")
+
+    def merge_follows(own: pd.DataFrame) -> pd.DataFrame:
+        bucket = int(own["words"].iloc[0])
+        slots, sums = summed(from_planes(own["keys"], "<u8"), from_planes(own["counts"], "<u8"))
+        table = np.zeros((words.sizes[bucket], 4), "<u8")
+        table.ravel()[(slots - np.uint64(4 * starts[bucket])).astype(np.int64)] = sums
+        often = [int((table[:, 3] == n).sum()) for n in (1, 2, 3, 4)]
+        return pd.DataFrame([(bucket, write_array(folder, table), often)])
+
+    pair_rows = blocks.where("bucket is not null").select("bucket", "hashes", "values", "size", "often").collect()
+    follows = blocks.where("words is not null").select("words", "keys", "counts").groupBy("words")
+    follow_rows = follows.applyInPandas(merge_follows, "bucket int, address string, often array<long>").collect()
+    addresses = {row["bucket"]: row["address"] for row in follow_rows}
+    often = lambda rows: tuple(int(sum(row["often"][n] for row in rows)) for n in range(4))
     return LanguageModel(
         words=words,
         follows=tuple(addresses.get(n, "") for n in range(1 << bits)),
-        pairs=_counted(pairs, fine),
-        triples=_counted(triples, fine),
+        pairs=_manifest(pair_rows, bits),
         n_tokens=sum(row["total"] for row in word_rows),
         n_words=int(starts[-1]),
-        n_pairs=sum(one["size"] for one in pairs),
-        triple_counts=often(triples),
-        pair_counts=often(pairs),
-        preceded_counts=often(follows),
+        n_pairs=sum(row["size"] for row in pair_rows),
+        pair_counts=often(pair_rows),
+        preceded_counts=often(follow_rows),
     )
 
 
-def _interpolated(
-    counts: np.ndarray, totals: np.ndarray, follows: np.ndarray, cut: np.ndarray, shorter: np.ndarray
-) -> np.ndarray:
-    """Probabilities after a context, which gives what its followers' counts are cut by to the ``shorter`` context."""
-    total = np.maximum(totals, 1)
-    rest = np.where(totals > 0, follows @ cut[1:] / total, 1.0)
-    return (counts - cut[np.minimum(counts, 3)]) / total + rest * shorter
-
-
 class _Scorer:
     """Scores texts with the mapped arrays of a model."""
 
     def __init__(self, model: LanguageModel) -> None:
         self._model = model
         self._words = _Words(model.words, model.follows)
-        self._pairs, self._triples = _Counts(model.pairs, 5), _Counts(model.triples, 1)
-        counts = model.triple_counts, model.pair_counts, model.preceded_counts
-        self._top_cut, self._cut, self._low_cut = (_discounts(list(own)) for own in counts)
+        self._pair_hashes, self._pair_counts = _mapped(model.pairs.hashes, "<u8"), _mapped(model.pairs.values, "<u8")
+        self._cut, self._low_cut = _discounts(list(model.pair_counts)), _discounts(list(model.preceded_counts))
         one, two, *_ = model.preceded_counts
         more = model.n_words - one - two
         given_up = self._low_cut[1:] @ [one, two, more]
@@ -406,20 +297,19 @@ class _Scorer:
         count, number = words.count[local], words.number[local]
         base = np.log10((count[1:] + 1) / (model.n_tokens + model.n_words + 1))
 
-        preceded = words.follows[local[1:], 4]
+        preceded = words.follows[local[1:], 3]
         low = (preceded - self._low_cut[np.minimum(preceded, 3)]) / max(model.n_pairs, 1) + self._unseen
-        pairs, known = _pairs(number[:-1], number[1:]), (number[:-1] >= 0) & (number[1:] >= 0)
-        found = np.zeros((len(low), 5), np.int64)
-        found[known] = self._pairs.find(pairs[known] * np.uint64(_MIX))
-        middle = _interpolated(found[:, 0], words.follows[local[:-1], 3], words.follows[local[:-1], :3], self._cut, low)
-
-        # The first word of a text has only the end before it, which no word follows in a trigram.
-        before = np.r_[np.zeros((1, 5), np.int64), found[:-1]]
-        both = np.flatnonzero((before[:, 1] > 0) & (number[1:] >= 0))
-        together = np.zeros(len(low), np.int64)
-        hashes = _triple_hashes(pairs[both - 1], number[both + 1], model.triples.bits)
-        together[both] = self._triples.find(hashes)[:, 0]
-        score = np.log10(_interpolated(together, before[:, 1], before[:, 2:], self._top_cut, middle))
+        before = np.maximum(count[:-1], 1)
+        rest = np.where(count[:-1] > 0, words.follows[local[:-1], :3] @ self._cut[1:] / before, 1.0)
+        together = np.zeros(len(low))
+        both = np.flatnonzero((number[:-1] >= 0) & (number[1:] >= 0))
+        wanted = _pairs(number[both], number[both + 1]) * np.uint64(_MIX)
+        bucket, place = model.pairs.find(wanted, self._pair_hashes)
+        for n in np.unique(bucket[place >= 0]):
+            own = (bucket == n) & (place >= 0)
+            together[both[own]] = self._pair_counts[n][place[own]]
+        seen = (together - self._cut[np.minimum(together, 3).astype(int)]) / before
+        score = np.log10(seen + rest * low)
 
         lengths = np.array([len(run) for run in runs])
         first = np.cumsum(lengths) - lengths

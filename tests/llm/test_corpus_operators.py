@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendscope.llm import boosting, language_model, packing, personal_data, quality, segment_tagger
-from spendscope.llm.array_files import write_array
+from spendscope.llm.array_files import map_array, write_array
 from spendscope.llm.bk_tree import BKForest
 from spendscope.llm.components import components
 from spendscope.llm.decontamination import find_benchmark_spans
@@ -170,6 +170,24 @@ def test_packed_ids_are_those_of_the_tokenizer(docs, rows):
     assert pieces["length"].sum() > 64 * (pieces["sequence_id"].nunique() - 8)
 
 
+def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "_REMEMBERED_BYTES", 100_000)  # so that words are forgotten again and again
+    with open(f"{TOKENIZERS}/word_bpe_49k.json", encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    tokenizer, encoder = Tokenizer.from_str(tokenizer_json), packing.WordEncoder(tokenizer_json)
+    rng = random.Random(8)
+    parts = ["a", "Word", "it's", "'S", "\u0130", "é", "É", "e\u0301", "\u0301", "ß", "ǅ", "»", "«", "3", "½", "٣", ",", "...", "'", "-",
+             " ", " ", "\n", "\x1c", "\xa0", "\u3000", "日本", "<|endoftext|>", "<|EndOfText|>", "<|", "𝔸", "🙂"]
+    for _ in range(300):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20)]
+        texts += ["".join(chr(rng.choice([rng.randrange(1, 0x250), rng.randrange(0xE000, 0x1FFFF)])) for _ in range(9))]
+        found = encoder.encode([text.encode() for text in texts])
+        wanted = [one.ids for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [np.frombuffer(one, "<u4").tolist() for one in found] == wanted
+
+
 def test_token_counts_are_those_of_whole_texts(spark):
     from tokenizers import Tokenizer
 
@@ -251,50 +269,49 @@ def test_language_model_probabilities_add_up_to_one(spark):
     assert table.select(text_score(empty)(F.col("text")).alias("s")).first().s.n_known == 0
 
 
-def test_language_model_scores_equal_a_plain_count_of_trigrams(spark):
+def test_language_model_scores_equal_a_plain_count_of_bigrams(spark):
     rng = random.Random(9)
-    texts = [_text(rng, rng.randint(0, 9)) for _ in range(400)] + ["left same up", "right same down"] * 20
-    triples, pairs, words = Counter(), Counter(), Counter()
+    texts = [_text(rng, rng.randint(0, 9)) for _ in range(400)] + ["same up", "right down"] * 20
+    pairs, words = Counter(), Counter()
     for text in texts:
-        run = [None, "", *text.lower().split(), ""]
-        triples.update(zip(run, run[1:], run[2:]))
-        words.update(run[2:])
-    for (first, *pair), n in triples.items():
-        pairs[tuple(pair)] += n if first is None else 1
-    triples = {own: n for own, n in triples.items() if own[0] is not None}
+        run = ["", *text.lower().split(), ""]
+        pairs.update(zip(run, run[1:]))
+        words.update(run[1:])
     preceded = Counter(word for _, word in pairs)
 
     def cuts(counts):
         often = Counter(counts.values())
         return _discounts([often[n] for n in (1, 2, 3, 4)])
 
-    def probability(counts, cut, context, word, shorter):
-        after = {own[-1]: n for own, n in counts.items() if own[:-1] == context}
+    cut, low = cuts(pairs), cuts(preceded)
+    unseen = sum(low[min(n, 3)] for n in preceded.values()) / len(pairs) / (len(words) + 1)
+
+    def next_word(before, word):
+        shorter = (preceded[word] - low[min(preceded[word], 3)]) / len(pairs) + unseen
+        after = {own[1]: n for own, n in pairs.items() if own[0] == before}
         if not after:
             return shorter
         given_up = sum(cut[min(n, 3)] for n in after.values())
         own = after.get(word, 0)
         return (own - cut[min(own, 3)] + given_up * shorter) / sum(after.values())
 
-    top, middle, low = cuts(triples), cuts(pairs), cuts(preceded)
-    unseen = sum(low[min(n, 3)] for n in preceded.values()) / len(pairs) / (len(words) + 1)
-
-    def next_word(first, second, word):
-        shorter = (preceded[word] - low[min(preceded[word], 3)]) / len(pairs) + unseen
-        shorter = probability(pairs, middle, (second,), word, shorter)
-        return probability(triples, top, (first, second), word, shorter)
-
-    for context in [("left", "same"), (None, ""), ("", "left"), ("up", "same"), ("new", "new")]:
-        assert sum(next_word(*context, word) for word in [*words, "new"]) == pytest.approx(1)
-    tries = ["left same up", "left same down", "", "new", "up new left same", *texts[:40]]
+    for before in ["same", "", "up", "new"]:
+        assert sum(next_word(before, word) for word in [*words, "new"]) == pytest.approx(1)
+    tries = ["same up", "same down", "", "new", "up new left same", *texts[:40]]
     model = train(spark.createDataFrame([(text,) for text in texts], "text string"))
     table = spark.createDataFrame([(text,) for text in tries], "text string")
     scores = {row[0]: row[1].score for row in table.select("text", text_score(model)(F.col("text"))).collect()}
     for text in tries:
-        run = [None, "", *text.lower().split(), ""]
-        wanted = sum(np.log10(next_word(*own)) for own in zip(run, run[1:], run[2:]))
-        assert scores[text] == pytest.approx(wanted)
-    assert scores["left same up"] > scores["left same down"] + 0.5
+        run = ["", *text.lower().split(), ""]
+        assert scores[text] == pytest.approx(sum(np.log10(next_word(*own)) for own in zip(run, run[1:])))
+
+
+def test_mapped_arrays_leave_no_file_open(tmp_path):
+    address = write_array(f"file://{tmp_path}", np.arange(10))
+    before = len(os.listdir("/proc/self/fd"))
+    mapped = [map_array(address, "<i8", 5) for _ in range(100)]
+    assert len(os.listdir("/proc/self/fd")) == before
+    assert all((own == np.arange(10).reshape(2, 5)).all() for own in mapped)
 
 
 def test_words_may_occur_more_than_four_billion_times(tmp_path):
