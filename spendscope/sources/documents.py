@@ -9,11 +9,15 @@ versions and lines.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.schema import DOCUMENT_TYPE, HEADER_FIELDS, ITEM_FIELDS
 
+log = logging.getLogger(__name__)
+
 DOCUMENT_COLUMNS = HEADER_FIELDS + ["items", "feed_file", "feed_pos", "landed_at"]
 
 
@@ -33,8 +37,11 @@ def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole as UTF-8 text (one JSON object per file, which
     cannot be split), so parallelism comes from the number of files. Files in
     subfolders are read too, and a file's name is its path below ``path``. The
-    landing time is the file's modification time. A missing path fails.
+    landing time is the file's modification time. A missing path fails, and so do
+    files that Spark would pass over (see :func:`overlooked_files`).
     """
+    if overlooked := overlooked_files(spark, path):
+        raise ValueError(f"delivery files that are empty or have hidden names: {', '.join(overlooked)}")
     folder = f"{path.rstrip('/')}/".split("://")[-1]
     # Spark writes a space or percent sign in a path as %20 or %25, but leaves a plus sign.
     address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
@@ -45,20 +52,51 @@ def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def overlooked_files(spark: SparkSession, path: str) -> list[str]:
+    """Files below ``path`` that no scan returns: those without content, and those with hidden names.
+
+    Spark hides names that begin with a dot or underscore. Success marks and
+    checksums that writers leave beside their files are no deliveries. The files
+    are only listed one by one if the folder holds more than a scan would return.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    seen = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path").count()
+    if store.getContentSummary(root).getFileCount() == seen:
+        return []
+    found, files = [], store.listFiles(root, True)
+    start = len(store.getFileStatus(root).getPath().toString().rstrip("/")) + 1
+    while files.hasNext():
+        file = files.next()
+        name = file.getPath().toString()[start:]
+        last = name.rsplit("/", 1)[-1]
+        hidden = any(part[:1] == "." or (part[:1] == "_" and "=" not in part) for part in name.split("/"))
+        mark = last == "_SUCCESS" or (last.startswith(".") and last.endswith(".crc"))
+        if not mark and (hidden or not file.getLen()):
+            found.append(name)
+    return sorted(found)
+
+
 def read_order_envelopes(spark: SparkSession, path: str) -> DataFrame:
     """The raw delivery-file table at ``path``: file_name, landed_at, body."""
     return spark.read.parquet(path).select("file_name", "landed_at", "body")
 
 
 def conform_documents(docs: DataFrame) -> DataFrame:
-    """Fixes the document columns: missing fields become null, extras are dropped."""
+    """Fixes the document columns: missing fields become null with a warning, extras are dropped."""
     present = set(docs.columns)
+    for name in DOCUMENT_COLUMNS:
+        if name not in present:
+            log.warning("document column %s is missing; adding it as null", name)
     cols = []
     for name in HEADER_FIELDS + ["feed_file"]:
         cols.append(F.col(name).cast("string") if name in present else F.lit(None).cast("string").alias(name))
     if "items" in present:
         item_type = docs.schema["items"].dataType
         fields = set(item_type.elementType.fieldNames()) if hasattr(item_type, "elementType") else set()
+        for name in ITEM_FIELDS:
+            if name not in fields:
+                log.warning("item field %s is missing; adding it as null", name)
         if fields == set(ITEM_FIELDS):
             cols.append(F.col("items").cast(DOCUMENT_TYPE["items"].dataType).alias("items"))
         else:
@@ -90,40 +128,40 @@ _ORDER_TYPE = "struct<{}, items: array<struct<{}>>>".format(
 )
 
 
-def _only_object(schema: str) -> Column:
-    """The JSON object that the body consists of; null if anything else is in it.
+# The start of a body up to the colon after its first key.
+_FIRST_KEY = r'^\s*+\{\s*+"(?:[^"\\]|\\.)*+"\s*+:'
+# No key of a delivery is called this.
+_ORDERS = "the first value of this body"
+
 
-    Spark ignores what follows a complete object. Read as the list of all that the
-    body holds, such a rest is an error or a second element.
+def _first_value() -> Column:
+    """The array under the body's first key; null if there is none or if the body isn't one complete JSON object.
+
+    The first key gets a fixed name, so that only its value is parsed, however
+    large the others are. Spark ignores what follows a complete object. Read as the
+    list of all that the body holds, such a rest is an error or a second element.
     """
-    found = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{schema}>")
-    return F.get(F.get(F.filter(F.array(found), lambda values: F.size(values) == 1), F.lit(0)), F.lit(0))
+    key = F.regexp_extract("body", _FIRST_KEY, 0)
+    named = F.concat(F.lit(f'[{{"{_ORDERS}":'), F.substr("body", F.length(key) + 1), F.lit("]"))
+    found = F.from_json(F.when(key != "", named), f"array<struct<`{_ORDERS}`: array<variant>>>")
+    whole = F.get(F.filter(F.array(found), lambda values: F.size(values) == 1), F.lit(0))
+    return F.get(whole, F.lit(0))[_ORDERS]
 
 
 def envelope_documents(envelopes: DataFrame) -> DataFrame:
     """One document per order in each envelope body.
 
     The orders are the array under the body's first key in document order,
-    whatever the key is called. Each order is parsed into a variant of its own,
-    which keeps the exact written decimals of JSON numbers. feed_file is the file
-    name, feed_pos the order's index.
+    whatever the key is called and whatever keys follow. Each order is parsed into a
+    variant of its own, which keeps the exact written decimals of JSON numbers.
+    feed_file is the file name, feed_pos the order's index.
 
     A body that is cut off or isn't a JSON object, and one without an array as its
-    first value, fail the job with the file's name. So does a body above 128 MiB that
-    has other values than arrays beside its orders, as Spark can't hold it in one
-    variant. A null body has no orders.
+    first value, fail the job with the file's name. A null body has no orders.
     """
-    parsed = envelopes.select("file_name", "landed_at", "body", _only_object("map<string, array<variant>>").alias("_arrays"))
-    parsed = parsed.withColumn("_any", F.when(F.col("_arrays").isNull(), _only_object("map<string, variant>")))
-    first = parsed.select(
-        "file_name",
-        "landed_at",
-        F.get(F.map_values("_arrays"), F.lit(0)).alias("_orders"),
-        F.get(F.map_values("_any"), F.lit(0)).alias("_first"),
-        F.col("body").isNotNull().alias("_delivered"),
+    first = envelopes.select(
+        "file_name", "landed_at", _first_value().alias("_orders"), F.col("body").isNotNull().alias("_delivered")
     )
-    other = F.try_variant_get("_first", "$", "array<variant>")
-    first = first.withColumn("_orders", F.coalesce("_orders", other))
     without_orders = F.col("_delivered") & F.col("_orders").isNull()
     unreadable = F.raise_error(F.concat(F.lit("no readable JSON object of orders: "), F.col("file_name")))
     # The outer form keeps Spark from filtering empty arrays first, which would parse every body twice.

@@ -98,6 +98,46 @@ def test_envelope_files_from_storage(spark):
         read_envelope_files(spark, os.path.join(folder, "missing")).collect()
 
 
+def test_no_delivery_file_is_passed_over(spark):
+    from spendscope.sources.documents import read_envelope_files
+
+    folder = tempfile.mkdtemp(prefix="spendscope-json-")
+    os.makedirs(os.path.join(folder, "2024", "_late"))
+    write = lambda name, text: open(os.path.join(folder, name), "w", encoding="utf-8").write(text)
+    write("a.json", '{"data": []}'), write("_SUCCESS", ""), write(".a.json.crc", "x"), write("2024/part _1.json", '{"data": []}')
+    assert {row.file_name for row in read_envelope_files(spark, folder).collect()} == {"a.json", "2024/part _1.json"}
+    write("2024/empty.json", ""), write("_b.json", '{"data": []}'), write(".c.json", "{}"), write("2024/_late/d.json", "{}")
+    with pytest.raises(ValueError, match=r": \.c\.json, 2024/_late/d\.json, 2024/empty\.json, _b\.json$"):
+        read_envelope_files(spark, folder)
+
+
+def test_large_body_with_other_keys_behind_its_orders(spark):
+    from spendscope.sources.documents import envelope_documents, read_envelope_files
+
+    folder = tempfile.mkdtemp(prefix="spendscope-json-")
+    note = "n" * 4_000
+    order = '{"purchase_order_id": "%d", "items": [{"product_id": "A", "quantity": 12345678901.2345, "description": "%s"}]}'
+    n = (130 << 20) // len(note)
+    with open(os.path.join(folder, "large.json"), "w", encoding="utf-8") as file:
+        file.write('{ "a \\" key" : [')
+        file.write(",".join(order % (k, note) for k in range(n)))
+        file.write('], "count": 3, "next": {"purchase_orders": [null]}}')
+    docs = envelope_documents(read_envelope_files(spark, folder))
+    found = docs.agg(F.count("*"), F.max("feed_pos"), F.max(F.col("items")[0]["quantity"])).first()
+    assert tuple(found) == (n, n - 1, "12345678901.2345")
+
+
+@pytest.mark.parametrize("body", [
+    '{"data": [{}]', '{"data": [{}]} {}', '{"data": [{}]},{"data": []}', '{"count": 1, "data": []}', "[]", "", " ", "{}", '{"data": null}', "data",
+])
+def test_unreadable_bodies_fail_by_name(spark, body):
+    from tests.fixtures import envelope_frame
+    from spendscope.sources.documents import envelope_documents
+
+    with pytest.raises(Exception, match="orders: bad.json"):
+        envelope_documents(envelope_frame(spark, [body], ["bad.json"])).collect()
+
+
 def test_savings_download_reads_back_to_the_report(spark, sf001):
     from spendscope.operators import savings
     from spendscope.plans import inputs, jobs
