@@ -63,8 +63,8 @@ def parse_created_date(c: Column, formats: list[str] | None = None) -> Column:
 
     Any offset or Z is dropped before the cast. ``formats`` adds Spark datetime
     patterns (such as ``dd.MM.yyyy``) tried, in order, for text that is not
-    ISO 8601. Null or blank text gives null; any other text that does not
-    parse raises an error when the row is evaluated, which fails the job.
+    ISO 8601. Null or empty text gives null; any other text that does not
+    parse, white space included, raises an error when the row is evaluated, which fails the job.
     """
     text = F.trim(c, F.lit(WHITESPACE))
     # A zone sign can only follow the date (after character 10); drop the zone before casting.
@@ -78,7 +78,7 @@ def parse_created_date(c: Column, formats: list[str] | None = None) -> Column:
     if formats:
         parsed = F.coalesce(parsed, *[F.try_to_timestamp(text, F.lit(f)).cast("timestamp_ntz") for f in formats])
     return (
-        F.when(c.isNull() | (text == ""), F.lit(None).cast("timestamp_ntz"))
+        F.when(c.isNull() | (c == ""), F.lit(None).cast("timestamp_ntz"))
         .when(parsed.isNotNull(), parsed)
         .otherwise(F.raise_error(F.concat(F.lit("unparseable created_date: "), c)))
         .cast("timestamp_ntz")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from spendscope.functions import month_text, plain_mean, sum0
 from spendscope.operators.running import running_totals
-from spendscope.operators.savings import best_supplier
+from spendscope.operators.savings import first_at_best
+from spendscope.session import materialize
 
 SUMMARY_COLUMNS = [
     "product_id",
@@ -25,16 +26,33 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def _summary_exact(lines: DataFrame) -> DataFrame:
+def _groups(lines: DataFrame) -> DataFrame:
+    """What the reports need of each SKU, description, supplier and month, with the first line at the lowest price."""
+    price = "unit_price"
+    return (
+        lines.where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "description", "supplier_id", month_text(F.col("created_date")).alias("month"))
+        .agg(
+            F.sum("quantity").alias("quantity"),
+            F.sum("net_value").alias("net_value"),
+            F.sum(price).alias("price_sum"),
+            F.count(price).alias("price_count"),
+            first_at_best().alias("best"),
+        )
+    )
+
+
+def _summary_exact(groups: DataFrame) -> DataFrame:
     """Per (product_id, description), both non-null; total_net_value kept in decimal."""
+    mean = F.try_divide(F.sum("price_sum").cast("double"), F.sum("price_count").cast("double"))
     return (
-        lines.where(F.col("product_id").isNotNull() & F.col("description").isNotNull())
+        groups.where(F.col("description").isNotNull())
         .groupBy("product_id", "description")
         .agg(
             sum0("quantity").alias("_qty"),
-            sum0("net_value").alias("_net"),
-            plain_mean("unit_price").alias("avg_unit_price"),
-            F.count_distinct(month_text(F.col("created_date"))).alias("purchase_frequency_months"),
+            sum0("net_value").cast("decimal(28,4)").alias("_net"),
+            mean.alias("avg_unit_price"),
+            F.count_distinct("month").alias("purchase_frequency_months"),
             F.count_distinct("supplier_id").alias("supplier_count"),
         )
     )
@@ -58,12 +76,12 @@ def _rank():
 
 def sku_summary(lines: DataFrame) -> DataFrame:
     """Quantity, spend, mean price, months with purchases and suppliers per SKU and description."""
-    return _summary_exact(lines).orderBy(*_rank()).select(*_summary_columns())
+    return _summary_exact(_groups(lines)).orderBy(*_rank()).select(*_summary_columns())
 
 
-def _pareto_exact(lines: DataFrame, cutoff_pct: float = 80) -> DataFrame:
+def _pareto_exact(groups: DataFrame, cutoff_pct: float = 80) -> DataFrame:
     """The summary with its running spend, total and the exact head flag."""
-    ran = running_totals(_summary_exact(lines), order_by=_rank(), values=["_net"], name="sku_pareto")
+    ran = running_totals(_summary_exact(groups), order_by=_rank(), values=["_net"], name="sku_pareto")
     running, total = F.col("_net_running"), F.col("_net_total")
     cutoff = F.lit(cutoff_pct).cast("decimal(10,4)")
     in_head = (
@@ -77,24 +95,28 @@ def _pareto_exact(lines: DataFrame, cutoff_pct: float = 80) -> DataFrame:
 
 def sku_pareto(lines: DataFrame) -> DataFrame:
     """The SKU summary with each row's cumulative share of spend, largest first."""
-    return _pareto_exact(lines).orderBy(*_rank()).select(*_summary_columns(), "cum_spend_pct")
+    return _pareto_exact(_groups(lines)).orderBy(*_rank()).select(*_summary_columns(), "cum_spend_pct")
 
 
-def _candidates(lines: DataFrame, min_months: int, cutoff_pct: float) -> DataFrame:
-    return _pareto_exact(lines, cutoff_pct).where(
+def _candidates(groups: DataFrame, min_months: int, cutoff_pct: float) -> DataFrame:
+    return _pareto_exact(groups, cutoff_pct).where(
         (F.col("purchase_frequency_months") >= min_months) & (F.col("supplier_count") > 1) & F.col("_in_head")
     )
 
 
 def contract_candidates(lines: DataFrame, min_months: int = 3, cutoff_pct: float = 80) -> DataFrame:
     """SKUs bought in at least ``min_months`` months, from several suppliers, inside the spend head."""
-    return _candidates(lines, min_months, cutoff_pct).orderBy(*_rank()).select(*_summary_columns(), "cum_spend_pct")
+    return _candidates(_groups(lines), min_months, cutoff_pct).orderBy(*_rank()).select(*_summary_columns(), "cum_spend_pct")
 
 
 def contract_recommendations(lines: DataFrame, min_months: int = 3, cutoff_pct: float = 80) -> DataFrame:
     """Contract candidates with their best-price supplier and estimated saving."""
-    cands = _candidates(lines, min_months, cutoff_pct).select(*_summary_columns())
-    best = best_supplier(lines)
+    groups = materialize(_groups(lines), "sku_groups")
+    cands = _candidates(groups, min_months, cutoff_pct).select(*_summary_columns())
+    best = groups.groupBy("product_id").agg(F.min("best").alias("best")).where("best is not null")
+    best = best.select(
+        "product_id", F.col("best.supplier_id").alias("recommended_supplier"), F.col("best.unit_price").cast("double").alias("best_price")
+    )
     saving = (F.col("avg_unit_price") - F.col("best_price")) * F.col("total_quantity")
     return (
         cands.join(best, "product_id", "inner")
@@ -120,10 +142,11 @@ def critical_suppliers(lines: DataFrame, cutoff_pct: float = 80) -> DataFrame:
     rows are per (product_id, description): a SKU whose two descriptions each
     have one different supplier gives four rows.
     """
-    pareto = _pareto_exact(lines, cutoff_pct)
+    groups = materialize(_groups(lines), "sku_groups")
+    pareto = _pareto_exact(groups, cutoff_pct)
     head = pareto.where(F.col("_in_head")).select("product_id").distinct()
     single = pareto.where(F.col("supplier_count") == 1).join(head, "product_id", "left_semi")
-    pairs = lines.where(F.col("product_id").isNotNull()).select("product_id", "supplier_id").distinct()
+    pairs = groups.select("product_id", "supplier_id").distinct()
     return (
         single.select("product_id", "description", "_net")
         .join(pairs, "product_id", "inner")

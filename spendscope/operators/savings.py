@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions import plain_mean, sum0
@@ -57,7 +57,8 @@ def line_savings(lines: DataFrame) -> DataFrame:
     )
 
 
-def _first_at_best():
+def first_at_best() -> Column:
+    """The first line (in line order) at the lowest price of a group; null if it has no price."""
     return F.min(
         F.when(
             F.col("unit_price").isNotNull(),
@@ -72,7 +73,7 @@ def best_supplier(lines: DataFrame) -> DataFrame:
         _with_sku(lines)
         .where(F.col("unit_price").isNotNull())
         .groupBy("product_id")
-        .agg(_first_at_best().alias("_best"))
+        .agg(first_at_best().alias("_best"))
         .select(
             "product_id",
             F.col("_best.supplier_id").alias("recommended_supplier"),
@@ -91,7 +92,7 @@ def savings_recommendations_all(lines: DataFrame) -> DataFrame:
         _with_sku(lines)
         .groupBy("product_id")
         .agg(
-            _first_at_best().alias("_best"),
+            first_at_best().alias("_best"),
             plain_mean("unit_price").alias("avg_unit_price"),
             sum0("quantity").alias("_qty"),
         )

@@ -16,6 +16,9 @@ _DOCUMENT_SOURCES = {
     "ingest_order_envelopes": "delivered",
     "streaming_envelope_ingest": "delivered",
     "latest_order_lines": "latest_landed",
+    "price_in_force": "latest_landed",
+    "order_fulfilment": "latest_landed",
+    "supplier_delivery": "latest_landed",
     "upsert_order_deliveries": "latest_all",
     "streaming_order_upsert": "latest_all",
 }
@@ -58,7 +61,7 @@ def _strip_comments(sql: str) -> str:
 
 
 def compose(name: str) -> str:
-    """Full SQL of report ``name`` over the views purchase_orders, order_envelopes, view_requests."""
+    """Full SQL of report ``name`` over the landed tables as views."""
     body = _strip_comments(_text(_SAME_AS.get(name, name)))
     prefix = (
         f"WITH documents AS ({_strip_comments(_documents(_DOCUMENT_SOURCES.get(name, 'landed')))}),\n"

@@ -23,7 +23,7 @@ typed AS (
              THEN TRY_CAST(regexp_replace(it.net_value, '^\s+|\s+$', '', 'g') AS DECIMAL(18,4)) END AS net_value,
         it.unit AS unit, purchase_order_id,
         CASE
-            WHEN created_date IS NULL OR created_text = '' THEN NULL
+            WHEN created_date IS NULL OR created_date = '' THEN NULL
             WHEN regexp_matches(created_text, '^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$')
                  AND TRY_CAST(CASE WHEN length(created_text) > 10
                                    THEN regexp_replace(created_text, '(Z|[+-]\d{2}(:?\d{2})?)$', '')

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.operators import changes, feeds, forecast, kpis, review, risk, savings, spend, versions
+from spendscope.operators import changes, deliveries, feeds, forecast, kpis, orders, review, risk, savings, spend, versions
 from spendscope.functions import sum0
 from spendscope.operators.lines import flatten_documents, write_line_table
 from spendscope.plans import inputs
@@ -69,13 +69,13 @@ def clean_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
     is_whole = F.coalesce(F.schema_of_variant(declared) == "BIGINT", F.lit(False))
     number = F.when(is_whole, F.try_variant_get(declared, "$", "long"))
     stated = delivered.select("file_name", F.when(number >= 0, number).alias("declared_count"))
-    orders = docs.groupBy(F.col("feed_file").alias("file_name")).agg(F.count(F.lit(1)).alias("order_count"))
+    order_counts = docs.groupBy(F.col("feed_file").alias("file_name")).agg(F.count(F.lit(1)).alias("order_count"))
     sums = lines.groupBy(F.col("feed_file").alias("file_name")).agg(
         F.count(F.lit(1)).alias("line_count"), *[sum0(name).alias(name) for name in ("quantity", "net_value")]
     )
     whole = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("order_count", "line_count")]
     return (
-        stated.join(orders, "file_name", "left")
+        stated.join(order_counts, "file_name", "left")
         .join(sums, "file_name", "left")
         .select(
             "file_name", whole[0], "declared_count", whole[1],
@@ -209,6 +209,33 @@ def possible_duplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame
     return review.possible_duplicate_orders(versions.latest_order_lines(inputs.landed_documents(spark, source_dir)))
 
 
+def price_in_force(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each line beside the last price paid for its SKU before it, to show what every price rise cost."""
+    return orders.price_in_force(inputs.latest_lines(spark, source_dir))
+
+
+def mergeable_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Small orders with one supplier for one plant within a week, which could have been a single order."""
+    return orders.mergeable_orders(inputs.latest_lines(spark, source_dir))
+
+
+def order_fulfilment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches what arrived to what was ordered, and writes received items that nobody ordered to a table of their own."""
+    received = deliveries.received_items(inputs.shipments(spark, source_dir))
+    run = new_run_dir(spark, "order_fulfilment")
+    deliveries.order_fulfilment(inputs.latest_lines(spark, source_dir), received).write.parquet(f"{run}/fulfilment")
+    fulfilment = spark.read.parquet(f"{run}/fulfilment")
+    deliveries.unordered_items(fulfilment, received).write.parquet(f"{run}/quarantine")
+    log.info("items without an order line: %s/quarantine", run)
+    return fulfilment
+
+
+def supplier_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each supplier takes from order to arrival, and what share of its shipments comes on time."""
+    latest = versions.latest_documents(inputs.landed_documents(spark, source_dir))
+    return deliveries.supplier_delivery(latest, inputs.shipments(spark, source_dir))
+
+
 def line_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gaps, rejected numbers and spelling variants in each column of the landed lines."""
     return review.line_quality(inputs.landed_documents(spark, source_dir))

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("purchase_orders", "order_envelopes", "view_requests")
+TABLES = ("purchase_orders", "order_envelopes", "view_requests", "shipments")
 
 
 def duck(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
