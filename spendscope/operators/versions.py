@@ -1,4 +1,4 @@
-"""Latest versions of purchase orders, and merging new deliveries into a line table.
+"""Latest versions of purchase orders.
 
 A purchase order can land several times: unchanged re-deliveries, corrections
 with a new status, and later versions in JSON delivery files. The version that
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.operators.lines import flatten_documents
-from spendscope.schema import LINES_NAMES
+
 
 def version_order():
     return [F.desc("landed_at"), F.desc("feed_file"), F.desc("feed_pos")]
@@ -23,83 +23,12 @@ def version_order():
 
 def latest_documents(docs: DataFrame) -> DataFrame:
     """The latest document of each purchase_order_id, plus every document without one."""
-    winners = _latest_heads(docs.where(F.col("purchase_order_id").isNotNull()))
+    newest = Window.partitionBy("purchase_order_id").orderBy(*version_order())
+    numbered = docs.where(F.col("purchase_order_id").isNotNull())
+    winners = numbered.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
     return winners.unionByName(docs.where(F.col("purchase_order_id").isNull()))
 
 
 def latest_order_lines(docs: DataFrame) -> DataFrame:
     """Typed lines of only the latest landed version of each order."""
     return flatten_documents(latest_documents(docs))
-
-
-# A line table that can take further deliveries keeps, per line, the landing
-# time of its document, and per order the key of the version it holds; an
-# order whose latest version has no items holds a version but no lines.
-STATE_LINE_COLUMNS = LINES_NAMES + ["landed_at"]
-HEAD_COLUMNS = ["purchase_order_id", "landed_at", "feed_file", "feed_pos"]
-
-
-def state_from_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines, heads) of a line table built from the given documents."""
-    return state_from_latest(latest_documents(docs))
-
-
-def state_from_latest(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines, heads) of a line table whose documents are already the latest versions."""
-    heads = latest.where(F.col("purchase_order_id").isNotNull()).select(*HEAD_COLUMNS)
-    return _lines_with_landing(latest), heads
-
-
-def _lines_with_landing(docs: DataFrame) -> DataFrame:
-    return flatten_documents(docs, keep=("landed_at",)).select(*STATE_LINE_COLUMNS)
-
-
-def _latest_heads(candidates: DataFrame) -> DataFrame:
-    newest = Window.partitionBy("purchase_order_id").orderBy(*version_order())
-    return candidates.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
-
-
-def merge_documents(
-    lines: DataFrame, heads: DataFrame, new_docs: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Merges new documents into a line table by purchase_order_id.
-
-    For each order the later of the held version and the new documents wins;
-    an older document arriving late changes nothing. New documents without an
-    order number are appended, unless the same document (file and position)
-    is already held. Applying the same documents again gives the same table,
-    and so does applying deliveries one by one or all at once.
-
-    Only the orders a delivery mentions take part in the version contest: the
-    held lines and heads of all other orders pass through an anti-join with
-    that (small) set of order numbers, which adaptive execution broadcasts, so
-    the held table is not shuffled.
-    """
-    keyed = new_docs.where(F.col("purchase_order_id").isNotNull())
-    touched = keyed.select("purchase_order_id").distinct()
-    held_touched = heads.join(touched, "purchase_order_id", "left_semi")
-    touched_heads = _latest_heads(held_touched.unionByName(keyed.select(*HEAD_COLUMNS)))
-    new_heads = heads.join(touched, "purchase_order_id", "left_anti").unionByName(touched_heads)
-
-    held_keyed = lines.where(F.col("purchase_order_id").isNotNull())
-    kept = (
-        lines.where(F.col("purchase_order_id").isNull())
-        .unionByName(held_keyed.join(touched, "purchase_order_id", "left_anti"))
-        .unionByName(
-            held_keyed.join(touched, "purchase_order_id", "left_semi").join(
-                touched_heads, HEAD_COLUMNS, "left_semi"
-            )
-        )
-    )
-    winning_new = (
-        keyed.join(touched_heads, HEAD_COLUMNS, "left_semi")
-        .join(held_touched, HEAD_COLUMNS, "left_anti")
-        .dropDuplicates(HEAD_COLUMNS)
-    )
-    # A delivery applied again is not appended twice; copies inside one delivery all stay.
-    held_null_docs = lines.where(F.col("purchase_order_id").isNull()).select("feed_file", "feed_pos").distinct()
-    fresh_null = new_docs.where(F.col("purchase_order_id").isNull()).join(
-        held_null_docs, ["feed_file", "feed_pos"], "left_anti"
-    )
-    added = _lines_with_landing(winning_new.unionByName(fresh_null))
-    return kept.unionByName(added), new_heads

@@ -18,6 +18,7 @@ from spendscope.operators import changes, deliveries, feeds, forecast, kpis, ord
 from spendscope.functions import sum0
 from spendscope.operators.lines import flatten_documents, write_line_table
 from spendscope.plans import inputs
+from spendscope.plans.upsert import merge_delivery, merged_lines
 from spendscope.schema import LINE_NAMES, LINES_NAMES
 from spendscope.session import materialize, new_run_dir
 from spendscope.sources import files
@@ -92,12 +93,10 @@ def latest_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_order_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the line table from the landed documents, then merges the JSON deliveries into it."""
-    from spendscope.plans.upsert import LineTable
-
-    table = LineTable(spark, new_run_dir(spark, "upsert_order_deliveries"))
-    table.apply(inputs.landed_documents(spark, source_dir))
-    table.apply(inputs.delivered_documents(spark, source_dir))
-    return table.lines()
+    table = f"{new_run_dir(spark, 'upsert_order_deliveries')}/orders"
+    merge_delivery(inputs.landed_documents(spark, source_dir), table, "landed documents")
+    merge_delivery(inputs.delivered_documents(spark, source_dir), table, "delivery files")
+    return merged_lines(spark, table)
 
 
 def write_lines_csv(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,13 +11,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendscope.operators import forecast, kpis, risk, savings, spend
 from spendscope.operators.lines import write_line_table
 from spendscope.schema import LINES_NAMES
 from spendscope.session import run_id
-from spendscope.sources import tables
+from spendscope.sources.tables import replace_table
 
 SERVED_REPORTS = {
     "kpi_overview": kpis.kpi_overview,
@@ -38,27 +37,25 @@ SERVED_REPORTS = {
 }
 
 
-def refresh_reports(spark: SparkSession, lines: DataFrame, base: str, parallel: int = 8) -> DataFrame:
-    """Writes a line snapshot under ``base``, publishes each report there; returns (report, row_count).
+def refresh_reports(
+    spark: SparkSession, lines: DataFrame, base: str, database: str = "reports", parallel: int = 8
+) -> DataFrame:
+    """Writes a line snapshot and all reports below ``base``; returns (report, row_count).
 
-    The reports are independent jobs over the same snapshot, so up to
-    ``parallel`` of them are submitted at once; small reports would otherwise
-    leave most of the cluster idle while each runs alone.
+    Each report becomes the table of its name in ``database``. The reports are
+    independent jobs over the same snapshot, so up to ``parallel`` of them are
+    submitted at once; small reports would otherwise leave most of the cluster idle
+    while each runs alone.
     """
-    snapshot_path = f"{base}/snapshot-{run_id()}"
-    write_line_table(lines, snapshot_path)
-    snapshot = spark.read.parquet(snapshot_path).select(*LINES_NAMES)
-    version = run_id()
+    run = f"{base}/{run_id()}"
+    write_line_table(lines, f"{run}/lines")
+    snapshot = spark.read.parquet(f"{run}/lines").select(*LINES_NAMES)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
-    def publish(item):
+    def refresh(item: tuple) -> tuple[str, int]:
         name, build = item
-        return tables.publish(build(snapshot), base, name, version)
+        return name, replace_table(build(snapshot), f"{database}.{name}", f"{run}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(publish, SERVED_REPORTS.items()))
-    return (
-        tables.manifest(spark, base)
-        .where(F.col("version") == version)
-        .select(F.col("table").alias("report"), F.col("rows").alias("row_count"))
-        .orderBy("report")
-    )
+        counts = sorted(pool.map(refresh, SERVED_REPORTS.items()))
+    return spark.createDataFrame(counts, "report string, row_count long")

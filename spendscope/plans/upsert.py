@@ -1,155 +1,82 @@
-"""A line table that takes deliveries: every order holds the lines of its latest version.
-
-The table keeps two datasets: the lines (with the landing time of their
-document) and the heads (the version key each order holds). Both are
-clustered by order number: all orders whose numbers share everything but the
-last five characters form one cluster, and documents without a number form a
-cluster of their own. Order numbers grow over time, so a delivery touches the
-clusters of its new orders plus the few clusters of old orders it corrects.
-
-Applying a delivery merges only the touched clusters and writes them as a new
-version; the manifest then records, per touched cluster, that version and its
-row counts. A reader takes each cluster's newest recorded version and reads
-exactly those cluster folders, as a table format replays its file list: the
-manifest is table metadata with one row per cluster, not data. Untouched
-clusters are never rewritten, and a run that stops before its manifest entry
-is written leaves the previous versions current. Merging the same documents again gives
-the same table, so a delivery applied twice (after a restart) changes nothing.
+"""A table of purchase orders that takes deliveries: every order holds its latest version.
+
+The table is a Parquet folder of documents, partitioned into clusters: orders
+whose numbers share everything but the last five characters. Order numbers grow
+over time, so a delivery touches the clusters of its new orders plus the few of
+old orders that it corrects. Only these are merged and overwritten.
+
+Documents without an order number are all kept, so each delivery has a
+partition of its own for them. Merging a delivery again under the same name,
+as after a restart, therefore leaves the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from spendscope.operators import versions
-from spendscope.schema import LINES_NAMES, LINES_SCHEMA
+from spendscope.functions import parse_created_date
+from spendscope.operators.lines import flatten_documents
+from spendscope.operators.versions import latest_documents
 from spendscope.session import materialize, run_id
+from spendscope.sources.documents import DOCUMENT_COLUMNS
 
 # Order numbers sharing all but this many trailing characters share a cluster.
 CLUSTER_SUFFIX = 5
 
-_PLACEMENT = [T.StructField("cluster", T.StringType()), T.StructField("version", T.StringType())]
-_LINES = T.StructType(
-    list(LINES_SCHEMA.fields) + [T.StructField("landed_at", T.TimestampNTZType())] + _PLACEMENT
-)
-_HEADS = T.StructType(
-    [
-        T.StructField("purchase_order_id", T.StringType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("feed_file", T.StringType()),
-        T.StructField("feed_pos", T.LongType()),
-    ]
-    + _PLACEMENT
-)
-_MANIFEST = T.StructType(
-    [T.StructField("cluster", T.StringType()), T.StructField("lines", T.LongType()), T.StructField("heads", T.LongType()),
-     T.StructField("version", T.StringType())]
-)
-
-
-def cluster_of(order_id: Column, suffix: int = CLUSTER_SUFFIX) -> Column:
-    """'k' and all but the last ``suffix`` characters of an order number; 'n' for documents without one.
-
-    The characters are written in hexadecimal, as the name is also a folder's and an
-    order number may hold any character.
+
+def cluster_of(order_id: Column, delivery: str, suffix: int = CLUSTER_SUFFIX) -> Column:
+    """'k' and all but the last ``suffix`` characters of an order number; 'n' and the delivery without one.
+
+    The characters are written in hexadecimal, as the name is also a folder's and
+    may hold any character.
     """
     prefix = F.left(order_id, F.greatest(F.length(order_id) - suffix, F.lit(0)))
-    return F.when(order_id.isNull(), F.lit("n")).otherwise(F.concat(F.lit("k"), F.hex(prefix)))
-
-
-def _missing(exc: AnalysisException) -> bool:
-    return "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc)
-
-
-class LineTable:
-    def __init__(self, spark: SparkSession, base: str, cluster_suffix: int = CLUSTER_SUFFIX):
-        self.spark = spark
-        self.base = base
-        self.suffix = cluster_suffix
-
-    def _cluster(self) -> Column:
-        return cluster_of(F.col("purchase_order_id"), self.suffix)
-
-    def _current(self) -> list | None:
-        """Each cluster's newest recorded (cluster, version, lines, heads); None before the first delivery."""
-        try:
-            recorded = self.spark.read.schema(_MANIFEST).parquet(f"{self.base}/_clusters")
-            newest = recorded.groupBy("cluster").agg(
-                F.max(F.struct("version", "lines", "heads")).alias("v")
-            ).select("cluster", "v.version", "v.lines", "v.heads").collect()
-        except AnalysisException as exc:
-            if _missing(exc):
-                return None
-            raise
-        return newest or None
-
-    def _read(self, name: str, schema: T.StructType, current: list, clusters: set | None = None) -> DataFrame:
-        """The current rows of ``name``: the newest folder of each (chosen) cluster holding rows."""
-        paths = [
-            f"{self.base}/{name}/version={r.version}/cluster={r.cluster}"
-            for r in current
-            if r[name] > 0 and (clusters is None or r.cluster in clusters)
-        ]
-        columns = [f.name for f in schema.fields if f.name not in ("cluster", "version")]
-        if not paths:
-            return self.spark.createDataFrame([], schema).select(*columns)
-        return (
-            self.spark.read.schema(schema)
-            .option("basePath", f"{self.base}/{name}")
-            .parquet(*paths)
-            .select(*columns)
-        )
-
-    def apply(self, docs: DataFrame, version: str | None = None) -> None:
-        """Merges the documents of one delivery (or many) into the table."""
-        version = version or run_id()
-        current = self._current()
-        if current is None:
-            # The latest versions are the new table's contents; both datasets derive from them.
-            latest = materialize(versions.latest_documents(docs), "line_table_latest")
-            lines, heads = versions.state_from_latest(latest)
-            touched = latest.select(self._cluster().alias("cluster")).distinct()
-        else:
-            # A delivery is small next to the table and read by several steps of the merge.
-            docs = materialize(docs, "line_table_delivery")
-            touched = docs.select(self._cluster().alias("cluster")).distinct()
-            # The clusters a delivery touches are few; their names steer which folders are read.
-            names = {r.cluster for r in touched.collect()}
-            held_lines = self._read("lines", _LINES, current, names)
-            held_heads = self._read("heads", _HEADS, current, names)
-            lines, heads = versions.merge_documents(held_lines, held_heads, docs)
-        out = {}
-        for name, df in (("lines", lines), ("heads", heads)):
-            path = f"{self.base}/{name}/version={version}"
-            # Rows of a cluster come together first, so its files don't grow with the number of tasks.
-            # Rebalancing splits a cluster that is too large for one.
-            placed = df.withColumn("cluster", self._cluster()).hint("rebalance", F.col("cluster"))
-            placed.write.partitionBy("cluster").parquet(path)
-            out[name] = (
-                self.spark.read.schema(T.StructType(df.schema.fields + [T.StructField("cluster", T.StringType())]))
-                .option("basePath", path)
-                .parquet(path)
-                .groupBy("cluster")
-                .agg(F.count(F.lit(1)).alias(name))
-            )
-        # Recorded last: until this entry exists, readers keep the previous versions.
-        entry = (
-            touched.join(out["lines"], "cluster", "left")
-            .join(out["heads"], "cluster", "left")
-            .select(
-                "cluster",
-                F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"),
-                F.coalesce(F.col("heads"), F.lit(0)).cast("long").alias("heads"),
-            )
-        )
-        entry.coalesce(1).write.parquet(f"{self.base}/_clusters/version={version}")
-
-    def lines(self) -> DataFrame:
-        """The current line table."""
-        current = self._current()
-        if current is None:
-            return self.spark.createDataFrame([], LINES_SCHEMA)
-        return self._read("lines", _LINES, current).select(*LINES_NAMES)
+    return F.when(order_id.isNull(), F.lit(f"n{delivery.encode().hex()}")).otherwise(F.concat(F.lit("k"), F.hex(prefix)))
+
+
+def _store(spark: SparkSession, path: str):
+    """The file system of ``path``, and the path as it takes it."""
+    own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), own
+
+
+def merge_delivery(docs: DataFrame, table: str, delivery: str, suffix: int = CLUSTER_SUFFIX) -> None:
+    """Merges the documents of one delivery (or many) into the folder ``table``.
+
+    The merged clusters are first written beside the table, and then replace their
+    folders. If a run stops in between, the next one under the same ``delivery``
+    name also takes in what was written, so that no order is lost. A created_date
+    that can't be parsed fails the delivery before anything is merged.
+    """
+    spark = docs.sparkSession
+    number = F.col("purchase_order_id")
+    checked = docs.select(
+        *DOCUMENT_COLUMNS, cluster_of(number, delivery, suffix).alias("cluster"),
+        parse_created_date(F.col("created_date")).alias("_parsed_date"),
+    )
+    new = materialize(checked, "delivered_documents").drop("_parsed_date")
+
+    # The condition is always true; with one, Spark can skip the folders of other clusters.
+    touched = new.where(number.isNotNull() & (F.col("cluster") >= "k")).select("cluster").distinct()
+    beside = f"{table.rstrip('/')}_merging/{delivery.encode().hex()}"
+    known = new
+    for folder in (table, beside):
+        store, path = _store(spark, folder)
+        if store.exists(path):
+            held = spark.read.schema(new.schema).option("recursiveFileLookup", folder == beside).parquet(folder)
+            known = known.unionByName(held.where(number.isNotNull()).join(touched, "cluster", "left_semi"))
+    merged = f"{beside}/{run_id()}"
+    latest_documents(known).write.parquet(merged)
+
+    # Rows of a cluster come together first, so its files don't grow with the number of tasks.
+    # Rebalancing splits a cluster that is too large for one.
+    placed = spark.read.schema(new.schema).parquet(merged).hint("rebalance", F.col("cluster"))
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cluster").parquet(table)
+    store, path = _store(spark, merged)
+    store.delete(path, True)
+
+
+def merged_lines(spark: SparkSession, table: str) -> DataFrame:
+    """Typed lines of every order's latest version."""
+    return flatten_documents(spark.read.parquet(table))

@@ -1,59 +1,22 @@
-"""Publishing tables so that readers only ever see complete versions.
-
-Each publication writes a new version folder and only then records it in a
-manifest (one small Parquet file per publication, written after the data is
-committed). Readers take the newest version named in the manifest, so a run
-that stops half-way leaves the previous version in place. Nothing is deleted.
-"""
+"""Replacing a table that others read while it is refreshed."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spendscope.session import run_id
-
-_MANIFEST = "_manifest"
-
-
-def publish(df: DataFrame, base: str, name: str, version: str | None = None) -> dict:
-    """Writes ``df`` as a new version of table ``name`` under ``base``; returns name, version, rows."""
-    spark = df.sparkSession
-    version = version or run_id()
-    obs = Observation(f"publish_{name}_{version}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{base}/{name}/version={version}")
-    rows = int(obs.get["rows"])
-    spark.createDataFrame([(rows,)], "rows long").coalesce(1).write.parquet(
-        f"{base}/{_MANIFEST}/table={name}/version={version}"
-    )
-    return {"table": name, "version": version, "rows": rows}
-
-
-def manifest(spark: SparkSession, base: str) -> DataFrame:
-    """All recorded publications under ``base``: table, version, rows."""
-    return spark.read.parquet(f"{base}/{_MANIFEST}").select("table", "version", "rows")
-
-
-def latest_version(spark: SparkSession, base: str, name: str) -> str | None:
-    """The newest recorded version of ``name``; None when nothing is published under ``base`` yet."""
-    try:
-        recorded = manifest(spark, base)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    rows = (
-        recorded.where(F.col("table") == name)
-        .agg(F.max("version").alias("v"))
-        .collect()
-    )
-    return rows[0]["v"] if rows else None
-
 
-def read_published(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """The newest complete version of table ``name``."""
-    version = latest_version(spark, base, name)
-    if version is None:
-        raise FileNotFoundError(f"no published version of {name} under {base}")
-    return spark.read.parquet(f"{base}/{name}/version={version}")
+def replace_table(df: DataFrame, table: str, path: str) -> int:
+    """Writes ``df`` to the new folder ``path``, then points the catalog's ``table`` there; returns its rows.
+
+    Until the data is complete, readers of the table keep the previous one.
+    """
+    catalog, rows = df.sparkSession.catalog, Observation()
+    df.observe(rows, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    if catalog.tableExists(table):
+        quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+        df.sparkSession.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
+        catalog.refreshTable(table)
+    else:
+        catalog.createTable(table, path=path, source="parquet")
+    return int(rows.get["rows"])

@@ -7,10 +7,10 @@ again resumes after the last committed micro-batch:
 * ingest appends lines through Spark's file sink, which commits each batch's
   files in its own log, so no line is lost or written twice;
 * live totals keep their running state in Spark's state store (grouped sums
-  and minimums, and first-seen keys for exact distinct counts) and publish the
-  complete result after every batch as a new table version;
-* upsert merges each batch into a versioned line table; merging the same
-  documents again changes nothing, so a batch re-run after a failure is safe.
+  and minimums, and first-seen keys for exact distinct counts) and append what
+  each batch changed;
+* upsert merges each batch into a table of orders; merging the same batch again
+  changes nothing, so one that is run again after a failure is safe.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions import month_text, sum0
 from spendscope.operators.lines import flatten_documents
-from spendscope.session import run_id
-from spendscope.sources import tables
+from spendscope.plans.upsert import merge_delivery
 
 
 def _run(writer, checkpoint: str, until_done: bool):
@@ -40,19 +39,6 @@ def ingest_lines(documents: DataFrame, checkpoint: str, output: str, until_done:
     return _run(writer, checkpoint, until_done)
 
 
-def _publisher(base: str, name: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        tables.publish(batch, base, name, version=f"{run_id()}-batch{batch_id:012d}")
-
-    return publish
-
-
-def live_aggregate(aggregated: DataFrame, checkpoint: str, base: str, name: str, until_done: bool = True):
-    """Keeps a streaming aggregate current: its complete result is published after every batch."""
-    writer = aggregated.writeStream.outputMode("complete").foreachBatch(_publisher(base, name))
-    return _run(writer, checkpoint, until_done)
-
-
 def lowered_prices(state: DataFrame, checkpoint: str, output: str, until_done: bool = True):
     """Appends, after each batch, only the SKUs whose lowest price changed.
 
@@ -139,8 +125,8 @@ def best_price_state(documents: DataFrame) -> DataFrame:
 
 
 def spend_sums_state(documents: DataFrame) -> DataFrame:
-    """Running total spend and quantity."""
-    return flatten_documents(documents).agg(
+    """Running total spend and quantity, in one group."""
+    return flatten_documents(documents).groupBy(F.lit("all").alias("scope")).agg(
         sum0("net_value").alias("total_spend"), sum0("quantity").alias("total_quantity")
     )
 
@@ -178,12 +164,11 @@ def pending_keys(documents: DataFrame) -> DataFrame:
     )
 
 
-def upsert_lines(documents: DataFrame, checkpoint: str, base: str, until_done: bool = True):
-    """Merges each batch of documents into the versioned line table under ``base``."""
-    from spendscope.plans.upsert import LineTable
+def upsert_orders(documents: DataFrame, checkpoint: str, table: str, until_done: bool = True):
+    """Merges each batch of documents into the table of orders at ``table``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        LineTable(batch.sparkSession, base).apply(batch, version=f"{run_id()}-batch{batch_id:012d}")
+        merge_delivery(batch, table, f"batch {batch_id}")
 
     writer = documents.writeStream.outputMode("append").foreachBatch(merge)
     return _run(writer, checkpoint, until_done)

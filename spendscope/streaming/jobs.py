@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendscope.plans.upsert import merged_lines
 from spendscope.schema import LINES_NAMES
 from spendscope.session import new_run_dir
-from spendscope.sources import tables
 from spendscope.streaming import flows
 from spendscope.streaming.sources import document_stream, envelope_stream, stream_landed_file
 
@@ -42,12 +42,10 @@ def streaming_envelope_ingest(spark: SparkSession, source_dir: str, work_dir: st
 
 def streaming_order_upsert(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Documents and delivery files merged as they land; each order keeps its latest version."""
-    from spendscope.plans.upsert import LineTable
-
     run = work_dir or new_run_dir(spark, "streaming_order_upsert")
     arriving = _documents(spark, source_dir).unionByName(_deliveries(spark, source_dir))
-    flows.upsert_lines(arriving, f"{run}/checkpoint", f"{run}/table")
-    return LineTable(spark, f"{run}/table").lines()
+    flows.upsert_orders(arriving, f"{run}/checkpoint", f"{run}/orders")
+    return merged_lines(spark, f"{run}/orders")
 
 
 def streaming_monthly_spend(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -80,15 +78,13 @@ def _count_of(kind: str):
 def streaming_spend_totals(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live total spend and quantity with exact distinct SKU, order and supplier counts."""
     run = work_dir or new_run_dir(spark, "streaming_spend_totals")
-    flows.live_aggregate(
-        flows.spend_sums_state(_documents(spark, source_dir)), f"{run}/sums_checkpoint", f"{run}/tables", "sums"
-    )
+    flows.revised_totals(flows.spend_sums_state(_documents(spark, source_dir)), f"{run}/totals_checkpoint", f"{run}/totals")
     flows.seen_keys(flows.spend_keys(_documents(spark, source_dir)), f"{run}/keys_checkpoint", f"{run}/keys")
     counts = flows.distinct_key_counts(spark, f"{run}/keys")
     row = counts.agg(
         _count_of("sku").alias("total_skus"), _count_of("po").alias("total_pos"), _count_of("supplier").alias("active_suppliers")
     )
-    sums = tables.read_published(spark, f"{run}/tables", "sums")
+    sums = flows.newest_totals(spark, f"{run}/totals", "scope")
     # Both sides are single aggregate rows.
     return sums.crossJoin(row).select(
         F.col("total_spend").cast("double"),

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from spendscope.operators import changes, forecast, kpis, savings
 from spendscope.operators.feeds import correction_history
 from spendscope.plans import jobs
-from spendscope.plans.upsert import LineTable
+from spendscope.plans.upsert import merge_delivery, merged_lines
 from spendscope.schema import DOCUMENT_TYPE, LINES_SCHEMA
 from spendscope.session import materialize
 from spendscope.sources.documents import envelope_documents
@@ -140,10 +140,10 @@ def test_any_order_number_can_be_merged(spark, tmp_path):
          "feed_file": "f", "feed_pos": n, "landed_at": dt.datetime(2024, 1, 1)}
         for n, number in enumerate(["PO/2024/000001", "a=b c%20 000002", None])
     ]
-    table = LineTable(spark, str(tmp_path / "table"))
-    table.apply(_documents(spark, rows))
-    table.apply(_documents(spark, rows[:2]))
-    assert sorted(str(row.purchase_order_id) for row in table.lines().collect()) == ["None", "PO/2024/000001", "a=b c%20 000002"]
+    table = str(tmp_path / "table")
+    merge_delivery(_documents(spark, rows), table, "first/1 %")
+    merge_delivery(_documents(spark, rows[:2]), table, "second")
+    assert sorted(str(row.purchase_order_id) for row in merged_lines(spark, table).collect()) == ["None", "PO/2024/000001", "a=b c%20 000002"]
 
 
 def test_tables_of_part_files_can_be_streamed(spark, sf01, tmp_path):

@@ -1,32 +1,19 @@
-"""Report refresh publishes complete versions equal to the reports themselves."""
+"""A refresh gives tables equal to the reports themselves."""
 
 from __future__ import annotations
 
-import tempfile
-
 from spendscope.plans import inputs
 from spendscope.plans.refresh import SERVED_REPORTS, refresh_reports
-from spendscope.sources import tables
 from tests.compare import mismatches
 
 
-def test_every_published_report_equals_its_query(spark, sf001):
-    base = tempfile.mkdtemp(prefix="spendscope-refresh-") + "/reports"
+def test_every_table_equals_its_query(spark, sf001, tmp_path):
     lines = inputs.lines(spark, sf001)
-    counts = {r.report: r.row_count for r in refresh_reports(spark, lines, base).collect()}
+    refresh_reports(spark, lines.where("plant = '1000'"), str(tmp_path), "refreshed")
+    counts = {r.report: r.row_count for r in refresh_reports(spark, lines, str(tmp_path), "refreshed").collect()}
     assert set(counts) == set(SERVED_REPORTS)
     for name, build in SERVED_REPORTS.items():
-        published = tables.read_published(spark, base, name)
+        table = spark.table(f"refreshed.{name}").collect()
         direct = build(lines).collect()
-        assert published.count() == counts[name] == len(direct)
-        assert not mismatches(published.collect(), direct), name
-
-
-def test_a_second_refresh_becomes_the_current_version(spark, sf001):
-    base = tempfile.mkdtemp(prefix="spendscope-refresh-") + "/reports"
-    lines = inputs.lines(spark, sf001)
-    refresh_reports(spark, lines.where("plant = '1000'"), base)
-    first = tables.latest_version(spark, base, "spend_by_plant")
-    refresh_reports(spark, lines, base)
-    assert tables.latest_version(spark, base, "spend_by_plant") > first
-    assert tables.read_published(spark, base, "spend_by_plant").count() > 1
+        assert len(table) == counts[name] == len(direct)
+        assert not mismatches(table, direct), name

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -10,10 +11,9 @@ from pyspark.sql import functions as F
 
 from spendscope.operators import kpis, spend
 from spendscope.plans import inputs
-from spendscope.plans.upsert import LineTable
+from spendscope.plans.upsert import merge_delivery, merged_lines
 from spendscope.operators import versions
 from spendscope.schema import LINES_NAMES
-from spendscope.sources import tables
 from spendscope.streaming import flows
 from spendscope.streaming.sources import document_stream, stream_folder
 from tests.compare import mismatches
@@ -60,38 +60,33 @@ def test_live_totals_count_each_key_once(spark, landing, sf001):
         _land(spark, raw, folder, part)
         stream = document_stream(stream_folder(spark, folder))
         flows.seen_keys(flows.spend_keys(stream), f"{work}/keys_ck", f"{work}/keys")
-        flows.live_aggregate(flows.monthly_spend_state(document_stream(stream_folder(spark, folder))),
-                                 f"{work}/month_ck", f"{work}/tables", "monthly")
         flows.revised_totals(flows.monthly_spend_state(document_stream(stream_folder(spark, folder))),
                              f"{work}/revised_ck", f"{work}/revised")
     lines = inputs.lines(spark, sf001)
     counts = {r.kind: r.n for r in flows.distinct_key_counts(spark, f"{work}/keys").collect()}
     exact = kpis.spend_totals(lines).first()
     assert (counts["sku"], counts["po"], counts["supplier"]) == (exact.total_skus, exact.total_pos, exact.active_suppliers)
-    months = tables.read_published(spark, f"{work}/tables", "monthly").select(
-        "month", F.col("net_value").cast("double"), F.col("quantity").cast("double"))
-    assert not mismatches(months.collect(), spend.monthly_spend_trend(lines).collect())
     revised = flows.newest_totals(spark, f"{work}/revised", "month").select(
         "month", F.col("net_value").cast("double"), F.col("quantity").cast("double"))
     assert not mismatches(revised.collect(), spend.monthly_spend_trend(lines).collect())
 
 
-def test_upsert_order_does_not_matter(spark, sf001):
-    landed = inputs.landed_documents(spark, sf001)
-    deliveries = inputs.delivered_documents(spark, sf001)
-    files = [r.feed_file for r in deliveries.select("feed_file", "landed_at").distinct().orderBy("landed_at", "feed_file").collect()]
-    one_by_one = LineTable(spark, tempfile.mkdtemp(prefix="spendscope-upsert-"))
-    one_by_one.apply(landed)
-    for name in files:
-        one_by_one.apply(deliveries.where(F.col("feed_file") == name))
-    before = one_by_one.lines().collect()
-    # Applying a delivery again (as after a restart) changes nothing.
-    one_by_one.apply(deliveries.where(F.col("feed_file") == files[-1]))
-    again = one_by_one.lines().collect()
-    at_once, _ = versions.state_from_documents(landed.unionByName(deliveries))
-    expected = at_once.select(*LINES_NAMES).collect()
-    assert not mismatches(before, expected)
-    assert not mismatches(again, expected)
+def test_upsert_order_does_not_matter(spark, odd):
+    landed, deliveries = inputs.landed_documents(spark, odd), inputs.delivered_documents(spark, odd)
+    # The same order without a number, in two files and twice in the first.
+    nameless = landed.where("size(items) > 0").limit(1).withColumn("purchase_order_id", F.lit(None).cast("string"))
+    landed, deliveries = landed.unionByName(nameless).unionByName(nameless), deliveries.unionByName(nameless)
+    expected = versions.latest_order_lines(landed.unionByName(deliveries)).collect()
+    table = tempfile.mkdtemp(prefix="spendscope-upsert-") + "/orders"
+    merge_delivery(landed, table, "landed")
+    parts = [deliveries.where(F.pmod(F.xxhash64("feed_file"), F.lit(3)) == n) for n in range(3)]
+    for n, part in enumerate(parts):
+        merge_delivery(part, table, f"part {n}")
+    assert not mismatches(merged_lines(spark, table).collect(), expected)
+    # Merging deliveries again, as after a restart, changes nothing.
+    merge_delivery(parts[0], table, "part 0")
+    merge_delivery(landed, table, "landed")
+    assert not mismatches(merged_lines(spark, table).collect(), expected)
 
 
 def test_latest_versions_hold_one_document_per_order(spark, sf001):
@@ -102,22 +97,38 @@ def test_latest_versions_hold_one_document_per_order(spark, sf001):
 
 
 def test_a_delivery_rewrites_only_the_clusters_it_touches(spark, sf001):
-    from spendscope.plans.upsert import LineTable
-
-    base = tempfile.mkdtemp(prefix="spendscope-clusters-")
+    table = tempfile.mkdtemp(prefix="spendscope-clusters-") + "/orders"
+    files = lambda: {file.rsplit("/", 2)[1]: file for file in spark.read.parquet(table).inputFiles()}
     # Clusters of 100 order numbers, so the small table has several of them.
-    table = LineTable(spark, base, cluster_suffix=2)
-    table.apply(inputs.landed_documents(spark, sf001), version="v1")
+    merge_delivery(inputs.landed_documents(spark, sf001), table, "landed", suffix=2)
+    before = files()
     deliveries = inputs.delivered_documents(spark, sf001)
     first_file = deliveries.select("feed_file", "landed_at").orderBy("landed_at").first().feed_file
-    table.apply(deliveries.where(F.col("feed_file") == first_file), version="v2")
-    recorded = spark.read.parquet(f"{base}/_clusters")
-    all_clusters = recorded.where("version = 'v1'").count()
-    touched = recorded.where("version = 'v2'").count()
-    assert 0 < touched < all_clusters
-    at_once, _ = versions.state_from_documents(
-        inputs.landed_documents(spark, sf001).unionByName(deliveries.where(F.col("feed_file") == first_file)))
-    assert not mismatches(table.lines().collect(), at_once.select(*LINES_NAMES).collect())
+    merge_delivery(deliveries.where(F.col("feed_file") == first_file), table, "first", suffix=2)
+    assert 0 < sum(before.get(cluster) != file for cluster, file in files().items()) < len(before)
+
+
+def test_a_stopped_merge_loses_no_order(spark, sf001, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    landed, deliveries = inputs.landed_documents(spark, sf001), inputs.delivered_documents(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="spendscope-stopped-")
+    table, write = f"{folder}/orders", DataFrameWriter.parquet
+    merge_delivery(landed, table, "landed")
+
+    def stop(writer, path, *args, **kwargs):
+        if path == table:  # the worst moment: an old folder is gone and the new one isn't there yet
+            os.rename(next(entry.path for entry in os.scandir(table) if entry.name.startswith("cluster=k")), f"{folder}/gone")
+            raise InterruptedError
+        return write(writer, path, *args, **kwargs)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(DataFrameWriter, "parquet", stop)
+        merge_delivery(landed.unionByName(deliveries), table, "all")
+    merge_delivery(landed.unionByName(deliveries), table, "all")
+    kept = merged_lines(spark, table).where("purchase_order_id is not null").collect()
+    expected = versions.latest_order_lines(landed.unionByName(deliveries)).where("purchase_order_id is not null")
+    assert not mismatches(kept, expected.collect())
 
 
 def test_best_prices_append_only_changes_and_fold_to_the_batch_result(spark, landing, sf001):
