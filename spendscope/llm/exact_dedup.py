@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from spendscope.session import materialize
 
-_FILTER_BITS = 1 << 27
+# A repeated text has 16 bits of room, up to a filter of 256 MB.
+_ROOM = 16
+_MOST_BITS = 1 << 31
 _SEEDS = (0, 1)
 
 
@@ -16,31 +18,37 @@ def normal_text(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _bits(digest: Column, filter_bits: int) -> list[Column]:
-    """The places in the filter that a digest sets, one for each hash function."""
-    return [F.pmod(F.xxhash64(digest, F.lit(seed)), F.lit(filter_bits)) for seed in _SEEDS]
+def _bits(hashed: Column, filter_bits: int) -> list[Column]:
+    """The places in the filter that a hashed digest sets, one for each hash function."""
+    return [F.pmod(F.xxhash64(hashed, F.lit(seed)), F.lit(filter_bits)) for seed in _SEEDS]
 
 
-def repeated_filter(rows: DataFrame, digest: str, filter_bits: int = _FILTER_BITS) -> DataFrame:
-    """The first pass: a Bloom filter of the digests that may occur more than once.
+def repeated_filter(rows: DataFrame, digest: str, filter_bits: int | None = None) -> tuple[DataFrame, int]:
+    """The first pass: a Bloom filter of the digests that occur more than once, and its size in bits.
 
-    A place enters the filter when at least two rows set it. The filter is a table
-    of 4 KB bitmaps (``bucket``, ``bitmap``) and never larger than ``filter_bits``
-    bits, 16 MB as a rule. More rows than it has room for only let more rows
-    count as possible copies.
+    Rows are counted by a 64-bit hash of their digest, the only thing of them that
+    is shuffled. What occurs once never enters the filter, so it takes no room
+    there. The filter is a table of 4 KB bitmaps (``bucket``, ``bitmap``). It grows
+    with the number of repeated digests up to 256 MB, room for 134 million of them.
+    Beyond that, more rows count as possible copies, and results stay the same.
     """
-    places = rows.select(F.explode(F.array(*_bits(F.col(digest), filter_bits))).alias("place"))
-    repeated = places.groupBy("place").count().where("count > 1")
-    return repeated.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+    hashes = rows.select(F.xxhash64(digest).alias("hash"))
+    repeated = materialize(hashes.groupBy("hash").count().where("count > 1").select("hash"), "repeated_hashes")
+    if filter_bits is None:
+        filter_bits = min(_MOST_BITS, max(1 << 15, 1 << (_ROOM * repeated.count() - 1).bit_length()))
+    places = repeated.select(F.explode(F.array(*_bits(F.col("hash"), filter_bits))).alias("place"))
+    bitmaps = places.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap")
     )
+    return materialize(bitmaps, "repeated_digests"), filter_bits
 
 
-def possible_copies(rows: DataFrame, digest: str, filter_bits: int = _FILTER_BITS) -> DataFrame:
+def possible_copies(rows: DataFrame, digest: str, filter_bits: int | None = None) -> DataFrame:
     """Adds ``possible_copy``: false only for rows whose digest surely occurs once."""
-    bitmaps = F.broadcast(materialize(repeated_filter(rows, digest, filter_bits), "repeated_digests"))
+    bitmaps, filter_bits = repeated_filter(rows, digest, filter_bits)
+    bitmaps = F.broadcast(bitmaps)
     maybe = F.lit(True)
-    for n, place in enumerate(_bits(F.col(digest), filter_bits)):
+    for n, place in enumerate(_bits(F.xxhash64(digest), filter_bits)):
         bitmap = bitmaps.select(F.col("bucket").alias(f"_bucket{n}"), F.col("bitmap").alias(f"_bitmap{n}"))
         rows = rows.withColumn(f"_place{n}", place)
         rows = rows.join(bitmap, F.bitmap_bucket_number(f"_place{n}") == F.col(f"_bucket{n}"), "left")
@@ -54,7 +62,7 @@ def possible_copies(rows: DataFrame, digest: str, filter_bits: int = _FILTER_BIT
 
 
 def label_copies(
-    rows: DataFrame, digest: str, key: str = "doc_id", filter_bits: int = _FILTER_BITS
+    rows: DataFrame, digest: str, key: str = "doc_id", filter_bits: int | None = None
 ) -> DataFrame:
     """Adds ``keep_id``, ``group_size`` and ``kept`` to every row.
 
@@ -86,7 +94,7 @@ def label_copies(
 
 
 def drop_copies(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", filter_bits: int = _FILTER_BITS
+    docs: DataFrame, key: str = "doc_id", text: str = "text", filter_bits: int | None = None
 ) -> DataFrame:
     """One whole row for each text that is equal after normalising white space.
 
