@@ -9,13 +9,17 @@ from spendscope.session import materialize
 
 
 def _stars(links: DataFrame, larger_only: bool) -> DataFrame:
-    """Links the neighbours of every node to the smallest node among them and itself."""
+    """Links the neighbours of every node to the smallest node among them and itself.
+
+    The smallest ones are written first, as Spark splits the partition of a node with
+    very many links only in a join between plain tables.
+    """
     if larger_only:
         links = links.union(links.select("b", "a"))
-        nodes = links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+        nodes = materialize(links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least")), "least_neighbours")
         moved = links.where("b > a").join(nodes, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
-        nodes = links.groupBy("a").agg(F.min("b").alias("least"))
+        nodes = materialize(links.groupBy("a").agg(F.min("b").alias("least")), "least_neighbours")
         moved = links.join(nodes, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         moved = moved.union(nodes.select("a", F.col("least").alias("b")))
     return moved.where("a <> b").distinct()
@@ -38,4 +42,5 @@ def components(links: DataFrame) -> DataFrame:
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = state
-        links = materialize(_stars(_stars(links, larger_only=True), larger_only=False), "links")
+        links = materialize(_stars(links, larger_only=True), "links")
+        links = materialize(_stars(links, larger_only=False), "links")

@@ -142,4 +142,6 @@ def near_components(rows: DataFrame, fingerprint: str, key: str, radius: int) ->
     named = named.join(ids, F.col("component").eqNullSafe(F.col("root"))).select(
         F.col("fingerprint").alias("_fingerprint"), "component_id"
     )
+    # Only between plain tables does Spark split the partition of a very frequent fingerprint in a join.
+    named = materialize(named, "named_fingerprints")
     return rows.join(named, F.col(fingerprint).eqNullSafe(F.col("_fingerprint"))).drop("_fingerprint")

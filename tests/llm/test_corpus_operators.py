@@ -22,7 +22,7 @@ from spendscope.llm.array_files import map_array, write_array
 from spendscope.llm.bk_tree import BKForest
 from spendscope.llm.components import components
 from spendscope.llm.decontamination import find_benchmark_spans
-from spendscope.llm.exact_dedup import drop_copies, label_copies, normal_text
+from spendscope.llm.exact_dedup import drop_copies, label_copies, normal_text, possible_copies
 from spendscope.llm.language_model import _discounts, text_score, train
 from spendscope.llm.sharding import assign_shards, cut_points
 from spendscope.llm.simhash import fingerprint_of, near_components, simhash
@@ -90,6 +90,37 @@ def test_exact_copies_equal_grouping_by_text(docs, rows, filter_bits):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(map(min, groups.values()))
 
 
+def test_the_filter_of_copies_grows_with_them(spark):
+    ids = spark.range(400_000).select("id", F.when(F.col("id") < 60_000, F.col("id") % 30_000).otherwise(F.col("id")).alias("text"))
+    rows = materialize(ids.select("id", F.unhex(F.sha2(F.col("text").cast("string"), 256)).alias("digest")), "test_digests")
+    counts = dict(possible_copies(rows, "digest").where("possible_copy").groupBy(F.col("id") < 60_000).count().collect())
+    assert counts[True] == 60_000 and counts.get(False, 0) < 0.03 * 340_000
+
+
+def test_a_very_frequent_fingerprint_is_split_over_tasks(spark):
+    codes = spark.range(0, 60_000, 1, 8).select("id", F.when(F.col("id") % 3 == 0, F.xxhash64("id")).otherwise(F.lit(5)).alias("code"))
+    rows = materialize(codes, "test_codes")
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        found = near_components(rows, "code", "id", 0)
+        assert len(found.where("component_id = 1").collect()) == 40_000
+        whole = found.agg(F.max(F.xxhash64("id", "component_id")))
+        whole.collect()
+        plan = whole._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan, plan
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_bk_trees_find_the_pairs_of_a_full_comparison():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 1 << 63, 20, dtype=np.uint64)
