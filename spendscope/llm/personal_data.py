@@ -27,9 +27,9 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Where the tagger looks: addresses, and numbers written in groups.
 _REGION = re.compile(r"(?<![\w.%+-])[\w.%+-]*@[\w.-]+|[+(]?[0-9]+(?:[\x20().-]{1,2}[0-9]+)*", re.A)
-_TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|.", re.S)
 _MOST_TOKENS = 16
-_LEAST_DIGITS = 7
+_WINDOW = 1 << 13
+_LEAST_DIGITS, _MOST_DIGITS = 7, 19
 _LONGEST_EXAMPLE = 80
 
 
@@ -77,56 +77,122 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _features(span: str, before: str, after: str) -> list[bool]:
-    """What a whole span looks like; ``before`` and ``after`` are the characters next to it."""
-    digits = _digits(span)
-    groups = re.findall("[0-9]+", span)
-    letters = any(c.isalpha() for c in span)
-    n = len(digits)
-    name, at, host = span.partition("@")
-    numbers = len(groups) == 4 and span.count(".") == 3 and n + 3 == len(span)
-    return [
-        True,
-        n < _LEAST_DIGITS and not at,
-        7 <= n <= 9,
-        10 <= n <= 11,
-        12 <= n <= 13,
-        14 <= n <= 19,
-        n > 19,
-        bool(at) and bool(name) and "." in host.strip(".") and host[-1:].isalpha(),
-        bool(at) and not (name and host),
-        letters and not at,
-        span[0] == "+",
-        span[0] == "(" and ")" in span,
-        numbers and all(len(group) <= 3 and int(group) <= 255 for group in groups),
-        numbers and not all(len(group) <= 3 and int(group) <= 255 for group in groups),
-        14 <= n <= 19 and luhn(digits),
-        14 <= n <= 19 and not luhn(digits),
-        len(groups) in (3, 4) and len(groups[-1]) == 4 and n <= 12,
-        len(groups) == 1 and not at,
-        before.isalnum() or after.isalnum() or before in ("+", "@") or after == "@",
-        not (span[0].isalnum() or span[0] in "+(") or not span[-1].isalnum(),
-        bool(after) and after in ".-)" and bool(at),
+def _is_digit(chars: np.ndarray) -> np.ndarray:
+    return (chars >= ord("0")) & (chars <= ord("9"))
+
+
+def _is_letter(chars: np.ndarray) -> np.ndarray:
+    return ((chars | 32) >= ord("a")) & ((chars | 32) <= ord("z"))
+
+
+def _tokens(region: str) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of a region and the edges of its tokens: runs of digits, runs of letters, and single others."""
+    chars = np.frombuffer(region.encode("ascii"), np.uint8)
+    if not len(chars):
+        return chars, np.zeros(1, int)
+    sort = _is_digit(chars) + 2 * _is_letter(chars).view(np.uint8)
+    return chars, np.r_[0, np.flatnonzero((sort[1:] != sort[:-1]) | (sort[1:] == 0)) + 1, len(chars)]
+
+
+def _luhn_ends(digits: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the last of the ``sizes`` digits before each of the ``ends`` is the right check digit."""
+    total = np.zeros(len(ends), int)
+    for place in range(int(sizes.max(initial=0))):
+        value = digits[np.maximum(ends - 1 - place, 0)].astype(int) * (1 + place % 2)
+        total += np.where(place < sizes, value - 9 * (value > 9), 0)
+    return total % 10 == 0
+
+
+def _candidates(chars: np.ndarray, edges: np.ndarray, starting: int) -> Candidates:
+    """All spans that could be personal data, with what each looks like as a whole.
+
+    They begin with one of the first ``starting`` tokens between the edges and have up to 16
+    tokens. A span without "@" has 7 to 19 digits and no loose separator at its ends.
+    """
+    n_tokens = len(edges) - 1
+    heads, lengths = chars[edges[:-1]], np.diff(edges)
+    number, word = _is_digit(heads), _is_letter(heads)
+    opening = number | word | (heads == ord("+")) | (heads == ord("("))
+    a = np.repeat(np.arange(min(starting, n_tokens)), _MOST_TOKENS)
+    b = a + np.resize(np.arange(1, _MOST_TOKENS + 1), len(a))
+    a, b = a[b <= n_tokens], b[b <= n_tokens]
+
+    sums = lambda values: np.r_[0, np.cumsum(values)]
+    within = lambda total: total[b] - total[a]
+    total_digits, ats = sums(lengths * number), sums(heads == ord("@"))
+    n = within(total_digits)
+    trimmed = opening[a] & (number | word)[b - 1]
+    possible = (within(ats) > 0) | (trimmed & (n >= _LEAST_DIGITS) & (n <= _MOST_DIGITS))
+    a, b, n = a[possible], b[possible], n[possible]
+
+    at, groups, dots = within(ats) > 0, within(sums(number)), within(sums(heads == ord(".")))
+    letters, closed = within(sums(word)) > 0, within(sums(heads == ord(")"))) > 0
+    # Up to three digits are read as a number; longer ones are above 255 anyway.
+    value = sum(
+        (chars[np.maximum(edges[1:] - 1 - place, 0)].astype(int) - ord("0")) * 10**place * (lengths > place)
+        for place in range(3)
+    )
+    octets = within(sums(number & ((lengths > 3) | (value > 255)))) == 0
+    last_number = np.maximum.accumulate(np.where(number, np.arange(n_tokens), 0))
+    address = (groups == 4) & (dots == 3) & (n + 3 == edges[b] - edges[a])
+    long = (n >= 14) & (n <= _MOST_DIGITS)
+    checked = np.zeros(len(a), bool)
+    own = chars[edges[0] : edges[-1]]
+    checked[long] = _luhn_ends(own[_is_digit(own)] - ord("0"), total_digits[b[long]], n[long])
+
+    # A region has one "@" at most.
+    place = int(np.argmax(heads == ord("@"))) if ats[-1] else 0
+    host = place + 1 + int(np.argmin(np.r_[heads[place + 1 :] == ord("."), False]))
+    all_dots = sums(heads == ord("."))
+    named, hosted = a < place, b > place + 1
+    dotted = (b > host) & (all_dots[b] > all_dots[min(host, n_tokens)])
+    before = np.where(edges[a] > 0, chars[np.maximum(edges[a] - 1, 0)], 0) if len(a) else a
+    after = np.where(edges[b] < len(chars), chars[np.minimum(edges[b], len(chars) - 1)], 0) if len(a) else a
+    glued = _is_digit(before) | _is_letter(before) | _is_digit(after) | _is_letter(after)
+    features = [
+        np.ones(len(a), bool),
+        (n >= 7) & (n <= 9),
+        (n >= 10) & (n <= 11),
+        (n >= 12) & (n <= 13),
+        long,
+        n > _MOST_DIGITS,
+        at & named & dotted & word[b - 1],
+        at & ~(named & hosted),
+        letters & ~at,
+        heads[a] == ord("+"),
+        (heads[a] == ord("(")) & closed,
+        address & octets,
+        address & ~octets,
+        long & checked,
+        long & ~checked,
+        ((groups == 3) | (groups == 4)) & (lengths[last_number[b - 1]] == 4) & (n <= 12),
+        (groups == 1) & ~at,
+        glued | (before == ord("+")) | (before == ord("@")) | (after == ord("@")),
+        ~trimmed[possible],
+        at & ((after == ord(".")) | (after == ord("-")) | (after == ord(")"))),
     ]
+    return Candidates(n_tokens, a, b, np.stack(features, axis=1))
+
 
+_WIDTH = _candidates(*_tokens("0"), 1).features.shape[1]
 
-_WIDTH = len(_features("0", "", ""))
 
+def _tagged(region: str, weights: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """The tagger's spans (start, stop, kind) of a region.
 
-def _candidates(region: str) -> tuple[Candidates, list[tuple[int, int]]]:
-    """All spans of whole tokens that could be personal data, and where they lie in ``region``."""
-    edges = [0, *(m.end() for m in _TOKEN.finditer(region))]
-    starts, stops, places, features = [], [], [], bytearray()
-    for a in range(len(edges) - 1):
-        for b in range(a + 1, min(a + _MOST_TOKENS, len(edges) - 1) + 1):
-            start, stop = edges[a], edges[b]
-            span = region[start:stop]
-            if "@" not in span and len(_digits(span)) < _LEAST_DIGITS:
-                continue
-            starts.append(a), stops.append(b), places.append((start, stop))
-            features += bytes(_features(span, region[start - 1 : start] if start else "", region[stop : stop + 1]))
-    table = np.frombuffer(features, np.uint8).reshape(-1, _WIDTH)
-    return Candidates(len(edges) - 1, np.array(starts, int), np.array(stops, int), table), places
+    A region is scored in windows of 8,192 tokens that overlap by the longest span. Only
+    spans that score above 0 can be in the best segmentation, which covers the whole region.
+    """
+    chars, edges = _tokens(region)
+    found = []
+    for first in range(0, len(edges) - 1, _WINDOW):
+        own = edges[first : first + _WINDOW + _MOST_TOKENS]
+        run = _candidates(chars, own, _WINDOW)
+        spans, kinds, scores = segment_tagger.promising(run, weights)
+        found.append((own[run.starts[spans]], own[run.stops[spans]], kinds, scores))
+    starts, stops, kinds, scores = (np.concatenate(part) for part in zip(*found, strict=True))
+    for span in segment_tagger.best_segments(starts, stops, scores):
+        yield int(starts[span]), int(stops[span]), int(kinds[span])
 
 
 def _regions(text: str) -> Iterator[re.Match]:
@@ -204,8 +270,10 @@ def train_tagger(docs: DataFrame, text: str = "text", labelled: int = 500, unlab
         if len(labels) == 1 and labels[0][2] == 2:
             versions.append((region[:-1] + str((int(region[-1]) + 1) % 10) if region[-1].isdigit() else "", []))
         for version, spans in versions:
-            run, places = _candidates(version)
-            own = {(start, stop): n for n, (start, stop) in enumerate(places)}
+            chars, edges = _tokens(version)
+            run = _candidates(chars, edges, len(edges))
+            places = zip(edges[run.starts].tolist(), edges[run.stops].tolist(), strict=True)
+            own = {place: n for n, place in enumerate(places)}
             if all(span[:2] in own for span in spans):
                 runs.append(run)
                 gold.append([(own[start, stop], kind) for start, stop, kind in spans])
@@ -234,10 +302,9 @@ def find_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, int, bool
         near = range(bisect_right(stops, first), bisect_left(starts, last))
         if near and starts[near[0]] <= first and stops[near[0]] >= last:
             continue
-        run, places = _candidates(match[0])
-        for span, kind in segment_tagger.decode(run, weights):
-            start, stop = (first + place for place in places[span])
-            if not any(starts[n] < stop and stops[n] > start for n in near):
+        for start, stop, kind in _tagged(match[0], weights):
+            start, stop = first + start, first + stop
+            if bisect_right(stops, start) >= bisect_left(starts, stop):
                 spans.append((start, kind, stop, False))
     return sorted(spans)
 

@@ -67,24 +67,34 @@ def fit(runs: list[Candidates], gold: list[list[tuple[int, int]]], n_types: int,
     return weights
 
 
-def decode(run: Candidates, weights: np.ndarray) -> list[tuple[int, int]]:
-    """The best segmentation: its entities as (candidate, type), chosen jointly by dynamic programming."""
+def promising(run: Candidates, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Candidates that score better than no entity, each with its best type and score."""
     if not len(run.starts):
-        return []
-    scores, at = _scores(run, weights), _by_place(run.stops, run.n)
-    kinds, best_scores = scores.argmax(1), scores.max(1)
-    best, last = np.zeros(run.n + 1), np.full(run.n + 1, -1)
-    for place in range(1, run.n + 1):
-        best[place] = best[place - 1]
-        own = at[place]
-        if len(own):
-            totals = best[run.starts[own]] + best_scores[own]
-            if totals.max() > best[place]:
-                best[place], last[place] = totals.max(), own[totals.argmax()]
-    found, place = [], run.n
-    while place:
-        span = last[place]
-        if span >= 0:
-            found.append((int(span), int(kinds[span])))
-        place = int(run.starts[span]) if span >= 0 else place - 1
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    scores = _scores(run, weights)
+    best = scores.max(1)
+    spans = np.flatnonzero(best > 0)
+    return spans, scores[spans].argmax(1), best[spans]
+
+
+def best_segments(starts: np.ndarray, stops: np.ndarray, scores: np.ndarray) -> list[int]:
+    """The spans without overlap that have the greatest sum of scores, by dynamic programming over their ends."""
+    order = np.lexsort((starts, stops))
+    # How many spans, sorted by their ends, are over when each one starts.
+    over = np.searchsorted(stops[order], starts[order], "right").tolist()
+    best, taken = [0.0], []
+    for score, before in zip(scores[order].tolist(), over, strict=True):
+        taken.append(best[before] + score > best[-1])
+        best.append(max(best[-1], best[before] + score))
+    found, left = [], len(order)
+    while left:
+        if taken[left - 1]:
+            found.append(int(order[left - 1]))
+        left = over[left - 1] if taken[left - 1] else left - 1
     return found[::-1]
+
+
+def decode(run: Candidates, weights: np.ndarray) -> list[tuple[int, int]]:
+    """The best segmentation: its entities as (candidate, type), chosen jointly."""
+    spans, kinds, scores = promising(run, weights)
+    return [(int(spans[n]), int(kinds[n])) for n in best_segments(run.starts[spans], run.stops[spans], scores)]

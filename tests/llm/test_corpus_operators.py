@@ -395,12 +395,55 @@ def test_addresses_equal_a_search_by_pattern():
 
 def test_personal_data_in_very_long_runs_takes_time_in_proportion():
     weights = np.ones((len(personal_data.KINDS), personal_data._WIDTH)) * -1
-    for text in ["a" * 2_000_000, "1" * 300_000 + ".", "a.b@c.org " * 50_000, "12 34 " * 10_000]:
+    numbers = " ".join(map(str, range(100_000, 1_500_000)))
+    for text in ["a" * 2_000_000, "1" * 300_000 + ".", "a.b@c.org " * 50_000, "12 34 " * 10_000, numbers]:
         began = time.monotonic()
         found = personal_data.find_spans(text, weights)
         assert len(found) == text.count("@") and time.monotonic() - began < 30
 
 
+def _plain_features(span: str, before: str, after: str) -> list[bool]:
+    groups, n = re.findall("[0-9]+", span), sum(map(str.isdigit, span))
+    digits = "".join(groups)
+    name, at, host = span.partition("@")
+    address, octets = len(groups) == 4 and span.count(".") == 3 and n + 3 == len(span), all(int(own) < 256 and len(own) < 4 for own in groups)
+    long, right = 14 <= n <= 19, personal_data.luhn(digits)
+    return [
+        True, 7 <= n <= 9, 10 <= n <= 11, 12 <= n <= 13, long, n > 19,
+        bool(at and name) and "." in host.strip(".") and host[-1:].isalpha(), bool(at) and not (name and host),
+        any(map(str.isalpha, span)) and not at, span[0] == "+", span[0] == "(" and ")" in span,
+        address and octets, address and not octets, long and right, long and not right,
+        len(groups) in (3, 4) and len(groups[-1]) == 4 and n <= 12, len(groups) == 1 and not at,
+        before.isalnum() or after.isalnum() or before in ("+", "@") or after == "@",
+        not (span[0].isalnum() or span[0] in "+(") or not span[-1].isalnum(), after in (".", "-", ")") and bool(at),
+    ]
+
+
+def test_candidates_equal_a_plain_search(monkeypatch):
+    # Runs of characters made up for this test, with one "@" at most.
+    rng = random.Random(12)
+    for turn in range(400):
+        text = "".join(rng.choices(["0", "12", "255", "4111", ".", "-", " ", "(", ")", "+", "a", "_"], k=rng.randint(1, 30)))
+        if turn % 2:
+            text = text[:9] + "@" + text[9:]
+        edges = [0, *(m.end() for m in re.finditer("[0-9]+|[a-z]+|.", text))]
+        wanted = {}
+        for a, b in combinations(range(len(edges)), 2):
+            span = text[edges[a] : edges[b]]
+            whole = (span[0].isalnum() or span[0] in "+(") and span[-1].isalnum()
+            if b - a <= 16 and ("@" in span or (whole and 7 <= sum(map(str.isdigit, span)) <= 19)):
+                wanted[a, b] = _plain_features(span, text[: edges[a]][-1:], text[edges[b] :][:1])
+        chars, found = personal_data._tokens(text)
+        assert found.tolist() == edges
+        run = personal_data._candidates(chars, found, len(found))
+        assert dict(zip(zip(run.starts.tolist(), run.stops.tolist()), run.features.tolist())) == wanted
+        weights = np.random.default_rng(turn).normal(size=(4, personal_data._WIDTH))
+        whole = list(personal_data._tagged(text, weights))
+        monkeypatch.setattr(personal_data, "_WINDOW", 3)
+        assert list(personal_data._tagged(text, weights)) == whole
+        monkeypatch.undo()
+
+
 def test_best_segmentation_equals_trying_all():
     rng = np.random.default_rng(7)
     for _ in range(50):
