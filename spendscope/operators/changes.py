@@ -27,10 +27,14 @@ def spend_cube(lines: DataFrame) -> DataFrame:
         "net_value",
         "quantity",
     )
-    totals = keyed.cube(*_CUBE).agg(
+    # Cubing copies each row 16 times, so lines are summed by all four keys first.
+    summed = keyed.groupBy(*_CUBE).agg(
+        sum0("net_value").alias("net_value"), sum0("quantity").alias("quantity"), F.count(F.lit(1)).alias("line_count")
+    )
+    totals = summed.cube(*_CUBE).agg(
         sum0("net_value").alias("net_value"),
         sum0("quantity").alias("quantity"),
-        F.count(F.lit(1)).alias("line_count"),
+        F.sum("line_count").alias("line_count"),
         *[F.grouping(key).alias(f"_all_{key}") for key in _CUBE],
     )
     complete = reduce(lambda a, b: a & b, [(F.col(f"_all_{key}") == 1) | F.col(key).isNotNull() for key in _CUBE])

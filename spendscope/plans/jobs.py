@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.operators import changes, deliveries, feeds, forecast, kpis, orders, review, risk, savings, spend, versions
+from spendscope.operators import agreements, changes, deliveries, feeds, forecast, kpis, orders, review, risk, savings, spend, versions
 from spendscope.functions import sum0
 from spendscope.operators.lines import flatten_documents, write_line_table
 from spendscope.plans import inputs
@@ -218,6 +218,16 @@ def mergeable_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.mergeable_orders(inputs.latest_lines(spark, source_dir))
 
 
+def price_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When a supplier's price for a SKU moved to a new lasting level, as opposed to single odd prices."""
+    return agreements.price_level_shifts(inputs.latest_lines(spark, source_dir))
+
+
+def skus_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of SKUs that are regularly ordered together and so are worth one joint contract."""
+    return agreements.skus_bought_together(inputs.latest_lines(spark, source_dir))
+
+
 def order_fulfilment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Matches what arrived to what was ordered, and writes received items that nobody ordered to a table of their own."""
     received = deliveries.received_items(inputs.shipments(spark, source_dir))
