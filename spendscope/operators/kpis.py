@@ -32,21 +32,23 @@ def spend_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_spend_totals(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Exact sums with HyperLogLog++ distinct counts.
-
-    Each count is estimated from a fixed-size sketch merged map-side, so no
-    key set is shuffled. ``rsd`` bounds the relative standard error: 0.02
-    gives 4,096 registers per sketch, a standard error near 1.6%, so a count
-    strays past 5% only with very small probability. Much smaller values make
-    the sketches too wide for generated code and slow the aggregate down.
+def approx_spend_totals(lines: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Exact sums with distinct counts estimated from HyperLogLog sketches.
+
+    Each count comes from a fixed-size sketch merged map-side, so no key set is
+    shuffled. A sketch has ``2 ** sketch_bits`` registers. The default gives a
+    standard error near 0.8%, so an error of 5% is six times as large.
     """
+
+    def distinct(name: str):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(name, sketch_bits)), F.lit(0))
+
     return lines.agg(
         _double(sum0("net_value")).alias("total_spend"),
         _double(sum0("quantity")).alias("total_quantity"),
-        F.approx_count_distinct("product_id", rsd).alias("total_skus"),
-        F.approx_count_distinct("purchase_order_id", rsd).alias("total_pos"),
-        F.approx_count_distinct("supplier_id", rsd).alias("active_suppliers"),
+        distinct("product_id").alias("total_skus"),
+        distinct("purchase_order_id").alias("total_pos"),
+        distinct("supplier_id").alias("active_suppliers"),
     )
 
 
