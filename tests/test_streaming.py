@@ -53,6 +53,19 @@ def test_ingest_resumes_without_loss_or_repeats(spark, landing, sf001):
     assert not mismatches(result.collect(), expected.collect())
 
 
+def test_small_files_that_landed_together_share_a_batch(spark, landing, sf001):
+    folder, raw = landing
+    work = tempfile.mkdtemp(prefix="spendscope-batches-")
+    for part in range(PARTS):
+        _land(spark, raw, folder, part)
+    flows.ingest_lines(document_stream(stream_folder(spark, folder)), f"{work}/whole", f"{work}/lines")
+    flows.ingest_lines(document_stream(stream_folder(spark, folder, 1)), f"{work}/single", f"{work}/again")
+    batches = [len([name for name in os.listdir(f"{work}/{run}/commits") if name.isdigit()]) for run in ("whole", "single")]
+    assert batches == [1, PARTS]
+    lines = [spark.read.parquet(f"{work}/{name}").select(*LINES_NAMES).collect() for name in ("lines", "again")]
+    assert not mismatches(*lines)
+
+
 def test_live_totals_count_each_key_once(spark, landing, sf001):
     folder, raw = landing
     work = tempfile.mkdtemp(prefix="spendscope-live-")
