@@ -65,3 +65,11 @@ def test_skus_bought_together_equal_a_count_of_all_groups(spark):
         rows = agreements.skus_bought_together(lines, least).collect()
         assert {tuple(row.skus): (row.order_count, row.total_net_value) for row in rows} == wanted and len(rows) == len(wanted)
     assert agreements.skus_bought_together(lines.limit(0)).count() == 0
+
+
+def test_a_long_list_that_many_orders_repeat_is_one_group(spark):
+    # 2^40 parts of this list are ordered as often as the whole.
+    skus = [f"SKU{n:02}" for n in range(40)]
+    docs = [order(str(n), "2024-01-01", "S1", [item(sku, "x", 1, 1, 2) for sku in skus[n // 20 :]]) for n in range(40)]
+    rows = agreements.skus_bought_together(flatten_documents(landed_documents(spark, docs))).collect()
+    assert [tuple(row) for row in rows] == [(skus, 20, 1600)]
