@@ -15,13 +15,15 @@ import numpy as np
 
 _GRID = 51
 _GOLDEN_STEPS = 48
+_BLOCK = 2048
 _INV_PHI = (np.sqrt(5.0) - 1.0) / 2.0
 
 
-def _evaluate(y: np.ndarray, mask: np.ndarray, a: np.ndarray):
+def _evaluate(y: np.ndarray, sizes: np.ndarray, a: np.ndarray):
     """Least error, forecast and initial level for each series and candidate weight.
 
-    y, mask: (B, N) values and validity; a: (B, K) weights. Returns (B, K) arrays.
+    y: (B, N) values; sizes: (B,) lengths of the series, longest first, so that each
+    step works on the first rows only; a: (B, K) weights. Returns (B, K) arrays.
     """
     c = np.zeros_like(a)
     w = np.ones_like(a)
@@ -29,15 +31,15 @@ def _evaluate(y: np.ndarray, mask: np.ndarray, a: np.ndarray):
     wr = np.zeros_like(a)
     ww = np.zeros_like(a)
     keep = 1.0 - a
-    for t in range(y.shape[1]):
-        yt = y[:, t : t + 1]
-        m = mask[:, t : t + 1]
-        r = yt - c
-        rr = np.where(m, rr + r * r, rr)
-        wr = np.where(m, wr + w * r, wr)
-        ww = np.where(m, ww + w * w, ww)
-        c = np.where(m, a * yt + keep * c, c)
-        w = np.where(m, keep * w, w)
+    for t, m in enumerate(np.searchsorted(-sizes, -np.arange(y.shape[1]))):
+        yt = y[:m, t : t + 1]
+        r = yt - c[:m]
+        rr[:m] += r * r
+        wr[:m] += w[:m] * r
+        ww[:m] += w[:m] * w[:m]
+        c[:m] *= keep[:m]
+        c[:m] += a[:m] * yt
+        w[:m] *= keep[:m]
     level0 = wr / ww
     sse = np.maximum(rr - wr * level0, 0.0)
     return sse, c + w * level0, level0
@@ -46,36 +48,45 @@ def _evaluate(y: np.ndarray, mask: np.ndarray, a: np.ndarray):
 def fit_ses(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fits every series; returns (weight, initial level, forecast) arrays.
 
+    Series of similar length are fitted together, in blocks small enough for the
+    processor's cache.
+    """
+    order = np.argsort([-len(s) for s in series], kind="stable")
+    fits = np.zeros((3, len(series)))
+    for start in range(0, len(order), _BLOCK):
+        block = order[start : start + _BLOCK]
+        fits[:, block] = _fit_block([series[i] for i in block])
+    return tuple(fits)
+
+
+def _fit_block(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fits series that are sorted by length, longest first.
+
     Each series is shifted by its first value before fitting (the model is
     shift-equivariant), which keeps the error sums well conditioned.
     """
     b = len(series)
-    if b == 0:
-        empty = np.zeros(0)
-        return empty, empty, empty
-    n = max(len(s) for s in series)
-    y = np.zeros((b, n))
-    mask = np.zeros((b, n), dtype=bool)
+    sizes = np.array([len(s) for s in series])
+    y = np.zeros((b, sizes[0]))
     first = np.array([float(s[0]) for s in series])
     for i, s in enumerate(series):
         y[i, : len(s)] = np.asarray(s, dtype=float) - first[i]
-        mask[i, : len(s)] = True
 
     grid = np.linspace(0.0, 1.0, _GRID)
-    sse, _, _ = _evaluate(y, mask, np.broadcast_to(grid, (b, _GRID)).copy())
+    sse, _, _ = _evaluate(y, sizes, np.broadcast_to(grid, (b, _GRID)).copy())
     # The error can have several valleys, and the lowest may lie between two poor grid points.
     # Each valley is refined as a row of its own.
     edged = np.pad(sse, ((0, 0), (1, 1)), constant_values=np.inf)
     owner, best = np.nonzero((sse < edged[:, :-2]) & (sse <= edged[:, 2:]))
-    y, mask = y[owner], mask[owner]
+    y, sizes = y[owner], sizes[owner]
     step = 1.0 / (_GRID - 1)
     lo = np.clip(grid[best] - step, 0.0, 1.0)
     hi = np.clip(grid[best] + step, 0.0, 1.0)
 
     x1 = hi - _INV_PHI * (hi - lo)
     x2 = lo + _INV_PHI * (hi - lo)
-    f1 = _evaluate(y, mask, x1[:, None])[0][:, 0]
-    f2 = _evaluate(y, mask, x2[:, None])[0][:, 0]
+    f1 = _evaluate(y, sizes, x1[:, None])[0][:, 0]
+    f2 = _evaluate(y, sizes, x2[:, None])[0][:, 0]
     for _ in range(_GOLDEN_STEPS):
         left = f1 <= f2
         hi = np.where(left, x2, hi)
@@ -84,7 +95,7 @@ def fit_ses(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         nx2 = lo + _INV_PHI * (hi - lo)
         # The kept interior point carries over; only the new one is evaluated.
         probe = np.where(left, nx1, nx2)
-        fp = _evaluate(y, mask, probe[:, None])[0][:, 0]
+        fp = _evaluate(y, sizes, probe[:, None])[0][:, 0]
         new_x1 = np.where(left, nx1, x2)
         new_f1 = np.where(left, fp, f2)
         new_x2 = np.where(left, x1, nx2)
@@ -93,7 +104,7 @@ def fit_ses(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
     # Candidates: the grid point, the bracket ends and the refined point; keep the least error.
     cands = np.stack([grid[best], lo, hi, (lo + hi) / 2.0], axis=1)
-    sse_c, fc_c, l0_c = _evaluate(y, mask, cands)
+    sse_c, fc_c, l0_c = _evaluate(y, sizes, cands)
     pick = np.argmin(sse_c, axis=1)
     by_error = np.lexsort((sse_c[np.arange(len(owner)), pick], owner))
     rows = by_error[np.searchsorted(owner[by_error], np.arange(b))]

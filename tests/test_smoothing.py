@@ -79,3 +79,11 @@ def test_random_series_reach_least_error():
         assert final == pytest.approx(f, rel=1e-9, abs=1e-9)
         least, _ = brute_best(y)
         assert ours <= least * (1 + 1e-6) + 1e-9
+
+
+def test_a_fit_does_not_depend_on_the_series_beside_it():
+    rng = np.random.default_rng(8)
+    series = [rng.gamma(1, 100, size=int(n)).round() for n in rng.integers(1, 40, 2500)]
+    together = np.array(fit_ses(series))
+    for i in range(0, len(series), 100):
+        assert together[:, i] == pytest.approx(np.ravel(fit_ses([series[i]])), abs=1e-9)
