@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
@@ -21,6 +22,7 @@ _REGISTERS = _BANDS * _STEP
 _LEADING = 4
 _BASE = 1.2
 _NEIGHBOURS = 3
+_CROWD, _BLOCK = 1 << 8, 1 << 10
 _BITS = 128
 _CHUNK = 1 << 16
 _BATCH, _HELD = 1 << 12, 1 << 14
@@ -122,30 +124,49 @@ def _sketch(width: int):
 
 
 def _neighbours(least_bits: float):
-    """Candidate pairs among rows that are sorted by band and register values."""
+    """Candidate pairs ``a``, ``b`` among rows that are sorted by band and register values, and crowded rows.
+
+    Rows with the same leading registers share a place. A row is crowded if it has
+    a likely partner there that is no close neighbour, if the place holds very many
+    rows, or if its other rows may be in another table. It comes as ``a`` with its
+    ``place``.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, places, bits = np.zeros(0, np.int64), np.zeros((0, _PLACE + 1), np.uint8), np.zeros((0, _BITS // 64), np.uint64)
-        for batch in batches:
-            if not len(batch):
-                continue
-            raw = [b"".join(batch[name].to_pylist()) for name in ("place", "bits")]
-            nodes = np.r_[nodes[-_NEIGHBOURS:], batch["node"].to_numpy()]
-            places = np.r_[places[-_NEIGHBOURS:], np.frombuffer(raw[0], np.uint8).reshape(-1, _PLACE + 1)]
-            bits = np.r_[bits[-_NEIGHBOURS:], np.frombuffer(raw[1], np.uint64).reshape(-1, _BITS // 64)]
-            fresh = len(nodes) - len(batch)
-            for gap in range(1, _NEIGHBOURS + 1):
-                b = np.arange(max(fresh, gap), len(nodes))
-                a = b - gap
-                a, b = (own[(places[a, : _LEADING + 1] == places[b, : _LEADING + 1]).all(axis=1)] for own in (a, b))
-                same = _BITS - np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int32)
+        for table in _joined(batches):
+            raw = [b"".join(table[name].to_pylist()) for name in ("place", "bits")]
+            nodes, bits = table["node"].to_numpy(), np.frombuffer(raw[1], np.uint64).reshape(-1, _BITS // 64)
+            places = np.zeros((len(nodes), 8), np.uint8)
+            places[:, : _LEADING + 1] = np.frombuffer(raw[0], np.uint8).reshape(-1, _PLACE + 1)[:, : _LEADING + 1]
+            places = places.view(np.int64).ravel()
+            starts = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
+            ends = np.r_[starts[1:], len(nodes)]
+            open_ended = ends - starts > _CROWD
+            open_ended[[0, -1]] = True
+            last, crowded = np.repeat(ends, ends - starts), np.repeat(open_ended, ends - starts)
+            a, gap = np.arange(len(nodes)), 1
+            while len(a := a[a + gap < last[a]]):
+                same = _BITS - np.bitwise_count(bits[a] ^ bits[a + gap]).sum(axis=1, dtype=np.int32)
                 near = same >= least_bits * _BITS
-                a, b = nodes[a[near]], nodes[b[near]]
-                yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b), "same": same[near]})
+                if gap <= _NEIGHBOURS:
+                    one, two = nodes[a[near]], nodes[a[near] + gap]
+                    yield _row_batch(np.minimum(one, two), b=np.maximum(one, two), same=same[near])
+                else:
+                    crowded[a[near]] = crowded[a[near] + gap] = True
+                if gap == _NEIGHBOURS:
+                    a = a[~crowded[a]]
+                gap += 1
+            yield _row_batch(nodes[crowded], place=places[crowded])
 
     return pairs
 
 
+def _row_batch(a: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
+    types = {"b": pa.int64(), "same": pa.int32(), "place": pa.int64()}
+    rest = {name: pa.array(others[name], own) if name in others else pa.nulls(len(a), own) for name, own in types.items()}
+    return pa.record_batch({"a": pa.array(a, pa.int64())} | rest)
+
+
 def _confirmed(width: int, least: int, slack: float):
     """Whether each candidate pair shares at least ``least`` percent of its shingles."""
 
@@ -162,9 +183,7 @@ def _confirmed(width: int, least: int, slack: float):
                 shared = len(np.intersect1d(*both, assume_unique=True))
                 likely[n] = shared / (int(n_a[n]) + int(n_b[n]) - shared)
                 linked[n] = 100 * shared >= least * (int(n_a[n]) + int(n_b[n]) - shared)
-            # Distances add up: only sets this close can both be linked to a third one.
-            close = ~linked & (likely >= 2 * least / 100 - 1)
-            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "linked": linked, "close": close})
+            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "linked": linked})
 
     return confirm
 
@@ -191,7 +210,7 @@ def _shingle_sets(width: int):
 
 
 def _candidates(nodes: DataFrame, least: int) -> DataFrame:
-    """Pairs of sets that lie side by side when sorted by the registers of a band."""
+    """Pairs of sets that lie side by side when sorted by the registers of a band, and the sets of crowded places."""
     band = F.explode(F.sequence(F.lit(0), F.lit(_BANDS - 1))).alias("band")
     round_trip = F.concat("registers", F.substring("registers", 1, _PLACE - _STEP))
     start = F.col("band") * _STEP + 1
@@ -201,11 +220,51 @@ def _candidates(nodes: DataFrame, least: int) -> DataFrame:
     # Two differing registers agree in their last bit about half of the time. Five standard deviations are allowed.
     expected = least / 100 + (1 - least / 100) / 2
     least_bits = expected - 5 * (expected * (1 - expected) / _BITS) ** 0.5
-    return placed.mapInArrow(_neighbours(least_bits), "a long, b long, same int").groupBy("a", "b").agg(F.max("same").alias("same"))
+    return placed.mapInArrow(_neighbours(least_bits), "a long, b long, same int, place long")
+
+
+def _near_groups(crowded: DataFrame, grouped: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """Each ``node`` of a crowded place with the groups ``wanted`` there that may hold a set linked to it.
+
+    All sets of a place are compared by their registers, except those of one group.
+    Of two groups, the sets of the one with fewer rows there are named. Large places
+    are cut into blocks, and each pair of blocks is compared on its own.
+    """
+    share = _least_share(least)
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, groups, blocks = (table[name].to_numpy() for name in ("node", "component", "block"))
+        registers = _matrix(table["registers"])
+        _, own, counts = np.unique(groups, return_inverse=True, return_counts=True)
+        rank = np.argsort(np.argsort(counts, kind="stable"))[own]
+        across = blocks.min() != blocks.max()
+        found_nodes, found_groups = [], []
+        for n in np.flatnonzero(rank < rank.max()):
+            others = rank > rank[n]
+            if across:
+                others &= blocks != blocks[n]
+            others = np.flatnonzero(others)
+            near = (registers[others] == registers[n]).sum(axis=1) >= share * _REGISTERS
+            wanted = np.unique(groups[others[near]])
+            found_nodes.append(np.full(len(wanted), nodes[n]))
+            found_groups.append(wanted)
+        none = [np.zeros(0, np.int64)]
+        return pa.table({"node": np.concatenate(found_nodes or none), "wanted": np.concatenate(found_groups or none)})
+
+    placed = materialize(crowded.join(grouped, "node"), "crowded_places")
+    mixed = placed.groupBy("place").agg(
+        F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    mixed = materialize(mixed.where("low <> high").select("place", "blocks"), "mixed_places")
+    rows = placed.join(mixed, "place").join(sets.select("node", "registers"), "node")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pair = F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
+    return rows.groupBy("place", *pair).applyInArrow(compare, "node long, wanted long").distinct()
 
 
 def _seek(members: DataFrame, asked: DataFrame, least: int) -> DataFrame:
-    """Links ``a``, ``b`` of each set of ``asked`` to the group that it names as ``wanted``, if there are any.
+    """Links ``a``, ``b`` of each set of ``asked`` to the groups that it lists as ``wanted``, if there are any.
 
     ``members`` has the group of every set. Each task compares its share of them
     with all asked ones, which it reads block by block from the shared folder. It
@@ -214,7 +273,7 @@ def _seek(members: DataFrame, asked: DataFrame, least: int) -> DataFrame:
     path = f"{new_run_dir(members.sparkSession, 'asked_sets')}/table"
     asked.write.option("maxRecordsPerFile", _BATCH).parquet(path)
     blocks = members.sparkSession.read.schema(asked.schema).parquet(path).inputFiles()
-    share = least / 100 - 4 * (least / 100 * (1 - least / 100) / _REGISTERS) ** 0.5
+    share = _least_share(least)
 
     def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _joined(batches):
@@ -224,18 +283,20 @@ def _seek(members: DataFrame, asked: DataFrame, least: int) -> DataFrame:
             for block in blocks:
                 store, file = fs.FileSystem.from_uri(block)
                 own = pq.read_table(unquote(file), filesystem=store)
-                wanted, links = own["wanted"].to_numpy(), []
+                lists, links = own["wanted"].combine_chunks(), []
+                wanted, asking = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
                 first, last = (np.searchsorted(groups, wanted, side=side) for side in ("left", "right"))
                 sketches = _matrix(own["registers"])
                 for n in np.flatnonzero(first < last):
-                    same = (registers[first[n] : last[n]] == sketches[n]).sum(axis=1)
+                    row = int(asking[n])
+                    same = (registers[first[n] : last[n]] == sketches[row]).sum(axis=1)
                     near = np.flatnonzero(same >= share * _REGISTERS)
-                    mine = _unpacked(own["shingles"][n].as_py()) if len(near) else None
+                    mine = _unpacked(own["shingles"][row].as_py()) if len(near) else None
                     for at in first[n] + near[np.argsort(-same[near], kind="stable")]:
                         other = _unpacked(shingles[int(order[at])].as_py())
                         shared = len(np.intersect1d(mine, other, assume_unique=True))
                         if 100 * shared >= least * (len(mine) + len(other) - shared):
-                            links.append((own["node"][n].as_py(), int(nodes[at])))
+                            links.append((own["node"][row].as_py(), int(nodes[at])))
                             break
                 a, b = zip(*links, strict=True) if links else ((), ())
                 yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -243,10 +304,15 @@ def _seek(members: DataFrame, asked: DataFrame, least: int) -> DataFrame:
     return members.mapInArrow(seek, "a long, b long")
 
 
+def _least_share(least: int) -> float:
+    """The share of equal registers that sets sharing ``least`` percent have, less four standard deviations."""
+    return least / 100 - 4 * (least / 100 * (1 - least / 100) / _REGISTERS) ** 0.5
+
+
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Batches put together to tables of a bounded number of rows."""
     held = []
-    for batch in batches:
+    for batch in filter(len, batches):
         held.append(batch)
         if sum(map(len, held)) >= _HELD:
             yield pa.Table.from_batches(held)
@@ -269,13 +335,12 @@ def _parity(registers: str):
 
 
 def _tried(sets: DataFrame, pairs: DataFrame, width: int, least: int) -> DataFrame:
-    """Candidate pairs, each with whether it is ``linked`` or at least ``close``."""
+    """Candidate pairs, each with whether it is ``linked``."""
     slack = 5 * (least / 100 * (1 - least / 100) / _REGISTERS) ** 0.5
     for end in ("a", "b"):
         own = {"node": end, "n": f"n{end}", "registers": f"r{end}", "shingles": f"s{end}"}
         pairs = pairs.join(sets.select(*[F.col(name).alias(new) for name, new in own.items()]), end)
-    schema = "a long, b long, linked boolean, close boolean"
-    return materialize(pairs.mapInArrow(_confirmed(width, least, slack), schema), "tried_links")
+    return materialize(pairs.mapInArrow(_confirmed(width, least, slack), "a long, b long, linked boolean"), "tried_links")
 
 
 def _first_choices(pairs: DataFrame, most: int) -> DataFrame:
@@ -290,6 +355,12 @@ def _first_choices(pairs: DataFrame, most: int) -> DataFrame:
     return ends.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("a", "b").distinct()
 
 
+def _grouped(sets: DataFrame, stars: DataFrame) -> DataFrame:
+    """The group ``component`` of every set; one without links is a group of its own."""
+    grouped = sets.select("node").join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    return materialize(grouped, "grouped_sets")
+
+
 def _between_groups(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
     """The pairs whose ends are in different groups ``ca`` and ``cb``."""
     for end in ("a", "b"):
@@ -309,18 +380,19 @@ def similar_components(
 
     Equal sets count once. The registers of a set are cut into bands. For each
     band all sets are sorted by its registers, and neighbours that agree in the
-    first four and in most of the others become candidates. So each set has a
-    bounded number of them, however many similar ones there are, and no group is
-    ever gathered or paired up. Candidates whose likely similarity is high enough
-    are confirmed on their whole sets. That starts with three for each set, as most
-    others then turn out to join texts that are already connected.
-
-    In a large group of barely similar texts, one can have its only link to a text
-    that never lies beside it. So a set that came close to a group without a link is
-    compared with the registers of all its members.
-
-    A link between two texts that nothing else connects is found unless all 24
-    bands miss it, by calculation less than once in a million at 80 percent.
+    first four and in most of the others become candidates. Candidates whose likely
+    similarity is high enough are confirmed on their whole sets. That starts with
+    three for each set, as most others then turn out to join texts that are already
+    connected.
+
+    Where more than a few sets agree in the first four registers of a band, one can
+    have its only link to a text that never lies beside it. All sets there that are
+    still in different groups are therefore compared by their registers, and a set
+    that comes near to another group is confirmed on its members.
+
+    So a link between two texts that nothing else connects is found unless they
+    differ in the first four registers of all 24 bands, by calculation less than
+    once in a million at 80 percent.
     """
     own = docs.select(
         F.col(key).alias("key"), F.col(text).alias("text"), text_hash(F.col(text)).alias("text_hash")
@@ -333,9 +405,12 @@ def similar_components(
     )
     nodes = nodes.select("*", F.monotonically_increasing_id().alias("node"), _parity("registers").alias("bits"))
     nodes = materialize(nodes, "distinct_sets")
-    left = materialize(_candidates(nodes, least), "candidates")
+    placed = materialize(_candidates(nodes, least), "sorted_places")
+    left = placed.where("b is not null").groupBy("a", "b").agg(F.max("same").alias("same"))
+    left = materialize(left, "candidates")
+    crowded = placed.where("b is null").select(F.col("a").alias("node"), "place")
 
-    near = left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
+    near = left.select(F.col("a").alias("node")).union(left.select("b")).union(crowded.select("node")).distinct()
     near = nodes.join(near, "node").select("node", "n", "registers", F.col("copy.key").alias("k"), F.col("copy.text_hash").alias("h"))
     sets = own.join(near, F.col("key").eqNullSafe(F.col("k")) & (F.col("text_hash") == F.col("h")))
     sets = sets.select("node", "n", "registers", _shingle_sets(width)(F.col("text")).alias("shingles")).dropDuplicates(["node"])
@@ -343,18 +418,17 @@ def similar_components(
 
     first = _tried(sets, _first_choices(left, 3), width, least)
     stars = components(first.where("linked").select("a", "b"))
-    grouped = sets.select("node").join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-    grouped = materialize(grouped, "grouped_sets")
+    grouped = _grouped(sets, stars)
     rest = _between_groups(left.join(first, ["a", "b"], "left_anti"), grouped).select("a", "b")
     tried = _tried(sets, rest, width, least)
+    stars = components(tried.where("linked").select("a", "b").union(stars.select("node", "component")))
+    grouped = _grouped(sets, stars)
 
-    close = materialize(_between_groups(first.union(tried).where("close"), grouped), "close_sets")
-    asked = close.select(F.col("a").alias("node"), F.col("cb").alias("wanted")).union(close.select("b", "ca")).distinct()
     sets = sets.select("node", "registers", "shingles")
-    wanted = close.select(F.explode(F.array("ca", "cb")).alias("component")).distinct()
-    members = grouped.join(wanted, "component", "left_semi").join(sets, "node")
-    found = _seek(members, asked.join(sets, "node"), least).union(tried.where("linked").select("a", "b"))
-    stars = components(found.union(stars.select("node", "component")))
+    asked = materialize(_near_groups(crowded, grouped, sets, least), "near_groups")
+    members = grouped.join(asked.select(F.col("wanted").alias("component")).distinct(), "component", "left_semi").join(sets, "node")
+    asked = asked.groupBy("node").agg(F.collect_list("wanted").alias("wanted")).join(sets, "node")
+    stars = components(_seek(members, asked, least).union(stars.select("node", "component")))
 
     named = nodes.join(stars, "node", "left").select("digest", "least_key", F.coalesce("component", "node").alias("component"))
     ids = named.groupBy("component").agg(F.min("least_key").alias("component_id"))

@@ -77,6 +77,27 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, tmp_path, docs):
     assert found == _expected(docs)
 
 
+def _crowd(n: int) -> list[tuple]:
+    """Made-up texts that all share most of one passage, too little for a link; every tenth has one partner among them."""
+    rng = random.Random(3)
+    passage = [f"p{n}" for n in range(160)]
+    texts = []
+    for number in range(n):
+        own = passage + [f"t{number}.{n}" for n in range(24)]
+        texts.append(" ".join(own))
+        if number % 10 == 0:
+            texts.append(" ".join([*own[:-18], *[f"u{number}.{n}" for n in range(18)]]))
+    rng.shuffle(texts)
+    return [(n, text, 1, "clash") for n, text in enumerate(texts)]
+
+
+def test_a_link_among_many_barely_similar_texts_is_found(spark, tmp_path):
+    docs = _crowd(400)
+    spark.createDataFrame(docs, _SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {row["doc_id"]: tuple(row)[1:] for row in similar_documents(spark, str(tmp_path)).collect()}
+    assert found == _expected(docs)
+
+
 def test_likely_similarity_is_near_the_true_one():
     rng = np.random.default_rng(1)
     for n_a, n_b, shared in [(500, 500, 400), (1000, 800, 800), (300, 300, 0), (5000, 4000, 3500)]:
