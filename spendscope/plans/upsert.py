@@ -41,11 +41,25 @@ def _store(spark: SparkSession, path: str):
     return own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), own
 
 
+def _latest_by_range(known: DataFrame, crowded: int = 1000) -> DataFrame:
+    """The latest document of each order, in ranges of order numbers.
+
+    A range brings together an order's versions and also the orders of a cluster. So
+    the documents are shuffled once, and a cluster's files don't grow with the number
+    of tasks. Orders with more than ``crowded`` versions are first reduced to their
+    latest, so that no task gathers them all.
+    """
+    number = "purchase_order_id"
+    often = F.broadcast(known.groupBy(number).count().where(F.col("count") > crowded).select(number))
+    reduced = latest_documents(known.join(often, number, "left_semi"))
+    return latest_documents(known.join(often, number, "left_anti").unionByName(reduced).repartitionByRange(number))
+
+
 def merge_delivery(docs: DataFrame, table: str, delivery: str, suffix: int = CLUSTER_SUFFIX) -> None:
     """Merges the documents of one delivery (or many) into the folder ``table``.
 
-    The merged clusters are first written beside the table, and then replace their
-    folders. If a run stops in between, the next one under the same ``delivery``
+    The merged clusters are first written beside a table that exists, and then replace
+    their folders. If a run stops in between, the next one under the same ``delivery``
     name also takes in what was written, so that no order is lost. A created_date
     that can't be parsed fails the delivery before anything is merged.
     """
@@ -60,21 +74,22 @@ def merge_delivery(docs: DataFrame, table: str, delivery: str, suffix: int = CLU
     # The condition is always true; with one, Spark can skip the folders of other clusters.
     touched = new.where(number.isNotNull() & (F.col("cluster") >= "k")).select("cluster").distinct()
     beside = f"{table.rstrip('/')}_merging/{delivery.encode().hex()}"
-    known = new
+    known, merged = new.where(number.isNotNull()), None
     for folder in (table, beside):
         store, path = _store(spark, folder)
         if store.exists(path):
             held = spark.read.schema(new.schema).option("recursiveFileLookup", folder == beside).parquet(folder)
             known = known.unionByName(held.where(number.isNotNull()).join(touched, "cluster", "left_semi"))
-    merged = f"{beside}/{run_id()}"
-    latest_documents(known).write.parquet(merged)
-
-    # Rows of a cluster come together first, so its files don't grow with the number of tasks.
-    # Rebalancing splits a cluster that is too large for one.
-    placed = spark.read.schema(new.schema).parquet(merged).hint("rebalance", F.col("cluster"))
-    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cluster").parquet(table)
-    store, path = _store(spark, merged)
-    store.delete(path, True)
+            merged = f"{beside}/{run_id()}"
+
+    latest = _latest_by_range(known).unionByName(new.where(number.isNull()))
+    if merged:  # A new table holds nothing that a stopped run could lose.
+        latest.write.parquet(merged)
+        latest = spark.read.schema(new.schema).parquet(merged)
+    latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cluster").parquet(table)
+    if merged:
+        store, path = _store(spark, merged)
+        store.delete(path, True)
 
 
 def merged_lines(spark: SparkSession, table: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendscope.operators import kpis, spend
 from spendscope.plans import inputs
-from spendscope.plans.upsert import merge_delivery, merged_lines
+from spendscope.plans.upsert import _latest_by_range, merge_delivery, merged_lines
 from spendscope.operators import versions
 from spendscope.schema import LINES_NAMES
 from spendscope.streaming import flows
@@ -121,6 +121,32 @@ def test_a_delivery_rewrites_only_the_clusters_it_touches(spark, sf001):
     assert 0 < sum(before.get(cluster) != file for cluster, file in files().items()) < len(before)
 
 
+def test_a_merge_moves_documents_no_more_than_it_must(spark, sf001, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    table = tempfile.mkdtemp(prefix="spendscope-moves-") + "/orders"
+    plans, write = {}, DataFrameWriter.parquet
+
+    def watch(writer, path, *args, **kwargs):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watch)
+    merge_delivery(inputs.landed_documents(spark, sf001), table, "landed")
+    # There is nothing yet that a copy beside the table could save.
+    assert not [path for path in plans if "_merging" in path]
+    merge_delivery(inputs.delivered_documents(spark, sf001), table, "delivered")
+    # What was merged is already in the order of the table's folders.
+    assert [path for path in plans if "_merging" in path] and "Exchange" not in plans[table]
+
+
+def test_orders_with_many_versions_keep_their_latest(spark, odd):
+    landed = inputs.landed_documents(spark, odd).where("purchase_order_id is not null")
+    expected = versions.latest_documents(landed).collect()
+    assert len(expected) < landed.count()
+    assert not mismatches(_latest_by_range(landed, crowded=1).collect(), expected)
+
+
 def test_a_stopped_merge_loses_no_order(spark, sf001, monkeypatch):
     from pyspark.sql import DataFrameWriter
 
