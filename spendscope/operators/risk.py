@@ -98,21 +98,33 @@ def sku_pareto(lines: DataFrame) -> DataFrame:
     return _pareto_exact(_groups(lines)).orderBy(*_rank()).select(*_summary_columns(), "cum_spend_pct")
 
 
-def _candidates(groups: DataFrame, min_months: int, cutoff_pct: float) -> DataFrame:
-    return _pareto_exact(groups, cutoff_pct).where(
+def ranked_skus(lines: DataFrame, cutoff_pct: float = 80) -> tuple[DataFrame, DataFrame]:
+    """The groups of all SKUs and their running spend, each written once for all reports that read them."""
+    groups = materialize(_groups(lines), "sku_groups")
+    return groups, materialize(_pareto_exact(groups, cutoff_pct), "ranked_skus")
+
+
+def _candidates(pareto: DataFrame, min_months: int) -> DataFrame:
+    return pareto.where(
         (F.col("purchase_frequency_months") >= min_months) & (F.col("supplier_count") > 1) & F.col("_in_head")
     )
 
 
-def contract_candidates(lines: DataFrame, min_months: int = 3, cutoff_pct: float = 80) -> DataFrame:
-    """SKUs bought in at least ``min_months`` months, from several suppliers, inside the spend head."""
-    return _candidates(_groups(lines), min_months, cutoff_pct).orderBy(*_rank()).select(*_summary_columns(), "cum_spend_pct")
+def contract_candidates(
+    lines: DataFrame, min_months: int = 3, cutoff_pct: float = 80, ranked: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """SKUs bought in at least ``min_months`` months, from several suppliers, inside the spend head.
+
+    ``ranked`` is the result of :func:`ranked_skus` for these lines and this cutoff, if it is there already.
+    """
+    pareto = ranked[1] if ranked else _pareto_exact(_groups(lines), cutoff_pct)
+    return _candidates(pareto, min_months).orderBy(*_rank()).select(*_summary_columns(), "cum_spend_pct")
 
 
 def contract_recommendations(lines: DataFrame, min_months: int = 3, cutoff_pct: float = 80) -> DataFrame:
     """Contract candidates with their best-price supplier and estimated saving."""
     groups = materialize(_groups(lines), "sku_groups")
-    cands = _candidates(groups, min_months, cutoff_pct).select(*_summary_columns())
+    cands = _candidates(_pareto_exact(groups, cutoff_pct), min_months).select(*_summary_columns())
     best = groups.groupBy("product_id").agg(F.min("best").alias("best")).where("best is not null")
     best = best.select(
         "product_id", F.col("best.supplier_id").alias("recommended_supplier"), F.col("best.unit_price").cast("double").alias("best_price")
@@ -135,15 +147,16 @@ def contract_recommendations(lines: DataFrame, min_months: int = 3, cutoff_pct:
     )
 
 
-def critical_suppliers(lines: DataFrame, cutoff_pct: float = 80) -> DataFrame:
+def critical_suppliers(
+    lines: DataFrame, cutoff_pct: float = 80, ranked: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Single-sourced rows of SKUs inside the spend head, paired with every supplier of the SKU.
 
     Head membership and the supplier pairing go by product_id alone, while the
     rows are per (product_id, description): a SKU whose two descriptions each
-    have one different supplier gives four rows.
+    have one different supplier gives four rows. ``ranked`` is as in :func:`contract_candidates`.
     """
-    groups = materialize(_groups(lines), "sku_groups")
-    pareto = _pareto_exact(groups, cutoff_pct)
+    groups, pareto = ranked or ranked_skus(lines, cutoff_pct)
     head = pareto.where(F.col("_in_head")).select("product_id").distinct()
     single = pareto.where(F.col("supplier_count") == 1).join(head, "product_id", "left_semi")
     pairs = groups.select("product_id", "supplier_id").distinct()

@@ -45,17 +45,26 @@ def refresh_reports(
     Each report becomes the table of its name in ``database``. The reports are
     independent jobs over the same snapshot, so up to ``parallel`` of them are
     submitted at once; small reports would otherwise leave most of the cluster idle
-    while each runs alone.
+    while each runs alone. Three of them start from the same groups of SKUs, which
+    are summed up and ranked once.
     """
     run = f"{base}/{run_id()}"
     write_line_table(lines, f"{run}/lines")
     snapshot = spark.read.parquet(f"{run}/lines").select(*LINES_NAMES)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
-    def refresh(item: tuple) -> tuple[str, int]:
-        name, build = item
-        return name, replace_table(build(snapshot), f"{database}.{name}", f"{run}/{name}")
-
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        counts = sorted(pool.map(refresh, SERVED_REPORTS.items()))
+        ranked = pool.submit(risk.ranked_skus, snapshot)
+        from_groups = {
+            "top_skus_by_spend": lambda: spend.top_skus_by_spend(ranked.result()[0]),
+            "contract_candidates": lambda: risk.contract_candidates(snapshot, ranked=ranked.result()),
+            "critical_suppliers": lambda: risk.critical_suppliers(snapshot, ranked=ranked.result()),
+        }
+
+        def refresh(name: str) -> tuple[str, int]:
+            report = from_groups[name]() if name in from_groups else SERVED_REPORTS[name](snapshot)
+            return name, replace_table(report, f"{database}.{name}", f"{run}/{name}")
+
+        # Reports that wait for the groups come last, so that they keep no other waiting.
+        counts = sorted(pool.map(refresh, sorted(SERVED_REPORTS, key=from_groups.__contains__)))
     return spark.createDataFrame(counts, "report string, row_count long")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from spendscope.operators import risk
 from spendscope.plans import inputs
 from spendscope.plans.refresh import SERVED_REPORTS, refresh_reports
 from tests.compare import mismatches
@@ -17,3 +18,10 @@ def test_every_table_equals_its_query(spark, sf001, tmp_path):
         direct = build(lines).collect()
         assert len(table) == counts[name] == len(direct)
         assert not mismatches(table, direct), name
+
+
+def test_groups_of_skus_are_summed_up_once(spark, sf001, tmp_path, monkeypatch):
+    summed, groups = [], risk._groups
+    monkeypatch.setattr(risk, "_groups", lambda lines: summed.append(lines) or groups(lines))
+    refresh_reports(spark, inputs.lines(spark, sf001), str(tmp_path), "summed_once")
+    assert len(summed) == 1
