@@ -39,10 +39,13 @@ def lines_with_items(docs: DataFrame) -> DataFrame:
 
 
 def _explode(docs: DataFrame, created: Column, keep: tuple[str, ...] = ()) -> DataFrame:
-    return docs.select(
+    # Spark evaluates what stands beside an explode for every line, so the date has a step of its own.
+    dated = docs.withColumn("created_date", created).withColumn("month", month_text(F.col("created_date")))
+    return dated.select(
         *keep,
         "purchase_order_id",
-        created.alias("created_date"),
+        "created_date",
+        "month",
         "status",
         "supplier_id",
         "plant",
@@ -66,12 +69,12 @@ def _typed(exploded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("_item.unit").alias("unit"),
         F.col("purchase_order_id"),
         F.col("created_date"),
+        F.col("month"),
         F.col("status"),
         F.col("feed_file"),
         F.col("feed_pos"),
         F.col("item_pos").cast("int").alias("item_pos"),
     )
-    typed = typed.withColumn("month", month_text(F.col("created_date")))
     return conform_lines(typed, keep)
 
 

@@ -46,6 +46,13 @@ def test_scan_reads_only_needed_columns(spark, sf01):
     assert "PushedFilters: [IsNotNull(plant)" in scan
 
 
+def test_a_date_is_typed_once_for_all_lines_of_a_document(spark, sf01):
+    plan = inputs.lines(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    lines, documents = plan.split("Generate ")
+    for step in ("unparseable created_date", "yyyy-MM"):
+        assert step in documents and step not in lines
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf01):
     lines = inputs.lines(spark, sf01)
     first = kpis.kpi_summary(lines).collect()
